@@ -93,3 +93,76 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsx.hourly_features(_hourly(spark, data_dir))
+
+
+# --- published forecasts -----------------------------------------------------
+
+import datetime as _dt
+
+from gridlens.operators import forecasts as fc
+from gridlens.operators import marts as mt
+from gridlens.operators import metrics as mx
+from gridlens.operators import registry as rg
+
+AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
+PUBLISHED_HORIZON = 24
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return fc.current_forecasts(read_raw(spark, data_dir, "forecast_history"))
+
+
+def _latest(spark: SparkSession, data_dir: str, horizon: int = PUBLISHED_HORIZON) -> DataFrame:
+    return fc.latest_forecasts(_current(spark, data_dir), horizon)
+
+
+def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _current(spark, data_dir)
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.forecast_errors(_current(spark, data_dir))
+
+
+def accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mx.forecast_metrics(_current(spark, data_dir), ["meter_id", "horizon_hours"])
+
+
+def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mx.segment_metrics(_current(spark, data_dir), ["meter_id", "horizon_hours"])
+
+
+def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _latest(spark, data_dir)
+
+
+def top_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.top_risk_events(_latest(spark, data_dir))
+
+
+def peak_stress_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = _latest(spark, data_dir)
+    return fc.peak_stress_index(latest, fc.top_risk_events(latest))
+
+
+def risk_windows_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.risk_windows_mart(_current(spark, data_dir), AS_OF)
+
+
+def forecast_quality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.forecast_quality_mart(_current(spark, data_dir))
+
+
+def model_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.model_performance_mart(_current(spark, data_dir))
+
+
+def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return rg.champion_selection(read_raw(spark, data_dir, "model_registry"))
+
+
+def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return rg.registry_lookup(read_raw(spark, data_dir, "model_registry"), AS_OF, [1, 24])
