@@ -166,3 +166,68 @@ def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return rg.registry_lookup(read_raw(spark, data_dir, "model_registry"), AS_OF, [1, 24])
+
+
+# --- payloads and weather ----------------------------------------------------
+
+from gridlens.contracts import WEATHER_MEASURES
+from gridlens.operators import bronze as br
+from gridlens.operators import weather as wx
+from gridlens.sources import payloads as pl
+
+
+def _weather_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pl.decode_weather_payloads(read_raw(spark, data_dir, "weather_payloads"))
+
+
+def _demand_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pl.decode_demand_items(read_raw(spark, data_dir, "demand_payloads"))
+
+
+def _meter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wx.meter_areas(_lines(spark, data_dir), read_raw(spark, data_dir, "grid_areas"))
+
+
+def decode_demand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pl.decode_demand_payloads(read_raw(spark, data_dir, "demand_payloads"))
+
+
+def decode_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_long(spark, data_dir).select("payload_id", "station_id", "timestamp_utc",
+                                                  "datatype", "value")
+
+
+def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wx.weather_wide(_weather_long(spark, data_dir), floor_to_hour=True)
+
+
+def bronze_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.bronze_demand(_demand_items(spark, data_dir))
+
+
+def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.bronze_weather(_weather_long(spark, data_dir))
+
+
+def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = tsx.clean_hourly_load(_hourly(spark, data_dir))
+    return wx.attach_weather(grid, _meter_stations(spark, data_dir),
+                             bronze_weather(spark, data_dir), WEATHER_MEASURES)
+
+
+def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate 1st, 50th and 99th load percentiles per area over hourly means.
+
+    ``percentile_approx`` merges fixed-size sketches map-side, so an area
+    holding a large share of all meters costs no more than a small one.
+    """
+    hourly = _hourly(spark, data_dir)
+    areas = wx.meter_areas(_lines(spark, data_dir), read_raw(spark, data_dir, "grid_areas"))
+    q = F.percentile_approx("load_mw", [0.01, 0.5, 0.99], accuracy)
+    return (hourly.join(areas.select("meter_id", "area_code"), "meter_id", "left")
+            .groupBy("area_code").agg(F.count("load_mw").alias("n"), q.alias("_q"))
+            .select("area_code", "n", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
+                    F.col("_q")[2].alias("p99")))
