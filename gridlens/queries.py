@@ -231,3 +231,58 @@ def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
             .groupBy("area_code").agg(F.count("load_mw").alias("n"), q.alias("_q"))
             .select("area_code", "n", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p99")))
+
+
+# --- supervised sets ---------------------------------------------------------
+
+from gridlens.operators import quality as qa
+from gridlens.operators import supervised as sv
+
+HORIZONS = [1, 24]
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tsx.hourly_features(_hourly(spark, data_dir))
+
+
+def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    sup = sv.multi_horizon_targets(_features(spark, data_dir), HORIZONS)
+    return sv.chronological_split(sv.complete_cases(sup))
+
+
+def supervised_target(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    return (sv.supervised_target(_features(spark, data_dir), horizon)
+            .select("meter_id", "timestamp_utc", "horizon_hours", "load_mw", "target_mw"))
+
+
+def multi_horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.multi_horizon_targets(_features(spark, data_dir), HORIZONS)
+
+
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    sup = sv.multi_horizon_targets(_features(spark, data_dir), HORIZONS)
+    return sv.complete_cases(sup).select("meter_id", "horizon_hours", "timestamp_utc", "target_mw")
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_rows(spark, data_dir).select("meter_id", "horizon_hours", "timestamp_utc", "split")
+
+
+def seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.seasonal_naive(_split_rows(spark, data_dir))
+
+
+def seasonal_baseline_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.seasonal_baseline_quality(_features(spark, data_dir))
+
+
+def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.staging_view(_features(spark, data_dir))
+
+
+def data_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.data_snapshot(_features(spark, data_dir))
+
+
+def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.short_series_report(_features(spark, data_dir))
