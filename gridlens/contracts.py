@@ -90,3 +90,13 @@ GOLD_FORECAST = TableContract(
 )
 
 LAYER_TABLES = [BRONZE_LOAD, BRONZE_DEMAND, BRONZE_WEATHER, SILVER, GOLD_FORECAST]
+
+FORECAST_HISTORY_GOLD = TableContract(
+    name="gold_forecast_history", database="gold", catalog_table="forecast_history",
+    columns=[("meter_id", "bigint"), ("horizon_hours", "int"), ("timestamp_utc", "timestamp"),
+             ("target_mw", "double"), ("prediction_mw", "double"),
+             ("baseline_prediction_mw", "double"), ("is_peak_hour", "int"),
+             ("abs_error", "double"), ("region", "string"), ("model_version", "string"),
+             ("published_at", "timestamp"), ("date", "date")],
+    partition_columns=["date", "horizon_hours"],
+)

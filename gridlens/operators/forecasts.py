@@ -93,3 +93,9 @@ SELECT l.meter_id, 100 * (SELECT avg(abs_error) FROM t WHERE t.meter_id = l.mete
        / CASE WHEN avg(l.target_mw) <> 0 THEN avg(l.target_mw) END AS peak_stress_index
 FROM l GROUP BY l.meter_id
 """
+
+PUBLISH_GOLD_SQL = f"""
+SELECT meter_id, horizon_hours, timestamp_utc, target_mw, prediction_mw, baseline_prediction_mw,
+       is_peak_hour, abs_error, CAST(timestamp_utc AS DATE) AS date
+FROM ({LATEST_FORECASTS_SQL}) l
+"""

@@ -286,3 +286,195 @@ def data_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.short_series_report(_features(spark, data_dir))
+
+
+# --- jobs ----------------------------------------------------------------------
+
+from gridlens import contracts as ct
+from gridlens.operators import models as md
+from gridlens.plans import jobs as jb
+from gridlens.plans import publish as pb
+from gridlens.plans.audit import append_audit, read_audit
+from gridlens.session import ensure_checkpoint_dir, scratch_path
+from gridlens.sources import layers as ly
+
+
+def _workspace(spark: SparkSession) -> str:
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    return scratch_path(spark, "warehouse")
+
+
+def ingest_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    info = jb.ingest_load(spark, data_dir, root)
+    append_audit(spark, root, "ingest_bronze_load", "success", info)
+    return ly.read_layer(spark, root, ct.BRONZE_LOAD)
+
+
+def ingest_bronze_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    info = jb.ingest_demand(spark, data_dir, root)
+    append_audit(spark, root, "ingest_bronze_demand", "success", info)
+    return ly.read_layer(spark, root, ct.BRONZE_DEMAND)
+
+
+def ingest_bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    info = jb.ingest_weather(spark, data_dir, root)
+    append_audit(spark, root, "ingest_bronze_weather", "success", info)
+    return ly.read_layer(spark, root, ct.BRONZE_WEATHER)
+
+
+def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jb.ingest_bronze(spark, data_dir, _workspace(spark))
+
+
+def _silver_root(spark: SparkSession, data_dir: str) -> str:
+    root = _workspace(spark)
+    jb.ingest_load(spark, data_dir, root)
+    jb.ingest_weather(spark, data_dir, root)
+    return root
+
+
+def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _silver_root(spark, data_dir)
+    return jb.build_silver(spark, root).select(*ct.SILVER.column_names)
+
+
+def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of the silver schema, in their fixed order."""
+    use_utc(spark)
+    silver = _layer_frames(spark, data_dir)["silver"]
+    names = sv.feature_columns(silver.schema)
+    return spark.createDataFrame(list(enumerate(names, start=1)), "position int, feature string")
+
+
+def train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _silver_root(spark, data_dir)
+    jb.build_silver(spark, root)
+    return jb.train_and_register(spark, root, HORIZONS)
+
+
+def _fitted(spark: SparkSession, data_dir: str, max_iter: int = 100):
+    ensure_checkpoint_dir(spark)
+    split = _split_rows(spark, data_dir).checkpoint(eager=True)
+    models = {h: md.fit_horizon(split, h, list(ct.BASE_FEATURES), max_iter=max_iter) for h in HORIZONS}
+    return split, models
+
+
+def boosted_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, models = _fitted(spark, data_dir)
+    return md.holdout_forecast(split, models)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, models = _fitted(spark, data_dir)
+    out = None
+    for h, model in models.items():
+        test = split.where((F.col("horizon_hours") == h) & (F.col("split") == "test"))
+        imp = (md.permutation_importance(model, test, list(ct.BASE_FEATURES))
+               .select(F.lit(h).cast("int").alias("horizon_hours"), "feature", "importance", "rank"))
+        out = imp if out is None else out.unionByName(imp)
+    return out
+
+
+def _forecast_inputs(spark: SparkSession, data_dir: str):
+    use_utc(spark)
+    return read_raw(spark, data_dir, "forecast_history"), read_raw(spark, data_dir, "model_registry")
+
+
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    forecasts, registry = _forecast_inputs(spark, data_dir)
+    pb.publish_gold(spark, forecasts, registry, root, PUBLISHED_HORIZON, AS_OF)
+    return ly.read_layer(spark, root, ct.GOLD_FORECAST).select(*ct.GOLD_FORECAST.column_names)
+
+
+def serving_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecasts, registry = _forecast_inputs(spark, data_dir)
+    entry = pb.lookup_entry(registry, PUBLISHED_HORIZON, AS_OF)
+    current = fc.current_forecasts(forecasts)
+    latest = fc.latest_forecasts(current, PUBLISHED_HORIZON)
+    top = fc.top_risk_events(latest)
+    return pb.serving_snapshot(current, latest, top, fc.peak_stress_index(latest, top), entry)
+
+
+def forecast_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    forecasts, _ = _forecast_inputs(spark, data_dir)
+    ly.upsert_layer(spark, fc.current_forecasts(forecasts), root, ct.FORECAST_HISTORY_GOLD,
+                    key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()])
+    return ly.read_layer(spark, root, ct.FORECAST_HISTORY_GOLD).select(*ct.FORECAST_HISTORY_GOLD.column_names)
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    jb.ingest_bronze(spark, data_dir, root)
+    jb.build_silver(spark, root)
+    jb.train_and_register(spark, root, HORIZONS)
+    forecasts, registry = _forecast_inputs(spark, data_dir)
+    pb.publish_gold(spark, forecasts, registry, root, PUBLISHED_HORIZON, AS_OF)
+    return read_audit(spark, root).orderBy("run_ts_utc")
+
+
+# --- layer checks over the tables the jobs write -------------------------------
+
+def _layer_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Lazy frames equal to what each job writes, built straight from the landed tables."""
+    use_utc(spark)
+    lines = read_raw(spark, data_dir, "load_readings")
+    load = br.bronze_load(_normalize(lines))
+    weather = br.bronze_weather(_weather_long(spark, data_dir), WEATHER_MEASURES)
+    features = tsx.hourly_features(tsx.resample_hourly(load).drop("n_readings"))
+    stations = wx.meter_areas(lines, read_raw(spark, data_dir, "grid_areas"))
+    silver = (wx.attach_weather(features, stations, weather, WEATHER_MEASURES)
+              .withColumn("date", F.to_date("timestamp_utc")))
+    gold = _latest(spark, data_dir).withColumn("date", F.to_date("timestamp_utc"))
+    frames = {"bronze_load": load, "bronze_demand": bronze_demand(spark, data_dir),
+              "bronze_weather": weather, "silver": silver, "gold_forecast": gold}
+    return {c.name: ly.conform(frames[c.name], c) for c in ct.LAYER_TABLES}
+
+
+def null_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _layer_frames(spark, data_dir)
+    out = None
+    for c in ct.LAYER_TABLES:
+        if c.null_limits:
+            r = qa.contract_null_report(frames[c.name], c)
+            out = r if out is None else out.unionByName(r)
+    return out
+
+
+def schema_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _layer_frames(spark, data_dir)
+    rows = [(c.name, qa.schema_fingerprint(frames[c.name].schema)) for c in ct.LAYER_TABLES]
+    return spark.createDataFrame(rows, "table_name string, fingerprint string")
+
+
+def catalog_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return qa.catalog_type_rules(spark, ct.LAYER_TABLES)
+
+
+def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _layer_frames(spark, data_dir)
+    load, silver = frames["bronze_load"], frames["silver"]
+    staging = sv.staging_view(silver)
+    mart = mt.risk_windows_mart(_current(spark, data_dir), AS_OF)
+    checks = [qa.not_null_check(load, "bronze_load", c) for c in ("timestamp_utc", "region", "load_mw")]
+    checks += [qa.not_null_check(silver, "silver", c) for c in ("timestamp_utc", "load_mw")]
+    checks += [qa.unique_check(silver, "silver", ["meter_id", "timestamp_utc"]),
+               qa.unique_check(staging, "staging_view", ["meter_id", "timestamp_utc"]),
+               qa.accepted_values_check(mart, "risk_windows_mart", "risk_level", ["HIGH", "MEDIUM", "LOW"])]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return qa.with_passed(out)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _layer_frames(spark, data_dir)
+    return (qa.freshness(frames["bronze_load"], "load", F.col("meter_id"), AS_OF)
+            .unionByName(qa.freshness(frames["bronze_demand"], "demand", F.col("region"), AS_OF))
+            .unionByName(qa.freshness(frames["bronze_weather"], "weather", F.col("station_id"), AS_OF)))

@@ -64,14 +64,16 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     """
     path = layer_path(root, contract)
     incoming = conform(updates, contract)
-    merged = incoming
+    merged = incoming.withColumn("_stored", F.lit(1))
     if _exists(spark, path):
         stored = spark.read.schema(contract.ddl()).parquet(path)
         touched = incoming.select(*contract.partition_columns).distinct()
-        merged = incoming.unionByName(stored.join(touched, contract.partition_columns, "left_semi"))
-    w = Window.partitionBy(*key).orderBy(*newest_first)
+        merged = merged.unionByName(stored.join(touched, contract.partition_columns, "left_semi")
+                                    .select(*contract.column_names).withColumn("_stored", F.lit(2)))
+    # Ties on the ordering go to the incoming row, so a re-run replaces nothing it should keep.
+    w = Window.partitionBy(*key).orderBy(*newest_first, "_stored")
     winners = (merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-               .drop("_rn")).checkpoint(eager=True)
+               .drop("_rn", "_stored")).checkpoint(eager=True)
     (winners.sortWithinPartitions(*contract.partition_columns, "timestamp_utc")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*contract.partition_columns).parquet(path))
