@@ -99,3 +99,8 @@ SELECT meter_id, horizon_hours, timestamp_utc, target_mw, prediction_mw, baselin
        is_peak_hour, abs_error, CAST(timestamp_utc AS DATE) AS date
 FROM ({LATEST_FORECASTS_SQL}) l
 """
+
+STREAMED_FORECAST_HISTORY_SQL = f"""
+SELECT meter_id, horizon_hours, timestamp_utc, target_mw, prediction_mw, abs_error, published_at, date
+FROM ({CURRENT_FORECASTS_SQL}) c
+"""

@@ -478,3 +478,93 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return (qa.freshness(frames["bronze_load"], "load", F.col("meter_id"), AS_OF)
             .unionByName(qa.freshness(frames["bronze_demand"], "demand", F.col("region"), AS_OF))
             .unionByName(qa.freshness(frames["bronze_weather"], "weather", F.col("station_id"), AS_OF)))
+
+
+# --- archives, backfill and catalog -------------------------------------------
+
+from gridlens.sources import archives as ar
+from gridlens.sources import backfill as bf
+from gridlens.sources.catalog import register_tables
+
+
+def decode_load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ar.decode_load_archives(read_raw(spark, data_dir, "load_archives"))
+
+
+def unreadable_load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ar.unreadable_archives(read_raw(spark, data_dir, "load_archives"))
+
+
+def backfill_windows(spark: SparkSession, data_dir: str, hours: int = 2160, chunk_days: int = 28) -> DataFrame:
+    use_utc(spark)
+    return bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days)
+
+
+def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 13200,
+                            chunk_days: int = 28) -> DataFrame:
+    """Backfill every area's history from the landed fetch log, decoded and unioned.
+
+    The plan covers the whole landed span (13,200 hours before the as-of
+    time); each window is served by the first successful attempt of each
+    overlapping landed request, then decoded and clipped to the window.
+    """
+    use_utc(spark)
+    windows = bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days)
+    archives = read_raw(spark, data_dir, "load_archives")
+    served = bf.replay_archive_fetches(windows, archives)
+    decoded = ar.decode_load_archives(served.select("archive_id", "http_status", "content").distinct())
+    spans = served.select("archive_id", "area_code", "window_no", "window_start", "window_end")
+    return (decoded.join(spans, "archive_id")
+            .where((F.col("timestamp_utc") >= F.col("window_start")) & (F.col("timestamp_utc") < F.col("window_end")))
+            .select("area_code", "window_no", "archive_id", "timestamp_utc", "region", "load_mw"))
+
+
+def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    jb.ingest_bronze(spark, data_dir, root)
+    jb.build_silver(spark, root)
+    forecasts, registry = _forecast_inputs(spark, data_dir)
+    pb.publish_gold(spark, forecasts, registry, root, PUBLISHED_HORIZON, AS_OF)
+    return register_tables(spark, root, ct.LAYER_TABLES)
+
+
+# --- streaming --------------------------------------------------------------------
+
+from gridlens.streaming import refresh as st
+
+
+def _landed(data_dir: str, name: str) -> str:
+    """Landing pattern of a table's files: the table file and any later ``<name>*.parquet`` drops."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def streaming_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.stream_bronze_load(spark, _landed(data_dir, "load_readings"), _workspace(spark))
+
+
+def streaming_demand_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.stream_bronze_demand(spark, _landed(data_dir, "demand_payloads"), _workspace(spark))
+
+
+def streaming_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.stream_bronze_weather(spark, _landed(data_dir, "weather_payloads"), _workspace(spark))
+
+
+def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = st.stream_forecast_upsert(spark, _landed(data_dir, "forecast_history"), _workspace(spark))
+    return gold.select("meter_id", "horizon_hours", "timestamp_utc", "target_mw", "prediction_mw",
+                       "abs_error", "published_at", "date")
+
+
+def streaming_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.stream_risk_windows(spark, _landed(data_dir, "forecast_history"), _workspace(spark), AS_OF)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
+    jb.ingest_weather(spark, data_dir, root)
+    silver = st.incremental_refresh(spark, _landed(data_dir, "load_readings"), root,
+                                    read_raw(spark, data_dir, "grid_areas"))
+    return silver.select(*ct.SILVER.column_names)
