@@ -31,17 +31,19 @@ def _to_instant(canonical: Column) -> Column:
 
 
 def parse_load_time(text: Column) -> Column:
-    """Interval-start text of a load line as a UTC instant, or NULL."""
-    offset = F.regexp_extract(text, ISO_TIME, 3)
+    """Interval-start text of a load line as a UTC instant, or NULL.
+
+    One regex gate per form, then fixed-position substrings build the
+    canonical text; the calendar check is left to the strict parser.
+    """
+    offset = F.substring(text, 20, 6)
     iso = F.concat(
-        F.regexp_extract(text, ISO_TIME, 1), F.lit("T"), F.regexp_extract(text, ISO_TIME, 2),
+        F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8),
         F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
     )
     compact = F.concat(
-        F.regexp_extract(text, COMPACT_TIME, 1), F.lit("-"),
-        F.regexp_extract(text, COMPACT_TIME, 2), F.lit("-"),
-        F.regexp_extract(text, COMPACT_TIME, 3), F.lit("T"),
-        F.regexp_extract(text, COMPACT_TIME, 4), F.lit(":00+00:00"),
+        F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
+        F.substring(text, 7, 2), F.lit("T"), F.substring(text, 10, 5), F.lit(":00+00:00"),
     )
     canonical = (F.when(text.rlike(ISO_TIME), iso)
                  .when(text.rlike(COMPACT_TIME), compact))
@@ -77,3 +79,15 @@ def parse_naive_utc(text: Column) -> Column:
         F.regexp_extract(text, NAIVE_TIME, 2), F.lit("+00:00"),
     )
     return _to_instant(F.when(text.rlike(NAIVE_TIME), canonical))
+
+
+def keep_rows(df, predicate: Column, columns: list[Column]):
+    """Rows of ``df`` where ``predicate`` holds, projected to ``columns``, parsing each value once.
+
+    A plain ``where`` on a parsed value is pushed below the projection (and
+    below any repartition), so the parser would run twice, once before the
+    rows are spread.  Routing the rows through a generator keeps one
+    evaluation, after the spread.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.filter(F.array(row), lambda _: predicate)))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.parsing import load_number, parse_load_time
+from gridlens.functions.parsing import keep_rows, load_number, parse_load_time
 
 TIME_COLUMN = "INTERVALSTARTTIME_GMT"
 AREA_COLUMN = "TAC_AREA_NAME"
@@ -91,7 +91,8 @@ def decode_load_archives(archives: DataFrame, default_region: str = "CAISO") ->
     region = F.when(F.col("has_area"), F.col("raw_area")).otherwise(F.lit(default_region))
     typed = lines.select("archive_id", parse_load_time(F.col("raw_time")).alias("timestamp_utc"),
                          region.alias("region"), load_number(F.col("raw_mw")).alias("load_mw"))
-    return typed.where(F.col("timestamp_utc").isNotNull() & F.col("load_mw").isNotNull())
+    good = F.col("timestamp_utc").isNotNull() & F.col("load_mw").isNotNull()
+    return keep_rows(typed, good, [F.col(c) for c in typed.columns])
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:

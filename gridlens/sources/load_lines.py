@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.parsing import load_number, parse_load_time
+from gridlens.functions.parsing import keep_rows, load_number, parse_load_time
 
 DEFAULT_REGION = "CAISO"
 
 
 def _with_parsed(lines: DataFrame) -> DataFrame:
-    return (lines
-            .withColumn("_ts", parse_load_time(F.col("interval_start_gmt")))
-            .withColumn("_mw", load_number(F.col("mw"))))
+    return lines.select("*", parse_load_time(F.col("interval_start_gmt")).alias("_ts"),
+                        load_number(F.col("mw")).alias("_mw"))
 
 
 def normalize_load(lines: DataFrame, default_region: str = DEFAULT_REGION) -> DataFrame:
@@ -23,26 +22,25 @@ def normalize_load(lines: DataFrame, default_region: str = DEFAULT_REGION) -> Da
     the file lacked the column).  Repeated lines stay repeated: deduplication
     is a separate, explicitly ordered step.
     """
-    parsed = _with_parsed(lines).where(F.col("_ts").isNotNull() & F.col("_mw").isNotNull())
-    return parsed.select(
-        "delivery_id", "line_no", "meter_id",
+    parsed = _with_parsed(lines)
+    good = F.col("_ts").isNotNull() & F.col("_mw").isNotNull()
+    return keep_rows(parsed, good, [
+        F.col("delivery_id"), F.col("line_no"), F.col("meter_id"),
         F.coalesce(F.col("tac_area_name"), F.lit(default_region)).alias("region"),
-        F.col("_ts").alias("timestamp_utc"),
-        F.col("_mw").alias("load_mw"),
-        "fetched_at",
-    )
+        F.col("_ts").alias("timestamp_utc"), F.col("_mw").alias("load_mw"), F.col("fetched_at"),
+    ])
 
 
 def quarantine_bad_readings(lines: DataFrame) -> DataFrame:
     """Exactly the lines ``normalize_load`` drops, with the reason and raw texts."""
-    parsed = _with_parsed(lines).where(F.col("_ts").isNull() | F.col("_mw").isNull())
-    return parsed.select(
-        "delivery_id", "line_no", "meter_id",
-        F.col("interval_start_gmt").alias("raw_time"),
-        F.col("mw").alias("raw_mw"),
+    parsed = _with_parsed(lines)
+    bad = F.col("_ts").isNull() | F.col("_mw").isNull()
+    return keep_rows(parsed, bad, [
+        F.col("delivery_id"), F.col("line_no"), F.col("meter_id"),
+        F.col("interval_start_gmt").alias("raw_time"), F.col("mw").alias("raw_mw"),
         F.when(F.col("_ts").isNull(), F.lit("bad_time")).otherwise(F.lit("bad_value")).alias("reason"),
-        "fetched_at",
-    )
+        F.col("fetched_at"),
+    ])
 
 
 # Reference SQL (DuckDB) for the two queries above, over a view ``load_readings``.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.parsing import load_number, parse_demand_period, parse_naive_utc
+from gridlens.functions.parsing import keep_rows, load_number, parse_demand_period, parse_naive_utc
 
 DEMAND_BODY = "struct<response: struct<data: array<map<string,string>>>>"
 WEATHER_BODY = "struct<results: array<struct<date: string, datatype: string, value: string>>>"
@@ -55,7 +55,8 @@ def decode_demand_items(payloads: DataFrame) -> DataFrame:
         parse_demand_period(F.try_element_at(m, F.col("_period_key"))).alias("timestamp_utc"),
         region.alias("region"),
         load_number(F.try_element_at(m, F.col("_value_key"))).alias("demand_mw"))
-    return typed.where(F.col("timestamp_utc").isNotNull() & F.col("demand_mw").isNotNull())
+    good = F.col("timestamp_utc").isNotNull() & F.col("demand_mw").isNotNull()
+    return keep_rows(typed, good, [F.col(c) for c in typed.columns])
 
 
 def decode_demand_payloads(payloads: DataFrame) -> DataFrame:
