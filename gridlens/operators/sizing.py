@@ -11,10 +11,15 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``side`` after counting it; above the limit return it unchanged.
+    """Materialize ``side`` once, count it, and broadcast it only under the limit.
 
-    The count runs on ``side`` alone (a narrow, already-reduced table), so
-    the check costs one pass over that side, not over the big one.
+    The side is checkpointed to the shared folder first, so the count and
+    the join read the same stored rows instead of computing the side twice;
+    above the limit the join shuffles and adaptive execution handles skew.
     """
-    n = side.limit(row_limit + 1).count()
-    return F.broadcast(side) if n <= row_limit else side
+    from gridlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(side.sparkSession)
+    stored = side.checkpoint(eager=True)
+    n = stored.count()
+    return F.broadcast(stored) if n <= row_limit else stored

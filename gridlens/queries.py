@@ -214,8 +214,8 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = tsx.clean_hourly_load(_hourly(spark, data_dir))
-    return wx.attach_weather(grid, _meter_stations(spark, data_dir),
-                             bronze_weather(spark, data_dir), WEATHER_MEASURES)
+    weather = br.bronze_weather(_weather_long(spark, data_dir), WEATHER_MEASURES)
+    return wx.attach_weather(grid, _meter_stations(spark, data_dir), weather, WEATHER_MEASURES)
 
 
 def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -43,11 +43,32 @@ def read_layer(spark: SparkSession, root: str, contract: TableContract,
     return spark.read.schema(contract.ddl()).parquet(path)
 
 
-def overwrite_layer(df: DataFrame, root: str, contract: TableContract) -> str:
-    """Replace the whole table, sorted by time inside each file."""
+# Files written per table partition (e.g. per date).  One suits small tables;
+# raise it where a single date holds many gigabytes.
+FILES_PER_PARTITION = 1
+
+
+def cluster_for_write(df: DataFrame, contract: TableContract,
+                      files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+    """Route each table partition to ``files_per_partition`` tasks, sorted by time.
+
+    Without this every task writes one file into every date it holds, so the
+    file count grows as tasks x dates; with it, it is dates x files.
+    """
+    if not contract.partition_columns:
+        return df
+    cols = [F.col(c) for c in contract.partition_columns]
+    if files_per_partition > 1:
+        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c not in contract.partition_columns]),
+                           F.lit(files_per_partition)))
+    return df.repartition(*cols).sortWithinPartitions(*contract.partition_columns, "timestamp_utc")
+
+
+def overwrite_layer(df: DataFrame, root: str, contract: TableContract,
+                    files_per_partition: int = FILES_PER_PARTITION) -> str:
+    """Replace the whole table, clustered by partition and sorted by time inside each file."""
     path = layer_path(root, contract)
-    (conform(df, contract)
-     .sortWithinPartitions(*contract.partition_columns, "timestamp_utc")
+    (cluster_for_write(conform(df, contract), contract, files_per_partition)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*contract.partition_columns).parquet(path))
     return path
@@ -74,7 +95,7 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     w = Window.partitionBy(*key).orderBy(*newest_first, "_stored")
     winners = (merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
                .drop("_rn", "_stored")).checkpoint(eager=True)
-    (winners.sortWithinPartitions(*contract.partition_columns, "timestamp_utc")
+    (cluster_for_write(winners, contract)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*contract.partition_columns).parquet(path))
     return path

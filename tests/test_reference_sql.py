@@ -1,0 +1,70 @@
+"""Each query equals its reference SQL, on the small tables and on the odd tables
+(nulls, repeated rows and repeated keys)."""
+
+import pytest
+
+from gridlens import queries as q
+from gridlens.operators import bronze as br
+from gridlens.operators import forecasts as fc
+from gridlens.operators import marts as mt
+from gridlens.operators import metrics as mx
+from gridlens.operators import readings as rd
+from gridlens.operators import registry as rg
+from gridlens.operators import supervised as sv
+from gridlens.operators import timeseries as tsx
+from gridlens.operators import weather as wx
+from gridlens.sources import load_lines as ll
+from gridlens.sources import payloads as pl
+from tests.helpers import duck, same_rows
+
+CASES = [
+    (q.normalize_load, ll.NORMALIZE_LOAD_SQL),
+    (q.quarantine_bad_readings, ll.QUARANTINE_BAD_READINGS_SQL),
+    (q.dedup_readings, rd.DEDUP_READINGS_SQL),
+    (q.latest_delivery_readings, rd.LATEST_DELIVERY_READINGS_SQL),
+    (q.duplicate_timestamps, rd.DUPLICATE_TIMESTAMPS_SQL),
+    (q.resample_hourly, tsx.RESAMPLE_HOURLY_SQL),
+    (q.hourly_spine, tsx.HOURLY_SPINE_SQL),
+    (q.quantile_bounds, tsx.QUANTILE_BOUNDS_SQL),
+    (q.winsorize, tsx.WINSORIZE_SQL),
+    (q.fill_gaps, tsx.FILL_GAPS_SQL),
+    (q.calendar_features, tsx.CALENDAR_FEATURES_SQL),
+    (q.lag_features, tsx.LAG_FEATURES_SQL),
+    (q.rolling_stats, tsx.ROLLING_STATS_SQL),
+    (q.hourly_features, tsx.HOURLY_FEATURES_SQL),
+    (q.decode_demand_payloads, pl.DECODE_DEMAND_PAYLOADS_SQL),
+    (q.decode_weather_payloads, pl.DECODE_WEATHER_PAYLOADS_SQL),
+    (q.hourly_weather, br.HOURLY_WEATHER_SQL),
+    (q.bronze_demand, br.BRONZE_DEMAND_SQL),
+    (q.bronze_weather, br.BRONZE_WEATHER_SQL),
+    (q.weather_join, wx.WEATHER_JOIN_SQL),
+    (q.forecast_errors, mt.FORECAST_ERRORS_SQL),
+    (q.accuracy_metrics, mx.ACCURACY_METRICS_SQL),
+    (q.segment_metrics, mx.SEGMENT_METRICS_SQL),
+    (q.latest_forecasts, fc.LATEST_FORECASTS_SQL),
+    (q.top_risk_events, fc.TOP_RISK_EVENTS_SQL),
+    (q.peak_stress_index, fc.PEAK_STRESS_INDEX_SQL),
+    (q.risk_windows_mart, mt.RISK_WINDOWS_MART_SQL),
+    (q.forecast_quality_mart, mt.FORECAST_QUALITY_MART_SQL),
+    (q.model_performance_mart, mt.MODEL_PERFORMANCE_MART_SQL),
+    (q.champion_selection, rg.CHAMPION_SELECTION_SQL),
+    (q.registry_lookup, rg.REGISTRY_LOOKUP_SQL),
+    (q.supervised_target, sv.SUPERVISED_TARGET_SQL),
+    (q.multi_horizon_targets, sv.MULTI_HORIZON_TARGETS_SQL),
+    (q.complete_cases, sv.COMPLETE_CASES_SQL),
+    (q.chronological_split, sv.CHRONOLOGICAL_SPLIT_SQL),
+    (q.seasonal_naive, sv.SEASONAL_NAIVE_SQL),
+    (q.seasonal_baseline_quality, sv.SEASONAL_BASELINE_QUALITY_SQL),
+    (q.staging_view, sv.STAGING_VIEW_SQL),
+    (q.data_snapshot, sv.DATA_SNAPSHOT_SQL),
+    (q.short_series_report, sv.SHORT_SERIES_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    got = query(spark, data_dir).toPandas()
+    want = duck(data_dir).sql(sql).df()
+    assert same_rows(got, want) is None, same_rows(got, want)
