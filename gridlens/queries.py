@@ -568,3 +568,27 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = st.incremental_refresh(spark, _landed(data_dir, "load_readings"), root,
                                     read_raw(spark, data_dir, "grid_areas"))
     return silver.select(*ct.SILVER.column_names)
+
+
+def full_run(spark: SparkSession, data_dir: str, horizon: int = PUBLISHED_HORIZON) -> DataFrame:
+    """Ingest, build silver, train horizons 1 and ``horizon``, then publish our own forecasts.
+
+    Publishing uses the freshly appended registry entry and its hold-out
+    predictions as the published forecasts, so the run is self-contained.
+    Returns one summary row per job from the run's audit.
+    """
+    root = _workspace(spark)
+    jb.ingest_bronze(spark, data_dir, root)
+    jb.build_silver(spark, root)
+    horizons = sorted({1, horizon})
+    trained = jb.train_and_register(spark, root, horizons)
+    registry = jb.read_registry(spark, root)
+    entry = trained.where(F.col("horizon_hours") == horizon).first()
+    preds = spark.read.parquet(f"{root}/predictions/{entry['model_version']}")
+    published = preds.select(
+        "meter_id", F.lit(None).cast("string").alias("region"), "horizon_hours", "timestamp_utc",
+        "target_mw", "prediction_mw", "baseline_prediction_mw", "is_peak_hour",
+        F.lit(entry["model_version"]).alias("model_version"),
+        F.current_timestamp().alias("published_at"), F.lit(0).cast("long").alias("publish_batch_id"))
+    pb.publish_gold(spark, published, registry, root, horizon)
+    return read_audit(spark, root).orderBy("run_ts_utc")
