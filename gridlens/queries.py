@@ -200,6 +200,12 @@ def decode_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "datatype", "value")
 
 
+def rejected_demand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand responses that yield no rows, with the reason."""
+    use_utc(spark)
+    return pl.rejected_demand_payloads(read_raw(spark, data_dir, "demand_payloads"))
+
+
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.weather_wide(_weather_long(spark, data_dir), floor_to_hour=True)
 
