@@ -143,3 +143,90 @@ def data_snapshot(features: DataFrame, keys: list[str] = ("meter_id",)) -> DataF
     return features.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"),
                                        F.min("timestamp_utc").alias("min_timestamp"),
                                        F.max("timestamp_utc").alias("max_timestamp"))
+
+
+# Reference SQL (DuckDB) over the raw views, as of 2026-07-01T00:00Z.
+def _layer_sql() -> dict[str, str]:
+    from gridlens.operators.bronze import BRONZE_DEMAND_SQL, BRONZE_WEATHER_SQL, INGEST_BRONZE_LOAD_SQL
+    from gridlens.operators.forecasts import PUBLISH_GOLD_SQL
+    from gridlens.operators.timeseries import HOURLY_FEATURES_SQL
+    return {"bronze_load": INGEST_BRONZE_LOAD_SQL, "bronze_demand": BRONZE_DEMAND_SQL,
+            "bronze_weather": BRONZE_WEATHER_SQL, "silver": HOURLY_FEATURES_SQL, "gold_forecast": PUBLISH_GOLD_SQL}
+
+
+def _freshness_sql() -> str:
+    t = _layer_sql()
+    parts = []
+    for source, table, key in (("load", "bronze_load", "meter_id"), ("demand", "bronze_demand", "region"),
+                               ("weather", "bronze_weather", "station_id")):
+        parts.append(f"""
+SELECT '{source}' AS source, CAST({key} AS VARCHAR) AS series_key, max(timestamp_utc) AS newest,
+       (epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(max(timestamp_utc))) / 3600000000.0 AS age_hours
+FROM ({t[table]}) x GROUP BY 2""")
+    return f"""
+SELECT *, CASE WHEN age_hours > 6 THEN 'error' WHEN age_hours > 2 THEN 'warn' ELSE 'pass' END AS status
+FROM ({' UNION ALL '.join(parts)}) f
+"""
+
+
+def _null_ratio_sql() -> str:
+    from gridlens.contracts import LAYER_TABLES
+    t = _layer_sql()
+    parts = []
+    for c in LAYER_TABLES:
+        for col, lim in c.null_limits.items():
+            parts.append(f"""
+SELECT '{c.name}' AS table_name, '{col}' AS column_name,
+       coalesce(avg(CASE WHEN {col} IS NULL THEN 1.0 ELSE 0.0 END), 1.0) AS null_ratio,
+       CAST({lim} AS DOUBLE) AS "limit"
+FROM ({t[c.name]}) x""")
+    return f"""SELECT *, null_ratio <= "limit" AS passed FROM ({' UNION ALL '.join(parts)}) r"""
+
+
+def _quality_sql() -> str:
+    from gridlens.operators.marts import RISK_WINDOWS_MART_SQL
+    t = _layer_sql()
+    checks = [f"SELECT 'not_null' AS check_name, 'bronze_load' AS table_name, '{c}' AS column_name, "
+              f"count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM ({t['bronze_load']}) x"
+              for c in ("timestamp_utc", "region", "load_mw")]
+    checks += [f"SELECT 'not_null', 'silver', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM ({t['silver']}) x"
+               for c in ("timestamp_utc", "load_mw")]
+    for name, src in (("silver", t["silver"]), ("staging_view", f"SELECT * FROM ({t['silver']}) s WHERE load_mw IS NOT NULL")):
+        checks.append(f"""SELECT 'unique', '{name}', 'meter_id, timestamp_utc', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM ({src}) x WHERE meter_id IS NOT NULL AND timestamp_utc IS NOT NULL
+  GROUP BY meter_id, timestamp_utc HAVING count(*) > 1) d""")
+    checks.append(f"SELECT 'accepted_values', 'risk_windows_mart', 'risk_level', count(*) FILTER "
+                  f"(WHERE risk_level IS NOT NULL AND risk_level NOT IN ('HIGH', 'MEDIUM', 'LOW')) "
+                  f"FROM ({RISK_WINDOWS_MART_SQL}) m")
+    return f"""SELECT check_name, table_name, column_name, CAST(failing_rows AS BIGINT) AS failing_rows,
+       failing_rows = 0 AS passed FROM ({' UNION ALL '.join(checks)}) c"""
+
+
+def _declared_sql(select: str) -> str:
+    from gridlens.contracts import LAYER_TABLES
+    values = ", ".join(f"('{c.name}', '{col}', '{typ}', {i})" for c in LAYER_TABLES
+                       for i, (col, typ) in enumerate(c.columns))
+    return f"WITH declared(table_name, column_name, declared_type, pos) AS (VALUES {values}) {select}"
+
+
+CATALOG_TYPE_RULES_SQL = _declared_sql("""
+SELECT table_name, column_name, name_type, declared_type, name_type = declared_type AS agree FROM (
+  SELECT *, CASE
+    WHEN column_name IN ('timestamp_utc', 'run_ts_utc') THEN 'timestamp'
+    WHEN column_name = 'date' THEN 'date'
+    WHEN column_name = 'region' THEN 'string'
+    WHEN column_name IN ('horizon_hours', 'is_peak_hour', 'is_weekend', 'hour', 'day_of_week', 'month') THEN 'int'
+    WHEN suffix(column_name, '_mw') OR suffix(column_name, '_error') OR prefix(column_name, 'lag_')
+         OR prefix(column_name, 'roll_') THEN 'double'
+    ELSE 'string' END AS name_type
+  FROM declared) d
+""")
+
+SCHEMA_FINGERPRINT_SQL = _declared_sql("""
+SELECT table_name, sha256(string_agg(column_name || ':' || declared_type, ',' ORDER BY pos)) AS fingerprint
+FROM declared GROUP BY table_name
+""")
+
+SOURCE_FRESHNESS_SQL = _freshness_sql()
+NULL_RATIO_REPORT_SQL = _null_ratio_sql()
+DATA_QUALITY_CHECKS_SQL = _quality_sql()

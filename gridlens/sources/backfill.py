@@ -107,3 +107,23 @@ def replay_archive_fetches(windows: DataFrame, archives: DataFrame) -> DataFrame
     return (pairs.withColumn("_first_ok", first_ok)
             .where(ok & (F.col("attempt") == F.col("_first_ok")) & (F.col("attempt") <= MAX_ATTEMPTS))
             .drop("_first_ok"))
+
+
+# Reference SQL (DuckDB) over the view ``grid_areas``: 2160 hours before 2026-07-01T00:00Z in 28-day windows.
+BACKFILL_WINDOWS_SQL = """
+SELECT area_code,
+       CAST(row_number() OVER (PARTITION BY area_code ORDER BY window_start) - 1 AS INTEGER) AS window_no,
+       window_start,
+       least(window_start + INTERVAL 28 DAY, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS window_end,
+       strftime(window_start, '%Y%m%dT%H:%M-0000') AS load_start,
+       strftime(least(window_start + INTERVAL 28 DAY, TIMESTAMPTZ '2026-07-01 00:00:00+00'), '%Y%m%dT%H:%M-0000') AS load_end,
+       strftime(window_start, '%Y-%m-%dT%H') AS demand_start,
+       strftime(least(window_start + INTERVAL 28 DAY, TIMESTAMPTZ '2026-07-01 00:00:00+00'), '%Y-%m-%dT%H') AS demand_end,
+       strftime(window_start, '%Y-%m-%dT%H:%M:%S') AS weather_start,
+       strftime(least(window_start + INTERVAL 28 DAY, TIMESTAMPTZ '2026-07-01 00:00:00+00'), '%Y-%m-%dT%H:%M:%S') AS weather_end
+FROM (
+  SELECT area_code, unnest(generate_series(TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 2160 HOUR,
+                                           TIMESTAMPTZ '2026-07-01 00:00:00+00', INTERVAL 28 DAY)) AS window_start
+  FROM grid_areas) s
+WHERE window_start < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+"""

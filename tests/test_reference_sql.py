@@ -9,10 +9,12 @@ from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import metrics as mx
 from gridlens.operators import readings as rd
+from gridlens.operators import quality as qa
 from gridlens.operators import registry as rg
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
+from gridlens.sources import backfill as bf
 from gridlens.sources import load_lines as ll
 from gridlens.sources import payloads as pl
 from tests.helpers import duck, same_rows
@@ -58,6 +60,12 @@ CASES = [
     (q.staging_view, sv.STAGING_VIEW_SQL),
     (q.data_snapshot, sv.DATA_SNAPSHOT_SQL),
     (q.short_series_report, sv.SHORT_SERIES_REPORT_SQL),
+    (q.backfill_windows, bf.BACKFILL_WINDOWS_SQL),
+    (q.source_freshness, qa.SOURCE_FRESHNESS_SQL),
+    (q.null_ratio_report, qa.NULL_RATIO_REPORT_SQL),
+    (q.data_quality_checks, qa.DATA_QUALITY_CHECKS_SQL),
+    (q.catalog_type_rules, qa.CATALOG_TYPE_RULES_SQL),
+    (q.schema_fingerprint, qa.SCHEMA_FINGERPRINT_SQL),
 ]
 
 
