@@ -50,9 +50,14 @@ def meter_areas(lines: DataFrame, grid_areas: DataFrame) -> DataFrame:
 
 
 def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFrame,
-                   measures: list[str], keys: list[str] = ("meter_id",)) -> DataFrame:
+                   measures: list[str], keys: list[str] = ("meter_id",),
+                   align_to_hour: bool = False) -> DataFrame:
     """Join each grid row to its station's weather at the exact same time, then fill.
 
+    Observations off the hour (say 00:53) match no grid hour; with
+    ``align_to_hour`` the station's rows are first floored to the hour and
+    averaged per hour, so they do.
+
     Weather columns are filled forward then backward per series.  A series
     without a station or without any exact match keeps NULL weather.  Both
     lookup sides are broadcast only behind a row-count check; the grid keeps
@@ -61,6 +66,9 @@ def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFram
     keys = list(keys)
     present = [m for m in measures if m in weather.columns]
     wx = weather.select("station_id", "timestamp_utc", *present)
+    if align_to_hour:
+        wx = (wx.groupBy("station_id", F.date_trunc("hour", "timestamp_utc").alias("timestamp_utc"))
+              .agg(*[F.avg(m).alias(m) for m in present]))
     joined = (frame.join(broadcast_if_small(meter_station.select(*keys, "station_id")), keys, "left")
               .join(broadcast_if_small(wx), ["station_id", "timestamp_utc"], "left"))
     out = joined.withColumns({m: filled(F.col(m), keys) for m in present})

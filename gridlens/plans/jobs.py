@@ -133,8 +133,13 @@ def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool =
 
 # --- silver ------------------------------------------------------------------
 
-def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",)) -> DataFrame:
-    """Hourly features per series from bronze load, with station weather attached."""
+def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",),
+                 align_weather_to_hour: bool = False) -> DataFrame:
+    """Hourly features per series from bronze load, with station weather attached.
+
+    Weather joins on the exact observation time by default; pass
+    ``align_weather_to_hour`` to floor observations to the hour first.
+    """
     keys = list(keys)
     load = ly.read_layer(spark, root, ct.BRONZE_LOAD, required=True)
     weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER, required=False)
@@ -143,15 +148,17 @@ def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",)
         frame = features.withColumns({m: F.lit(None).cast("double") for m in ct.WEATHER_MEASURES})
     else:
         stations = spark.read.parquet(f"{root}/bronze/meter_stations")
-        frame = wx.attach_weather(features, stations, weather, ct.WEATHER_MEASURES, keys)
+        frame = wx.attach_weather(features, stations, weather, ct.WEATHER_MEASURES, keys,
+                                  align_to_hour=align_weather_to_hour)
     return frame.withColumn("date", F.to_date("timestamp_utc"))
 
 
-def build_silver(spark: SparkSession, root: str) -> DataFrame:
+def build_silver(spark: SparkSession, root: str, align_weather_to_hour: bool = False) -> DataFrame:
     """Build, check and write silver; a failed check writes nothing and is audited."""
     use_utc(spark)
     try:
-        info = _gate_and_write(spark, silver_frame(spark, root), root, ct.SILVER)
+        frame = silver_frame(spark, root, align_weather_to_hour=align_weather_to_hour)
+        info = _gate_and_write(spark, frame, root, ct.SILVER)
     except Exception as exc:
         append_audit(spark, root, "build_silver", "failed", {"error": str(exc)[:2000]})
         raise
@@ -184,11 +191,12 @@ def train_and_register(spark: SparkSession, root: str, horizons: list[int] = (1,
         sup = sv.multi_horizon_targets(silver, list(horizons))
         split = sv.chronological_split(sv.complete_cases(sup, features)).checkpoint(eager=True)
         out_rows, entries = [], []
+        models = md.fit_horizons(split, list(horizons), features, max_iter=max_iter)
         for h in horizons:
             rows_h = split.where(F.col("horizon_hours") == h)
             n_train = rows_h.where(F.col("split") == "train").count()
             n_test = rows_h.where(F.col("split") == "test").count()
-            model = md.fit_horizon(split, h, features, max_iter=max_iter)
+            model = models[h]
             created = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
             version = model_version(h, created)
             model_path = f"{root}/models/{version}"

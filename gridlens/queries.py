@@ -365,7 +365,7 @@ def train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, data_dir: str, max_iter: int = 100):
     ensure_checkpoint_dir(spark)
     split = _split_rows(spark, data_dir).checkpoint(eager=True)
-    models = {h: md.fit_horizon(split, h, list(ct.BASE_FEATURES), max_iter=max_iter) for h in HORIZONS}
+    models = md.fit_horizons(split, HORIZONS, list(ct.BASE_FEATURES), max_iter=max_iter)
     return split, models
 
 
