@@ -58,8 +58,20 @@ RECENT_FORECASTS = TableContract(
 
 def run_available(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Process everything landed so far in micro-batches, then stop; progress is checkpointed."""
-    query = (source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Process everything landed so far in micro-batches, then stop; progress is checkpointed.
+
+    Each micro-batch is persisted while its handler runs, because handlers
+    read it more than once (quarantine, counts, merge); the landed files are
+    then scanned once per batch.
+    """
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (source.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

@@ -17,6 +17,7 @@ UTC = dt.timezone.utc
 
 
 def land_lines(spark, folder, hours, meters=(1,)):
+    """Land made-up load lines and one made-up area for the test."""
     t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
     rows = [(100 + m, i + 1, m, "EAST", (t0 + dt.timedelta(hours=i)).strftime("%Y-%m-%dT%H:%M:%S+00:00"), None,
              str(500.0 + (i % 24)), t0 + dt.timedelta(days=30))

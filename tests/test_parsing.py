@@ -49,6 +49,7 @@ def test_demand_periods(spark):
 
 
 def test_every_line_lands_in_exactly_one_output(spark):
+    # Landed lines made up for the test, junk included.
     fetched = dt.datetime(2025, 1, 2, tzinfo=UTC)
     rows = [
         (1, 1, 10, "AREA", "2025-01-01T00:00:00Z", None, "100.5", fetched),
