@@ -86,7 +86,8 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     path = layer_path(root, contract)
     incoming = conform(updates, contract)
     merged = incoming.withColumn("_stored", F.lit(1))
-    if _exists(spark, path):
+    exists = _exists(spark, path)
+    if exists:
         stored = spark.read.schema(contract.ddl()).parquet(path)
         touched = incoming.select(*contract.partition_columns).distinct()
         merged = merged.unionByName(stored.join(touched, contract.partition_columns, "left_semi")
@@ -94,7 +95,10 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     # Ties on the ordering go to the incoming row, so a re-run replaces nothing it should keep.
     w = Window.partitionBy(*key).orderBy(*newest_first, "_stored")
     winners = (merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-               .drop("_rn", "_stored")).checkpoint(eager=True)
+               .drop("_rn", "_stored"))
+    if exists:
+        # The write below replaces files this plan reads; cut the lineage first.
+        winners = winners.checkpoint(eager=True)
     (cluster_for_write(winners, contract)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*contract.partition_columns).parquet(path))
