@@ -44,19 +44,27 @@ def _summary(df: DataFrame) -> dict:
 
 def _gate_and_write(spark: SparkSession, frame: DataFrame, root: str,
                     contract: ct.TableContract) -> dict:
-    """Check required columns and null limits, then overwrite; nothing is written on failure."""
+    """Check required columns and null limits, then overwrite; nothing is written on failure.
+
+    Row count and time bounds are observed while the table is written, so the
+    written table is not read back to describe it.
+    """
+    from pyspark.sql import Observation
+
     qa.require_columns(frame, contract.required, contract.name)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks = qa.enforce(qa.contract_null_report(frame, contract))
-        ly.overwrite_layer(frame, root, contract)
+        seen = Observation(f"{contract.name}_written")
+        observed = frame.observe(seen, F.count(F.lit(1)).alias("n"), F.min("timestamp_utc").alias("lo"),
+                                 F.max("timestamp_utc").alias("hi"))
+        ly.overwrite_layer(observed, root, contract)
+        m = seen.get
     finally:
         frame.unpersist()
-    written = ly.read_layer(spark, root, contract)
-    info = _summary(written)
-    info.update(fingerprint=qa.schema_fingerprint(written.select(*contract.column_names).schema),
-                null_checks=checks, path=ly.layer_path(root, contract))
-    return info
+    return {"row_count": int(m["n"]), "min_timestamp": m["lo"], "max_timestamp": m["hi"],
+            "fingerprint": qa.schema_fingerprint(ly.conform(frame, contract).schema),
+            "null_checks": checks, "path": ly.layer_path(root, contract)}
 
 
 # --- bronze ------------------------------------------------------------------

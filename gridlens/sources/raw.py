@@ -14,10 +14,12 @@ def spread(df: DataFrame) -> DataFrame:
     a handful of tasks; a wide input (many files or splits) is left as it is,
     so at scale this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, spread_narrow: bool = True) -> DataFrame:

@@ -75,3 +75,26 @@ def test_short_series_thresholds(spark):
     got = {r.meter_id: r for r in qa.short_series_report(df).collect()}
     assert not got[1].passes_lag24 and got[2].passes_lag24
     assert got[3].complete_rows_h24 == 1 and not got[3].trainable and got[2].trainable
+
+
+def test_fleet_quantiles_are_within_rank_tolerance(spark, data_root):
+    import math
+
+    from gridlens import queries as q
+    data = f"{data_root}/odd"
+    approx = {r.area_code: r for r in q.fleet_load_quantiles_approx(spark, data).collect()}
+    hourly = q.resample_hourly(spark, data)
+    areas = q._meter_stations(spark, data)
+    values = {}
+    for r in hourly.join(areas, "meter_id", "left").select("area_code", "load_mw").collect():
+        values.setdefault(r.area_code, []).append(r.load_mw)
+    assert set(values) == set(approx)
+    for area, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        a = approx[area]
+        assert a.n == n and a.p01 <= a.p50 <= a.p99
+        for qv, got in ((0.01, a.p01), (0.5, a.p50), (0.99, a.p99)):
+            target = math.ceil(qv * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= n / 1000
