@@ -6,16 +6,44 @@ only wire readers to operators; all logic lives in the operator modules.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens import contracts as ct
+from gridlens.contracts import WEATHER_MEASURES
 from gridlens.functions.calendar import calendar_columns
+from gridlens.operators import bronze as br
+from gridlens.operators import forecasts as fc
+from gridlens.operators import marts as mt
+from gridlens.operators import metrics as mx
+from gridlens.operators import models as md
+from gridlens.operators import quality as qa
 from gridlens.operators import readings as rd
+from gridlens.operators import registry as rg
+from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
-from gridlens.session import use_utc
+from gridlens.operators import weather as wx
+from gridlens.plans import jobs as jb
+from gridlens.plans import publish as pb
+from gridlens.plans.audit import append_audit, read_audit
+from gridlens.session import ensure_checkpoint_dir, scratch_path, use_utc
+from gridlens.sources import archives as ar
+from gridlens.sources import backfill as bf
+from gridlens.sources import layers as ly
+from gridlens.sources import payloads as pl
+from gridlens.sources.catalog import register_tables
 from gridlens.sources.load_lines import normalize_load as _normalize
 from gridlens.sources.load_lines import quarantine_bad_readings as _quarantine
 from gridlens.sources.raw import read_raw
+from gridlens.streaming import refresh as st
+
+# Report parameters: the as-of time of the landed tables, the published horizon
+# and the trained horizons.
+AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
+PUBLISHED_HORIZON = 24
+HORIZONS = [1, 24]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +125,6 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- published forecasts -----------------------------------------------------
 
-import datetime as _dt
-
-from gridlens.operators import forecasts as fc
-from gridlens.operators import marts as mt
-from gridlens.operators import metrics as mx
-from gridlens.operators import registry as rg
-
-AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
-PUBLISHED_HORIZON = 24
-
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -170,11 +188,6 @@ def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- payloads and weather ----------------------------------------------------
 
-from gridlens.contracts import WEATHER_MEASURES
-from gridlens.operators import bronze as br
-from gridlens.operators import weather as wx
-from gridlens.sources import payloads as pl
-
 
 def _weather_long(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -241,11 +254,6 @@ def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
 
 # --- supervised sets ---------------------------------------------------------
 
-from gridlens.operators import quality as qa
-from gridlens.operators import supervised as sv
-
-HORIZONS = [1, 24]
-
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsx.hourly_features(_hourly(spark, data_dir))
@@ -296,14 +304,6 @@ def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- jobs ----------------------------------------------------------------------
 
-from gridlens import contracts as ct
-from gridlens.operators import models as md
-from gridlens.plans import jobs as jb
-from gridlens.plans import publish as pb
-from gridlens.plans.audit import append_audit, read_audit
-from gridlens.session import ensure_checkpoint_dir, scratch_path
-from gridlens.sources import layers as ly
-
 
 def _workspace(spark: SparkSession) -> str:
     use_utc(spark)
@@ -488,10 +488,6 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- archives, backfill and catalog -------------------------------------------
 
-from gridlens.sources import archives as ar
-from gridlens.sources import backfill as bf
-from gridlens.sources.catalog import register_tables
-
 
 def decode_load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -538,8 +534,6 @@ def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming --------------------------------------------------------------------
 
-from gridlens.streaming import refresh as st
-
 
 def _landed(data_dir: str, name: str) -> str:
     """Landing pattern of a table's files: the table file and any later ``<name>*.parquet`` drops."""

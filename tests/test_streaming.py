@@ -62,3 +62,24 @@ def test_incremental_refresh_equals_build_silver(spark, data_root, workdir):
                                  max_files_per_trigger=1).select(*ct.SILVER.column_names)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_restart_resumes_without_loss_or_duplication(spark, data_root, workdir):
+    data = f"{data_root}/odd"
+    staged = f"{workdir}/staged"
+    land_in_slices(f"{data}/demand_payloads.parquet", staged, ["requested_at", "payload_id"], 4)
+    landing, root = f"{workdir}/landing", f"{workdir}/wh"
+    os.makedirs(landing)
+    for i in (0, 1):
+        os.link(f"{staged}/part-{i:03d}.parquet", f"{landing}/part-{i:03d}.parquet")
+    first = st.stream_bronze_demand(spark, landing, root, max_files_per_trigger=1).count()
+    for i in (2, 3):
+        os.link(f"{staged}/part-{i:03d}.parquet", f"{landing}/part-{i:03d}.parquet")
+    got = st.stream_bronze_demand(spark, landing, root, max_files_per_trigger=1)
+    from gridlens.sources.payloads import decode_demand_items
+    want = br.bronze_demand(decode_demand_items(read_raw(spark, data, "demand_payloads")))
+    cols = ct.BRONZE_DEMAND.column_names
+    assert first <= got.count() == want.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    batches = os.listdir(f"{root}/bronze/demand_rejected_stream")
+    assert sorted(batches) == [f"batch_id={i}" for i in range(4)]
