@@ -214,9 +214,10 @@ def train_and_register(spark: SparkSession, root: str, horizons: list[int] = (1,
             pred_path = f"{root}/predictions/{version}"
             preds.write.mode("overwrite").parquet(pred_path)
             preds = spark.read.parquet(pred_path)
-            metrics = _metrics_dict(mx.forecast_metrics(preds, ["horizon_hours"]))
-            base = _metrics_dict(mx.forecast_metrics(preds, ["horizon_hours"], p="baseline_prediction_mw"))
-            segs = [r.asDict() for r in mx.segment_metrics(preds, ["horizon_hours"]).collect()]
+            metrics = _metrics_dict(mx.forecast_metrics(preds, ["horizon_hours"], coarse=True))
+            base = _metrics_dict(mx.forecast_metrics(preds, ["horizon_hours"], p="baseline_prediction_mw",
+                                                     coarse=True))
+            segs = [r.asDict() for r in mx.segment_metrics(preds, ["horizon_hours"], coarse=True).collect()]
             imp = md.permutation_importance(model, test, features, repeats=repeats)
             drivers = [(r["feature"], float(r["importance"]))
                        for r in imp.where(F.col("rank") <= 5).orderBy("rank").collect()]

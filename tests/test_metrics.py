@@ -79,3 +79,19 @@ def test_top_risk_ties_and_stress_index(spark):
     zero = pairs(spark, [0.0, 0.0], [1.0, 2.0]).withColumn("baseline_prediction_mw", F.lit(None).cast("double"))
     lz = fc.latest_forecasts(zero, 24)
     assert fc.peak_stress_index(lz, fc.top_risk_events(lz)).first().peak_stress_index is None
+
+
+def test_coarse_path_equals_per_group_path(spark, data_root):
+    from gridlens import queries as q
+    cur = q.current_forecasts(spark, f"{data_root}/odd")
+    for keys in (["horizon_hours"], []):
+        a = {tuple(r[k] for k in keys): r for r in mx.forecast_metrics(cur, keys).collect()}
+        b = {tuple(r[k] for k in keys): r for r in mx.forecast_metrics(cur, keys, coarse=True).collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            for m in ("n", "mae", "rmse", "mape", "smape", "wmape", "p90_ae"):
+                x, y = a[k][m], b[k][m]
+                assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x)), (k, m, x, y)
+    seg_a = sorted(mx.segment_metrics(cur, ["horizon_hours"]).collect())
+    seg_b = sorted(mx.segment_metrics(cur, ["horizon_hours"], coarse=True).collect())
+    assert [(r.horizon_hours, r.segment, r.n) for r in seg_a] == [(r.horizon_hours, r.segment, r.n) for r in seg_b]
