@@ -58,8 +58,9 @@ def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFram
     ``align_to_hour`` the station's rows are first floored to the hour and
     averaged per hour, so they do.
 
-    Weather columns are filled forward then backward per series.  A series
-    without a station or without any exact match keeps NULL weather.  Both
+    The ``measures`` columns are returned in that order, NULL when the weather
+    table lacks one; they are filled forward then backward per series.  A
+    series without a station or without any exact match keeps NULL weather.  Both
     lookup sides are broadcast only behind a row-count check; the grid keeps
     its series partitioning, so the fill windows need no further shuffle.
     """
@@ -73,10 +74,7 @@ def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFram
               .join(broadcast_if_small(wx), ["station_id", "timestamp_utc"], "left"))
     out = joined.withColumns({m: filled(F.col(m), keys) for m in present})
     missing = {m: F.lit(None).cast("double") for m in measures if m not in present}
-    extra = [c for c in weather.columns if c not in ("station_id", "timestamp_utc", "date")
-             and c not in measures]
-    return out.withColumns(missing).select(*frame.columns, *measures,
-                                           *[c for c in extra if c in present])
+    return out.withColumns(missing).select(*frame.columns, *measures)
 
 
 # Reference SQL (DuckDB) over the views ``load_readings``, ``grid_areas`` and ``weather_payloads``.
