@@ -25,6 +25,7 @@ from gridlens.operators import registry as rg
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
+from gridlens.operators.sizing import broadcast_if_small
 from gridlens.plans import jobs as jb
 from gridlens.plans import publish as pb
 from gridlens.plans.audit import append_audit, read_audit
@@ -515,8 +516,11 @@ def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 132
     use_utc(spark)
     windows = bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days)
     archives = read_raw(spark, data_dir, "load_archives")
-    served = bf.replay_archive_fetches(windows, archives)
-    decoded = ar.decode_load_archives(served.select("archive_id", "http_status", "content").distinct())
+    served = bf.replay_archive_fetches(windows.select("area_code", "window_no", "window_start", "window_end"),
+                                       archives.drop("content"))
+    # Pick the served archives by id, so zip bodies are never shuffled or deduplicated.
+    ids = broadcast_if_small(served.select("archive_id").distinct())
+    decoded = ar.decode_load_archives(archives.join(ids, "archive_id", "left_semi"))
     spans = served.select("archive_id", "area_code", "window_no", "window_start", "window_end")
     return (decoded.join(spans, "archive_id")
             .where((F.col("timestamp_utc") >= F.col("window_start")) & (F.col("timestamp_utc") < F.col("window_end")))
