@@ -66,7 +66,8 @@ def decode_demand_payloads(payloads: DataFrame) -> DataFrame:
 def rejected_demand_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no rows by construction, with the reason."""
     f = _demand_fields(payloads)
-    reason = (F.when(F.col("_j").isNull(), F.lit("invalid_json"))
+    invalid = F.col("_j").isNull() | F.get_json_object(F.col("body"), "$").isNull()
+    reason = (F.when(invalid, F.lit("invalid_json"))
               .when(F.col("_items").isNull(), F.lit("no_response_data"))
               .when(F.size("_items") == 0, F.lit("empty_data"))
               .when(F.col("_value_key").isNull(), F.lit("no_value_field")))
