@@ -411,7 +411,7 @@ def forecast_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _workspace(spark)
     forecasts, _ = _forecast_inputs(spark, data_dir)
     ly.upsert_layer(spark, fc.current_forecasts(forecasts), root, ct.FORECAST_HISTORY_GOLD,
-                    key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()])
+                    key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()], incoming_unique=True)
     return ly.read_layer(spark, root, ct.FORECAST_HISTORY_GOLD).select(*ct.FORECAST_HISTORY_GOLD.column_names)
 
 

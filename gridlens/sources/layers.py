@@ -75,9 +75,12 @@ def overwrite_layer(df: DataFrame, root: str, contract: TableContract,
 
 
 def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: TableContract,
-                 key: list[str], newest_first: list) -> str:
+                 key: list[str], newest_first: list, incoming_unique: bool = False) -> str:
     """Merge ``updates`` into the table by ``key``; the first row by ``newest_first`` wins.
 
+    With ``incoming_unique`` (the caller guarantees one update per key) a
+    table's first write skips the merge window and its shuffle.
+
     Only partitions that receive updates are read back, merged and rewritten.
     The merged rows are checkpointed to the shared folder before the write, so
     the overwrite never reads the files it replaces, and a re-run with the
@@ -87,6 +90,11 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     incoming = conform(updates, contract)
     merged = incoming.withColumn("_stored", F.lit(1))
     exists = _exists(spark, path)
+    if incoming_unique and not exists:
+        (cluster_for_write(incoming, contract)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*contract.partition_columns).parquet(path))
+        return path
     if exists:
         stored = spark.read.schema(contract.ddl()).parquet(path)
         touched = incoming.select(*contract.partition_columns).distinct()

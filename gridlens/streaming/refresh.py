@@ -107,7 +107,8 @@ def merge_load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root:
     readings = normalize_load(lines)
     ly.upsert_layer(spark, newest_readings(readings), root, LOAD_VERSIONS,
                     key=["meter_id", "timestamp_utc"],
-                    newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")])
+                    newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")],
+                    incoming_unique=True)
     return lines.select("meter_id").distinct()
 
 
@@ -155,7 +156,8 @@ def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_a
         stations = meter_stations_from_counts(spark, root, grid_areas).join(meters, "meter_id", "left_semi")
         frame = wx.attach_weather(features, stations, weather, ct.WEATHER_MEASURES)
     frame = frame.withColumn("date", F.to_date("timestamp_utc"))
-    ly.upsert_layer(spark, frame, root, ct.SILVER, key=["meter_id", "timestamp_utc"], newest_first=[F.lit(0)])
+    ly.upsert_layer(spark, frame, root, ct.SILVER, key=["meter_id", "timestamp_utc"], newest_first=[F.lit(0)],
+                    incoming_unique=True)
 
 
 def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_areas: DataFrame,
@@ -234,7 +236,7 @@ def stream_forecast_upsert(spark: SparkSession, source_path: str, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ly.upsert_layer(spark, fc.current_forecasts(batch), root, ct.FORECAST_HISTORY_GOLD,
-                        key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()])
+                        key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()], incoming_unique=True)
 
     run_available(read_stream(spark, source_path, FORECAST_HISTORY, max_files_per_trigger), handle,
                   f"{root}/stream/forecast_history/_checkpoint")
