@@ -58,7 +58,7 @@ def peak_stress_index(latest: DataFrame, top: DataFrame) -> DataFrame:
                                  * 100).alias("peak_stress_index")))
 
 
-# Reference SQL (DuckDB) over the view ``forecast_history``.
+# Equivalent SQL (DuckDB) over the view ``forecast_history``.
 CURRENT_FORECASTS_SQL = """
 SELECT meter_id, horizon_hours, timestamp_utc,
        CASE WHEN isnan(target_mw) THEN NULL ELSE target_mw END AS target_mw,

@@ -57,7 +57,7 @@ def model_performance_mart(current: DataFrame, accuracy: int = 10000) -> DataFra
     })
 
 
-# Reference SQL (DuckDB) over the view ``forecast_history``.
+# Equivalent SQL (DuckDB) over the view ``forecast_history``.
 def _current_sql() -> str:
     from gridlens.operators.forecasts import CURRENT_FORECASTS_SQL
     return CURRENT_FORECASTS_SQL

@@ -145,7 +145,7 @@ def data_snapshot(features: DataFrame, keys: list[str] = ("meter_id",)) -> DataF
                                        F.max("timestamp_utc").alias("max_timestamp"))
 
 
-# Reference SQL (DuckDB) over the raw views, as of 2026-07-01T00:00Z.
+# Equivalent SQL (DuckDB) over the raw views, as of 2026-07-01T00:00Z.
 def _layer_sql() -> dict[str, str]:
     from gridlens.operators.bronze import BRONZE_DEMAND_SQL, BRONZE_WEATHER_SQL, INGEST_BRONZE_LOAD_SQL
     from gridlens.operators.forecasts import PUBLISH_GOLD_SQL

@@ -47,7 +47,7 @@ def duplicate_timestamps(readings: DataFrame, keys: list[str] = SERIES_KEYS) ->
             .withColumn("conflicting", F.col("distinct_values") > 1))
 
 
-# Reference SQL (DuckDB) over the view ``load_readings``.
+# Equivalent SQL (DuckDB) over the view ``load_readings``.
 def _ranked(order: str) -> str:
     from gridlens.sources.load_lines import NORMALIZE_LOAD_SQL
     return f"""

@@ -43,7 +43,7 @@ def registry_lookup(registry: DataFrame, as_of: dt.datetime, horizons: list[int]
                           "model_path", "prediction_path")
 
 
-# Reference SQL (DuckDB) over the view ``model_registry``.
+# Equivalent SQL (DuckDB) over the view ``model_registry``.
 CHAMPION_SELECTION_SQL = """
 SELECT model_version, horizon_hours, metrics['mape'] AS model_mape, baseline_metrics['mape'] AS baseline_mape,
        CASE WHEN metrics['mape'] IS NOT NULL AND baseline_metrics['mape'] IS NOT NULL

@@ -102,7 +102,7 @@ def staging_view(features: DataFrame) -> DataFrame:
             .select("meter_id", *[F.col(c).cast(t).alias(c) for c, t in types.items()]))
 
 
-# Reference SQL (DuckDB) over the view ``load_readings``.
+# Equivalent SQL (DuckDB) over the view ``load_readings``.
 def _features_sql() -> str:
     from gridlens.operators.timeseries import HOURLY_FEATURES_SQL
     return HOURLY_FEATURES_SQL

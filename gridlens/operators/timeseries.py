@@ -147,7 +147,7 @@ def hourly_features(hourly: DataFrame, keys: list[str] = SERIES_KEYS,
                     "roll_mean_24", "roll_std_24"))
 
 
-# Reference SQL (DuckDB) over the view ``load_readings``; each statement builds
+# Equivalent SQL (DuckDB) over the view ``load_readings``; each statement builds
 # on the bronze load rows (newest delivery wins).
 def _bronze_sql() -> str:
     from gridlens.operators.readings import LATEST_DELIVERY_READINGS_SQL

@@ -77,7 +77,7 @@ def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFram
     return out.withColumns(missing).select(*frame.columns, *measures)
 
 
-# Reference SQL (DuckDB) over the views ``load_readings``, ``grid_areas`` and ``weather_payloads``.
+# Equivalent SQL (DuckDB) over the views ``load_readings``, ``grid_areas`` and ``weather_payloads``.
 METER_STATIONS_SQL = """
 WITH counted AS (
   SELECT meter_id, trim(tac_area_name) AS area_code, count(*) AS c

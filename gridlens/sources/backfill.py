@@ -109,7 +109,7 @@ def replay_archive_fetches(windows: DataFrame, archives: DataFrame) -> DataFrame
             .drop("_first_ok"))
 
 
-# Reference SQL (DuckDB) over the view ``grid_areas``: 2160 hours before 2026-07-01T00:00Z in 28-day windows.
+# Equivalent SQL (DuckDB) over the view ``grid_areas``: 2160 hours before 2026-07-01T00:00Z in 28-day windows.
 BACKFILL_WINDOWS_SQL = """
 SELECT area_code,
        CAST(row_number() OVER (PARTITION BY area_code ORDER BY window_start) - 1 AS INTEGER) AS window_no,

@@ -43,7 +43,7 @@ def quarantine_bad_readings(lines: DataFrame) -> DataFrame:
     ])
 
 
-# Reference SQL (DuckDB) for the two queries above, over a view ``load_readings``.
+# Equivalent SQL (DuckDB) for the two queries above, over a view ``load_readings``.
 # The same accepted forms as the column parsers: ISO time with optional offset,
 # or compact 'YYYYMMDDTHH:MM-0000'; finite decimal numbers after trimming.
 LOAD_LINES_PARSED_SQL = r"""

@@ -87,7 +87,7 @@ def decode_weather_payloads(payloads: DataFrame) -> DataFrame:
         F.col("_r.value").try_cast("double").alias("value"))
 
 
-# Reference SQL (DuckDB) over the views ``demand_payloads`` and ``weather_payloads``.
+# Equivalent SQL (DuckDB) over the views ``demand_payloads`` and ``weather_payloads``.
 DEMAND_ITEMS_SQL = r"""
 WITH p AS (
   SELECT payload_id, respondent, requested_at,

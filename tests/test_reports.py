@@ -1,4 +1,4 @@
-"""Reports without reference SQL: feature order, fetch-log replay, rejected payloads."""
+"""Reports without equivalent SQL: feature order, fetch-log replay, rejected payloads."""
 
 import datetime as dt
 

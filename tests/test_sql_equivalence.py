@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL, on the small tables and on the odd tables
+"""Each query equals its equivalent SQL, on the small tables and on the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 import pytest
@@ -71,7 +71,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_equivalent_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     got = query(spark, data_dir).toPandas()
     want = duck(data_dir).sql(sql).df()
