@@ -89,3 +89,16 @@ def test_split_is_chronological(spark):
         last_train = train.agg(F.max("timestamp_utc")).first()[0]
         first_test = rows.where("split = 'test'").agg(F.min("timestamp_utc")).first()[0]
         assert last_train < first_test
+
+
+def test_single_series_mode_without_keys(spark):
+    rows = [(T0 + dt.timedelta(hours=i), 100.0 + i) for i in range(30)] + [(T0 + dt.timedelta(hours=40), 50.0)]
+    df = spark.createDataFrame(rows, "timestamp_utc timestamp, load_mw double")
+    feats = tsx.hourly_features(df, keys=[]).orderBy("timestamp_utc").collect()
+    assert len(feats) == 41 and feats[35].load_mw == feats[29].load_mw
+    readings = spark.createDataFrame(
+        [(1, 1, "A", T0, 1.0, T0), (2, 1, "B", T0, 2.0, T0 + dt.timedelta(days=1))],
+        "delivery_id bigint, line_no int, region string, timestamp_utc timestamp, load_mw double, "
+        "fetched_at timestamp")
+    first = rd.dedup_first_arrival(readings, keys=[]).collect()
+    assert [(r.region, r.load_mw) for r in first] == [("A", 1.0)]
