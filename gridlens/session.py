@@ -16,8 +16,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A job never falls back to a machine-local folder: every executor must see
-    what another one wrote.
+    On a cluster a job never falls back to a machine-local folder, since every
+    executor must see what another one wrote; only a local-mode session, whose
+    executors all run on this machine, gets a folder made for it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -25,6 +26,13 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # Local mode: every executor is a thread of this process, so a folder on
+        # this machine is shared by all of them.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="gridlens-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
