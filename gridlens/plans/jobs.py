@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
 from gridlens.operators import bronze as br
-from gridlens.operators import forecasts as fc
 from gridlens.operators import metrics as mx
 from gridlens.operators import models as md
 from gridlens.operators import quality as qa

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
 from gridlens.contracts import TableContract
-from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import timeseries as tsx

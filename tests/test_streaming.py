@@ -3,12 +3,10 @@
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
-from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load
 from gridlens.sources.raw import read_raw
 from gridlens.streaming import refresh as st
