@@ -37,16 +37,18 @@ def weather_wide(long: DataFrame, measures: list[str] | None = None,
 
 
 def meter_areas(lines: DataFrame, grid_areas: DataFrame) -> DataFrame:
-    """Each meter's area (most frequent trimmed area name, ties to the smaller) and station."""
+    """Each meter's area (most frequent trimmed area name, ties to the smaller) and station.
+
+    Meters whose lines never name an area are absent; joining from the load
+    side with a left join gives them a NULL area and station.
+    """
     area = F.trim(F.col("tac_area_name"))
     counts = (lines.where(F.col("tac_area_name").isNotNull())
               .groupBy("meter_id", area.alias("area_code")).count())
     best = (counts.groupBy("meter_id")
             .agg(F.min_by("area_code", F.struct((-F.col("count")).alias("c"), "area_code")).alias("area_code")))
-    meters = lines.select("meter_id").distinct()
     stations = broadcast_if_small(grid_areas.select("area_code", "station_id"), 100_000)
-    return (meters.join(best, "meter_id", "left").join(stations, "area_code", "left")
-            .select("meter_id", "area_code", "station_id"))
+    return best.join(stations, "area_code", "left").select("meter_id", "area_code", "station_id")
 
 
 def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFrame,
@@ -85,9 +87,9 @@ WITH counted AS (
 ), best AS (
   SELECT meter_id, area_code FROM counted
   QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY c DESC, area_code) = 1
-), meters AS (SELECT DISTINCT meter_id FROM load_readings)
-SELECT m.meter_id, b.area_code, g.station_id
-FROM meters m LEFT JOIN best b USING (meter_id) LEFT JOIN grid_areas g ON g.area_code = b.area_code
+)
+SELECT b.meter_id, b.area_code, g.station_id
+FROM best b LEFT JOIN grid_areas g ON g.area_code = b.area_code
 """
 
 
