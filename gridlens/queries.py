@@ -352,7 +352,10 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features of the silver schema, in their fixed order."""
     use_utc(spark)
-    silver = _layer_frames(spark, data_dir)["silver"]
+    # The silver schema needs no data: build the frame lazily with the weather columns it declares.
+    features = tsx.hourly_features(tsx.resample_hourly(_bronze(spark, data_dir)).drop("n_readings"))
+    silver = ly.conform(features.withColumns({m: F.lit(None).cast("double") for m in WEATHER_MEASURES})
+                        .withColumn("date", F.to_date("timestamp_utc")), ct.SILVER)
     names = sv.feature_columns(silver.schema)
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, feature string")
 
