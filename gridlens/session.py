@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
 
         path = tempfile.mkdtemp(prefix="gridlens-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

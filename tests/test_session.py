@@ -24,6 +24,9 @@ class _Context:
     def getCheckpointDir(self):
         return self.checkpoint
 
+    def setCheckpointDir(self, path):
+        self.checkpoint = path
+
 
 class _Session:
     """A stand-in exposing only what the folder choice reads."""
