@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
         # Local mode: every executor is a thread of this process, so a folder on
         # this machine is shared by all of them.
         import tempfile
