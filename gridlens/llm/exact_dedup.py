@@ -31,7 +31,8 @@ def _collapse(batches):
     """Merge equal neighbours of a sorted stream into one row each."""
     held = None
     for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        parts = [batch] if held is None else [held, batch]
+        table = pa.table({c: pa.chunked_array([p[c] for p in parts]) for c in batch.schema.names}).combine_chunks()
         if not table.num_rows:
             continue
         words = np.frombuffer(b"".join(table["digest"].to_pylist()), "<u8").reshape(-1, 4)

@@ -45,3 +45,9 @@ def documents(spark, rows):
 @pytest.fixture(scope="session")
 def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture(autouse=True, scope="session")
+def small_batches(spark):
+    """Make Python workers see several Arrow batches even on small tables."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
