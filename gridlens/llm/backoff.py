@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.packets import bucket_of, pack, unpack
 from gridlens.llm.storage import id_in, id_out, shuffle_width
-from gridlens.llm.words import WordTable, mix
-
-_CHUNK = 16 << 20
+from gridlens.llm.words import WordTable, mix, text_chunks
 
 
 def _tables(documents: pa.Table):
-    """Word tables of a block's documents, with their ids, about 16 MB of text at a time."""
-    ids, texts = documents["id"].to_numpy(), documents["text"]
-    sizes = np.cumsum([len(t.as_py()) for t in texts]) // _CHUNK
-    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(ids)]
-    for lo, hi in zip(cuts, cuts[1:]):
-        yield ids[lo:hi], WordTable(texts.slice(lo, hi - lo).to_pylist())
+    """Word tables of a block's documents with their ids, a few megabytes of text at a time."""
+    for ids, texts in text_chunks(documents.select(["id", "text"]).to_batches()):
+        yield ids, WordTable(texts)
 
 
 def _grams(table: WordTable, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +37,7 @@ def _add(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 
 def _block_counts(documents: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     found = [np.unique(_grams(table, n)[1], return_counts=True) for _, table in _tables(documents) for n in range(order + 1)]
-    return _add([g for g, _ in found], [c.astype(np.int64) for _, c in found])
+    return _add([np.zeros(0, np.uint64), *(g for g, _ in found)], [np.zeros(0, np.int64), *(c for _, c in found)])
 
 
 def _count(order: int, buckets: int):
@@ -83,7 +78,7 @@ def _score(order: int, discount: float):
         for data in answers["data"].to_pylist():
             (known, corpus), _ = unpack(data)
             total[np.searchsorted(gram, known)] = corpus
-        ids, words, scores = [], [], []
+        ids, words, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         for owner, table in _tables(documents):
             size = np.diff(table.first)
             elsewhere = []  # by order: count in other documents of the n-gram that ends at each word

@@ -14,23 +14,29 @@ from gridlens.llm.words import WordTable, text_chunks
 _SHINGLE = 3  # words of a minimiser
 
 
-def _repeated(table: WordTable, owner: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which positions start a whole window, and which of these a smaller owner has too.
+def _windows(table: WordTable, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window starts, and two independent 64-bit hashes of it."""
+    at = np.flatnonzero(table.whole(window))
+    return at, table.runs(window)[at], table.runs(window, seed=1)[at]
 
-    Sorting brings equal windows together, smallest owner first. Windows are equal if two
-    independent 64-bit hashes are.
+
+def _repeated(one: np.ndarray, two: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which windows a smaller owner has too.
+
+    Sorting brings equal windows together, smallest owner first. Windows are equal if
+    both hashes are.
     """
-    whole = table.whole(window)
-    at = np.flatnonzero(whole)
-    one, two = table.runs(window)[at], table.runs(window, seed=1)[at]
-    order = np.lexsort((owner[at], one))
-    one, two, who = one[order], two[order], owner[at][order]
+    order = np.lexsort((owner, one))
     new = np.ones(len(order), bool)
-    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    repeated = np.zeros(len(whole), bool)
-    repeated[at[order]] = who > who[first]
-    return whole, repeated
+    for x in (one, two):
+        x = x[order]
+        new[1:] &= x[1:] == x[:-1]
+    new[1:] = ~new[1:]
+    owner = owner[order]
+    first = np.flatnonzero(new)
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = owner > np.repeat(owner[first], np.diff(np.r_[first, len(order)]))
+    return repeated
 
 
 def _spans(flag: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +56,10 @@ def _send(window: int, buckets: int, common: np.ndarray):
             if len(table) < window:
                 continue
             owner, place = ids[table.text], np.arange(len(table)) - table.first[table.text]
-            whole, known = _repeated(table, owner, window)
+            whole = table.whole(window)
+            at, one, two = _windows(table, window)
+            known = np.zeros(len(whole), bool)
+            known[at] = _repeated(one, two, owner[at])
 
             lo, hi = _spans(known, table.text)
             rows = [(int(ids[0]) % buckets, True, pack(
@@ -85,29 +94,28 @@ def _send(window: int, buckets: int, common: np.ndarray):
 def _count(window: int):
     """Spans that an earlier document has, from all packets of a bucket."""
     def run(packets: pa.Table) -> pa.Table:
-        found, owners, places, lines = [], [], [], []
+        found, sent, pieces = [], [], 0
         for known, data in zip(packets["known"].to_pylist(), packets["data"].to_pylist()):
-            columns, text = unpack(data)
+            (owner, place, *stop), lines = unpack(data)
             if known:
-                found.append(columns)
-            else:
-                owners.append(columns[0])
-                places.append(columns[1])
-                lines.append(text)
-        if lines:
-            table = WordTable(lines, joined=True)
-            owner, place = np.concatenate(owners), np.concatenate(places)
-            _, repeated = _repeated(table, owner[table.text], window)
-            lo, hi = _spans(repeated, table.text)
-            start = place[table.text[lo]] + lo - table.first[table.text[lo]]
-            found.append([owner[table.text[lo]], start, start + hi - lo + window])
+                found.append((owner, place, *stop))
+                continue
+            table = WordTable([lines], joined=True)  # every line is a piece of text
+            at, one, two = _windows(table, window)
+            piece = table.text[at]
+            sent.append((one, two, owner[piece], place[piece] + (at - table.first[piece]).astype(np.int32), piece + pieces))
+            pieces += len(owner)
+        if sent:
+            one, two, owner, place, piece = (np.concatenate(c) for c in zip(*sent))
+            lo, hi = _spans(_repeated(one, two, owner), piece)
+            found.append((owner[lo], place[lo], place[hi] + window))
         columns = [np.concatenate(c) for c in zip(*found)]
         return pa.table({"id": pa.array(columns[0], pa.int64()), "start": pa.array(columns[1], pa.int32()),
                          "stop": pa.array(columns[2], pa.int32())})
     return run
 
 
-def common_shingles(documents: DataFrame, sample_rows: int = 5000, share: float = 0.01) -> np.ndarray:
+def common_shingles(documents: DataFrame, sample_rows: int = 2000, share: float = 0.01) -> np.ndarray:
     """Hashes of three-word runs found in over ``share`` of a sample of documents.
 
     They make poor minimisers: windows from many documents would crowd into a few
@@ -165,7 +173,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
     """
     plain = documents.select(id_in(id_col).alias("id"),
                              F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    buckets = 2 * shuffle_width(documents)
+    buckets = 4 * shuffle_width(documents)
     spans = (plain.mapInArrow(_send(window, buckets, common_shingles(plain)), "bucket int, known boolean, data binary")
              .groupBy("bucket").applyInArrow(_count(window), "id long, start int, stop int"))
     cuts = settle(spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "passages")

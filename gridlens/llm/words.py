@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,17 +83,15 @@ class WordTable:
         return self.text[:size] == self.text[n - 1:n - 1 + size] if size else np.zeros(0, bool)
 
 
-def text_chunks(batches, limit: int = 16 << 20):
+def text_chunks(batches, limit: int = 4 << 20):
     """Cut Arrow batches of (id, binary text) into pieces of about ``limit`` bytes of text.
 
     Yields the ids as an array and the texts as a list, so memory depends on the
     limit (or the longest single text) and not on the size of a partition.
     """
     for batch in batches:
-        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-        lo = held = 0
-        for hi, text in enumerate(texts, 1):
-            held += len(text or b"")
-            if held >= limit or hi == len(texts):
-                yield ids[lo:hi], texts[lo:hi]
-                lo, held = hi, 0
+        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+        piece = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(ids)] if len(ids) else []
+        for lo, hi in zip(cuts, cuts[1:]):
+            yield ids[lo:hi], texts.slice(lo, hi - lo).to_pylist()
