@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.packets import bucket_of, pack, unpack
 from gridlens.llm.storage import id_in, id_out, settle, shuffle_width
-from gridlens.llm.words import WordTable, text_chunks
+from gridlens.llm.words import WordTable, mix, text_chunks
 
 _SHINGLE = 3  # words of a minimiser
 
@@ -74,7 +74,7 @@ def _send(window: int, buckets: int, common: np.ndarray):
                 np.minimum(least, shingles[k:k + len(whole)], out=least)
             # A text's last windows reach into the next text and are not whole.
             lo, hi = _spans(whole & ~known, least)
-            bucket = bucket_of(least[lo] << np.uint64(1), buckets)
+            bucket = bucket_of(mix(least[lo] << np.uint64(1)), buckets)  # least hashes are small ones
             order = np.argsort(bucket, kind="stable")
             lo, hi, bucket = lo[order], hi[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket)) + 1
