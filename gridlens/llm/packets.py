@@ -11,24 +11,26 @@ _TYPES = {b"a": np.dtype("<u8"), b"b": np.dtype("<i8"), b"c": np.dtype("<i4")}
 
 
 def pack(*columns: np.ndarray, text: bytes = b"") -> bytes:
-    """Store the differences of each column byte plane by byte plane, then the text."""
+    """Store each column byte plane by byte plane, sorted ones as differences, then the text."""
     body, head = [], [struct.pack("<B", len(columns))]
     for column in columns:
         code = next(k for k, t in _TYPES.items() if t == column.dtype)
-        head.append(struct.pack("<cI", code, len(column)))
-        steps = np.diff(column, prepend=column.dtype.type(0))
+        rising = bool((column[1:] >= column[:-1]).all())
+        head.append(struct.pack("<c?I", code, rising, len(column)))
+        steps = np.diff(column, prepend=column.dtype.type(0)) if rising else np.ascontiguousarray(column)
         body.append(steps.view(np.uint8).reshape(-1, column.dtype.itemsize).T.tobytes())
     return zstandard.compress(b"".join(head + body) + text, 1)
 
 
 def unpack(data: bytes) -> tuple[list[np.ndarray], bytes]:
     data = zstandard.decompress(data)
-    head = [struct.unpack_from("<cI", data, 1 + 5 * k) for k in range(data[0])]
-    at, columns = 1 + 5 * len(head), []
-    for code, n in head:
+    head = [struct.unpack_from("<c?I", data, 1 + 6 * k) for k in range(data[0])]
+    at, columns = 1 + 6 * len(head), []
+    for code, rising, n in head:
         kind = _TYPES[code]
         planes = np.frombuffer(data, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n)
-        columns.append(np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind))
+        column = np.ascontiguousarray(planes.T).view(kind).ravel()
+        columns.append(np.cumsum(column, dtype=kind) if rising else column)
         at += n * kind.itemsize
     return columns, data[at:]
 
