@@ -9,16 +9,17 @@ from gridlens.llm.storage import settle
 
 # Patterns of personal data and secrets, tried in this order at each place.
 ENTITIES = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "cloud_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=(?i:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'=:]{5,}[^\s\"'=:.,;]",
+    "secret": r"(?<=[=:]\s{0,3}[\"']?)(?<=(?i:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'=:]{5,}[^\s\"'=:.,;]",
     "name": r"(?<!\p{L})(?:Mrs|Mr|Ms|Herr|Frau|Monsieur|Madame|Señora|Señor|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in ENTITIES.values())
+# None starts inside a word; checking that first settles most places at once.
+ANY_ENTITY = r"(?<!\w)(?:" + "|".join(f"(?:{p})" for p in ENTITIES.values()) + ")"
 
 # Characters that may stand for each other, so that a surrogate keeps script, case and sound.
 _ALIKE = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêäöü", "аеиоуыэюя",
