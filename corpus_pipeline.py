@@ -15,28 +15,28 @@ from gridlens.llm.exact_dedup import exact_duplicates
 from gridlens.llm.mixing import mix_sources
 from gridlens.llm.quality import judge_documents
 from gridlens.llm.simhash import near_duplicates
-from gridlens.llm.storage import settle
+from gridlens.llm.storage import id_in, settle
 
 
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of the documents with the given ids; a null id is an id too."""
-    ids = ids.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen"]), "left_semi")
+    ids = ids.select(id_in("doc_id").alias("_document"))
+    return docs.withColumn("_document", id_in("doc_id")).join(ids, "_document", "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules accept."""
-    return _chosen(docs, judge_documents(docs).where("kept"))
+    return _chosen(docs, judge_documents(docs).where("kept")).drop("_document")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    return _chosen(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    return _chosen(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["_document", "text"]).drop("_document")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _chosen(docs, near_duplicates(docs).where("doc_id = component_id"))
+    return _chosen(docs, near_duplicates(docs).where("doc_id <=> component_id")).drop("_document")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
