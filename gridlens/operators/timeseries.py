@@ -79,7 +79,7 @@ def filled(x: Column, keys: list[str]) -> Column:
     ``unboundedFollowing`` from the current row would be quadratic).
     """
     running = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
+    whole = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.coalesce(F.last(x, ignorenulls=True).over(running),
                       F.first(x, ignorenulls=True).over(whole))
 

@@ -30,6 +30,7 @@ from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load, quarantine_bad_readings
 from gridlens.sources.payloads import decode_demand_items, decode_weather_payloads, rejected_demand_payloads
 from gridlens.sources.raw import read_raw
+from gridlens.streaming import refresh
 
 REPORT_SCHEMA = ("source string, status string, row_count bigint, min_timestamp timestamp, "
                  "max_timestamp timestamp")
@@ -78,6 +79,7 @@ def ingest_load(spark: SparkSession, data_dir: str, root: str) -> dict:
     lines = read_raw(spark, data_dir, "load_readings")
     quarantine_bad_readings(lines).write.mode("overwrite").parquet(f"{root}/bronze/load_quarantine")
     info = _gate_and_write(spark, br.bronze_load(normalize_load(lines)), root, ct.BRONZE_LOAD)
+    refresh.replace_load_state(lines, root)
     stations = wx.meter_areas(lines, read_raw(spark, data_dir, "grid_areas"))
     stations.write.mode("overwrite").parquet(f"{root}/bronze/meter_stations")
     info["quarantined"] = spark.read.parquet(f"{root}/bronze/load_quarantine").count()
@@ -116,7 +118,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool =
     try:
         info = ingest_load(spark, data_dir, root)
     except Exception as exc:
-        append_audit(spark, root, "ingest_bronze", "failed", {"source": "load", "error": str(exc)[:2000]})
+        append_audit(spark, root, "ingest_bronze", "failed", {"source": "load", "error": str(exc)})
         raise
     rows.append(("load", "ok", info["row_count"], info["min_timestamp"], info["max_timestamp"]))
     detail["load"] = info
@@ -127,9 +129,9 @@ def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool =
             detail[source] = info
         except Exception as exc:
             if strict:
-                append_audit(spark, root, "ingest_bronze", "failed", {"source": source, "error": str(exc)[:2000]})
+                append_audit(spark, root, "ingest_bronze", "failed", {"source": source, "error": str(exc)})
                 raise
-            warnings.append(f"{source}: {str(exc)[:500]}")
+            warnings.append(f"{source}: {str(exc)}")
             rows.append((source, "warning", None, None, None))
     detail["warnings"] = warnings
     detail["report"] = [dict(zip(["source", "status", "row_count", "min_timestamp", "max_timestamp"], r))
@@ -167,7 +169,7 @@ def build_silver(spark: SparkSession, root: str, align_weather_to_hour: bool = F
         frame = silver_frame(spark, root, align_weather_to_hour=align_weather_to_hour)
         info = _gate_and_write(spark, frame, root, ct.SILVER)
     except Exception as exc:
-        append_audit(spark, root, "build_silver", "failed", {"error": str(exc)[:2000]})
+        append_audit(spark, root, "build_silver", "failed", {"error": str(exc)})
         raise
     append_audit(spark, root, "build_silver", "success", info)
     return ly.read_layer(spark, root, ct.SILVER)
@@ -231,7 +233,7 @@ def train_and_register(spark: SparkSession, root: str, horizons: list[int] = (1,
         spark.createDataFrame(entries, MODEL_REGISTRY).coalesce(1).write.mode("append") \
             .parquet(f"{root}/registry")
     except Exception as exc:
-        append_audit(spark, root, "train_and_register", "failed", {"error": str(exc)[:2000]})
+        append_audit(spark, root, "train_and_register", "failed", {"error": str(exc)})
         raise
     result = spark.createDataFrame(out_rows, TRAIN_RESULT_SCHEMA)
     append_audit(spark, root, "train_and_register", "success",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,9 +47,12 @@ def split_archive(archive_id: int, content: bytes) -> list[tuple]:
         if name is None:
             return error("no_csv")
         text = archive.read(name).decode("utf-8-sig", errors="replace")
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
         return error("bad_zip")
-    rows = csv.reader(io.StringIO(text))
+    try:
+        rows = iter(list(csv.reader(io.StringIO(text))))
+    except csv.Error:
+        return error("bad_csv")
     header = next(rows, None)
     if header is None:
         return error("unknown_schema")
@@ -72,11 +77,10 @@ def split_archive(archive_id: int, content: bytes) -> list[tuple]:
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive_id", "line_no", "raw_time", "raw_area", "raw_mw", "has_area", "error"]
     for batch in batches:
-        rows = []
         for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            rows.extend(split_archive(int(archive_id), bytes(content)))
-        out = pd.DataFrame(rows, columns=cols)
-        yield out.astype({"archive_id": "int64", "line_no": "Int32", "has_area": "boolean"})
+            # One frame per archive: memory holds a single expanded archive.
+            out = pd.DataFrame(split_archive(int(archive_id), bytes(content)), columns=cols)
+            yield out.astype({"archive_id": "int64", "line_no": "Int32", "has_area": "boolean"})
 
 
 def split_archives(archives: DataFrame) -> DataFrame:

@@ -43,37 +43,46 @@ def read_layer(spark: SparkSession, root: str, contract: TableContract,
     return spark.read.schema(contract.ddl()).parquet(path)
 
 
-# Files written per table partition (e.g. per date).  One suits small tables;
-# raise it where a single date holds many gigabytes.
-FILES_PER_PARTITION = 1
+def cluster_for_write(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Bring the rows of a table partition together, sorted by time.
 
-
-def cluster_for_write(df: DataFrame, contract: TableContract,
-                      files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
-    """Route each table partition to ``files_per_partition`` tasks, sorted by time.
-
-    Without this every task writes one file into every date it holds, so the
-    file count grows as tasks x dates; with it, it is dates x files.
+    Without this every task writes one file into every date it holds, so the file
+    count grows as tasks x dates. Adaptive execution splits a date larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over several tasks.
     """
     if not contract.partition_columns:
         return df
-    cols = [F.col(c) for c in contract.partition_columns]
-    if files_per_partition > 1:
-        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c not in contract.partition_columns]),
-                           F.lit(files_per_partition)))
-    return df.repartition(*cols).sortWithinPartitions(*contract.partition_columns, "timestamp_utc")
+    return (df.hint("rebalance", *contract.partition_columns)
+            .sortWithinPartitions(*contract.partition_columns, "timestamp_utc"))
 
 
-def overwrite_layer(df: DataFrame, root: str, contract: TableContract,
-                    files_per_partition: int = FILES_PER_PARTITION) -> str:
+def overwrite_layer(df: DataFrame, root: str, contract: TableContract) -> str:
     """Replace the whole table, clustered by partition and sorted by time inside each file."""
     path = layer_path(root, contract)
-    (cluster_for_write(conform(df, contract), contract, files_per_partition)
+    (cluster_for_write(conform(df, contract), contract)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*contract.partition_columns).parquet(path))
     return path
 
 
+def replace_partitions(df: DataFrame, root: str, contract: TableContract) -> None:
+    """Rewrite the table partitions that ``df`` has rows for; the others stay."""
+    (cluster_for_write(conform(df, contract), contract)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*contract.partition_columns).parquet(layer_path(root, contract)))
+
+
+def in_partitions(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose partition value occurs in ``rows``.
+
+    The values (dates, so a few thousand at most) become literals, which lets the
+    scan skip all other partitions.
+    """
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([v for v in values if v is not None])
+    return stored.where(known | F.col(column).isNull() if None in values else known)
+
+
 def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: TableContract,
                  key: list[str], newest_first: list, incoming_unique: bool = False) -> str:
     """Merge ``updates`` into the table by ``key``; the first row by ``newest_first`` wins.
@@ -88,8 +97,10 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     """
     path = layer_path(root, contract)
     incoming = conform(updates, contract)
-    merged = incoming.withColumn("_stored", F.lit(1))
     exists = _exists(spark, path)
+    if exists:
+        incoming = incoming.checkpoint(eager=True)  # read twice below
+    merged = incoming.withColumn("_stored", F.lit(1))
     if incoming_unique and not exists:
         (cluster_for_write(incoming, contract)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,8 +108,7 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
         return path
     if exists:
         stored = spark.read.schema(contract.ddl()).parquet(path)
-        touched = incoming.select(*contract.partition_columns).distinct()
-        merged = merged.unionByName(stored.join(touched, contract.partition_columns, "left_semi")
+        merged = merged.unionByName(in_partitions(stored, incoming, contract.partition_columns[0])
                                     .select(*contract.column_names).withColumn("_stored", F.lit(2)))
     # Ties on the ordering go to the incoming row, so a re-run replaces nothing it should keep.
     w = Window.partitionBy(*key).orderBy(*newest_first, "_stored")
@@ -111,8 +121,3 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*contract.partition_columns).parquet(path))
     return path
-
-
-def append_rows(df: DataFrame, path: str) -> str:
-    df.write.mode("append").parquet(path)
-    return path

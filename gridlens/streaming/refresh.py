@@ -48,6 +48,7 @@ WEATHER_SUMS = TableContract(
     partition_columns=["date"])
 
 # Per-batch area counts of each meter's landed lines; a replayed batch overwrites its own folder.
+# The batch ingest replaces the whole folder by its own counts.
 AREA_COUNTS_DIR = "{root}/bronze/meter_area_counts"
 
 RECENT_FORECASTS = TableContract(
@@ -95,29 +96,47 @@ def newest_readings(readings: DataFrame) -> DataFrame:
                     "w.line_no", F.to_date("timestamp_utc").alias("date")))
 
 
-def merge_load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Merge one micro-batch of landed lines into bronze load; returns the touched meters."""
+def area_counts(lines: DataFrame) -> DataFrame:
+    """How many landed lines name each area, per meter."""
+    return (lines.where(F.col("tac_area_name").isNotNull())
+            .groupBy("meter_id", F.trim("tac_area_name").alias("area_code")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def replace_load_state(lines: DataFrame, root: str) -> None:
+    """Start the state that streams merge into from all lines landed so far."""
+    ly.overwrite_layer(newest_readings(normalize_load(lines)), root, LOAD_VERSIONS)
+    (area_counts(lines).withColumn("stream", F.lit("landed")).withColumn("batch_id", F.lit(0))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("stream", "batch_id").parquet(AREA_COUNTS_DIR.format(root=root)))
+
+
+def merge_load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root: str, stream: str) -> DataFrame:
+    """Merge one micro-batch of landed lines into bronze load; returns the touched meters.
+
+    The newest version of each reading is merged with its provenance; the dates it
+    touches are then republished to the bronze load table that all jobs read.
+    Side outputs are kept apart by ``stream``, since each numbers its own batches.
+    """
     quarantine_bad_readings(lines).write.mode("overwrite").parquet(
-        f"{root}/bronze/load_quarantine_stream/batch_id={batch_id}")
-    area = F.trim(F.col("tac_area_name"))
-    counts = (lines.where(F.col("tac_area_name").isNotNull())
-              .groupBy("meter_id", area.alias("area_code")).agg(F.count(F.lit(1)).alias("n")))
-    counts.write.mode("overwrite").parquet(f"{AREA_COUNTS_DIR.format(root=root)}/batch_id={batch_id}")
-    readings = normalize_load(lines)
-    ly.upsert_layer(spark, newest_readings(readings), root, LOAD_VERSIONS,
+        f"{root}/bronze/load_quarantine_stream/stream={stream}/batch_id={batch_id}")
+    area_counts(lines).write.mode("overwrite").parquet(
+        f"{AREA_COUNTS_DIR.format(root=root)}/stream={stream}/batch_id={batch_id}")
+    readings = newest_readings(normalize_load(lines)).checkpoint(eager=True)
+    ly.upsert_layer(spark, readings, root, LOAD_VERSIONS,
                     key=["meter_id", "timestamp_utc"],
                     newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")],
                     incoming_unique=True)
+    current = ly.in_partitions(ly.read_layer(spark, root, LOAD_VERSIONS), readings, "date")
+    ly.replace_partitions(current, root, ct.BRONZE_LOAD)
     return lines.select("meter_id").distinct()
 
 
 def current_bronze_load(spark: SparkSession, root: str) -> DataFrame:
-    versions = ly.read_layer(spark, root, LOAD_VERSIONS)
-    return versions.select(*ct.BRONZE_LOAD.column_names)
+    return ly.read_layer(spark, root, ct.BRONZE_LOAD)
 
 
 def meter_stations_from_counts(spark: SparkSession, root: str, grid_areas: DataFrame) -> DataFrame:
-    counts = spark.read.schema("meter_id bigint, area_code string, n bigint, batch_id bigint") \
+    counts = spark.read.schema("meter_id bigint, area_code string, n bigint, stream string, batch_id bigint") \
         .parquet(AREA_COUNTS_DIR.format(root=root))
     totals = counts.groupBy("meter_id", "area_code").agg(F.sum("n").alias("count"))
     best = totals.groupBy("meter_id").agg(
@@ -133,7 +152,7 @@ def stream_bronze_load(spark: SparkSession, source_path: str, root: str,
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_load_batch(spark, batch, batch_id, root)
+        merge_load_batch(spark, batch, batch_id, root, "bronze_load")
 
     run_available(read_stream(spark, source_path, LOAD_READINGS, max_files_per_trigger), handle,
                   f"{root}/stream/bronze_load/_checkpoint")
@@ -166,7 +185,7 @@ def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_a
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_load_batch(spark, batch, batch_id, root).checkpoint(eager=True)
+        touched = merge_load_batch(spark, batch, batch_id, root, "silver").checkpoint(eager=True)
         refresh_silver_for(spark, root, touched, grid_areas)
 
     run_available(read_stream(spark, source_path, LOAD_READINGS, max_files_per_trigger), handle,

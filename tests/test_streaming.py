@@ -4,6 +4,11 @@ import os
 
 import pyarrow.parquet as pq
 
+import datetime as dt
+from gridlens.plans import jobs
+from gridlens.schemas import LOAD_READINGS
+from gridlens.sources import layers as ly
+from gridlens.streaming import refresh
 from gridlens import contracts as ct
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
@@ -81,3 +86,27 @@ def test_restart_resumes_without_loss_or_duplication(spark, data_root, workdir):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     batches = os.listdir(f"{root}/bronze/demand_rejected_stream")
     assert sorted(batches) == [f"batch_id={i}" for i in range(4)]
+
+
+def test_stream_continues_a_batch_lake(spark, workdir):
+    """Batch history, then streamed hours and a late correction, equal one batch over everything."""
+    # Made-up readings of one meter.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+    def lines(delivery, hours, extra=0.0):
+        return [(delivery, n, 1, "EAST", (start + dt.timedelta(hours=h)).strftime("%Y-%m-%dT%H:%M:%SZ"), None,
+                 str(500 + h % 24 + extra), start + dt.timedelta(days=40 + delivery)) for n, h in enumerate(hours, 1)]
+
+    areas = spark.createDataFrame([("EAST", "E", "ST1", "UTC", "East")], "area_code string, respondent_code string, "
+                                  "station_id string, time_zone string, display_name string")
+    history, news = lines(1, range(300)), lines(2, range(300, 324)) + lines(3, [50], 7.0)
+    for folder, rows in (("first", history), ("all", history + news)):
+        spark.createDataFrame(rows, LOAD_READINGS).write.parquet(f"{workdir}/{folder}/load_readings.parquet")
+        areas.write.parquet(f"{workdir}/{folder}/grid_areas.parquet")
+        jobs.ingest_load(spark, f"{workdir}/{folder}", f"{workdir}/lake_{folder}")
+        jobs.build_silver(spark, f"{workdir}/lake_{folder}")
+    spark.createDataFrame(news, LOAD_READINGS).write.parquet(f"{workdir}/landing")
+    refresh.incremental_refresh(spark, f"{workdir}/landing", f"{workdir}/lake_first", areas)
+    for table in (ct.BRONZE_LOAD, ct.SILVER):
+        got, want = (ly.read_layer(spark, f"{workdir}/lake_{x}", table) for x in ("first", "all"))
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
