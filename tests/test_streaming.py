@@ -38,7 +38,7 @@ def test_stream_bronze_load_equals_batch_and_replay_is_idempotent(spark, data_ro
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
     before = sorted(got.collect())
     last = spark.read.parquet(f"{workdir}/landing/part-003.parquet")
-    st.merge_load_batch(spark, last, 3, root)
+    st.merge_load_batch(spark, last, 3, root, "bronze_load")
     assert sorted(st.current_bronze_load(spark, root).collect()) == before
 
 
