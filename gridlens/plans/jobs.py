@@ -91,15 +91,18 @@ def ingest_demand(spark: SparkSession, data_dir: str, root: str) -> dict:
     payloads = read_raw(spark, data_dir, "demand_payloads")
     rejected_demand_payloads(payloads).write.mode("overwrite").parquet(f"{root}/bronze/demand_rejected")
     info = _gate_and_write(spark, br.bronze_demand(decode_demand_items(payloads)), root, ct.BRONZE_DEMAND)
+    refresh.replace_demand_state(payloads, root)
     info["rejected_payloads"] = spark.read.parquet(f"{root}/bronze/demand_rejected").count()
     return info
 
 
 def ingest_weather(spark: SparkSession, data_dir: str, root: str) -> dict:
     use_utc(spark)
-    long = decode_weather_payloads(read_raw(spark, data_dir, "weather_payloads"))
-    wide = br.bronze_weather(long, ct.WEATHER_MEASURES)
-    return _gate_and_write(spark, wide, root, ct.BRONZE_WEATHER)
+    payloads = read_raw(spark, data_dir, "weather_payloads")
+    wide = br.bronze_weather(decode_weather_payloads(payloads), ct.WEATHER_MEASURES)
+    info = _gate_and_write(spark, wide, root, ct.BRONZE_WEATHER)
+    refresh.replace_weather_state(payloads, root)
+    return info
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool = False,

@@ -195,54 +195,77 @@ def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_a
 
 # --- bronze demand and weather ----------------------------------------------------
 
+def newest_demand(items: DataFrame) -> DataFrame:
+    """Per (region, hour) the newest response's first item, keeping its provenance."""
+    order = F.struct("requested_at", "payload_id", (-F.col("item_pos")).alias("neg_pos"))
+    return (items.groupBy("region", "timestamp_utc")
+            .agg(F.max_by(F.struct("demand_mw", "requested_at", "payload_id", "item_pos"), order).alias("w"))
+            .select("region", "timestamp_utc", "w.*", F.to_date("timestamp_utc").alias("date")))
+
+
+def weather_sums(long: DataFrame) -> DataFrame:
+    """Sum and count of each payload's values, from which means over all payloads follow."""
+    return (long.where(F.col("value").isNotNull())
+            .groupBy("station_id", "timestamp_utc", F.lower("datatype").alias("measure"), "payload_id")
+            .agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
+            .withColumn("date", F.to_date("timestamp_utc")))
+
+
+def replace_demand_state(payloads: DataFrame, root: str) -> None:
+    """Start the demand state that streams merge into from all responses landed so far."""
+    ly.overwrite_layer(newest_demand(decode_demand_items(payloads)), root, DEMAND_VERSIONS)
+
+
+def replace_weather_state(payloads: DataFrame, root: str) -> None:
+    """Start the weather state that streams merge into from all responses landed so far."""
+    ly.overwrite_layer(weather_sums(decode_weather_payloads(payloads)), root, WEATHER_SUMS)
+
+
 def stream_bronze_demand(spark: SparkSession, source_path: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep bronze demand current from landed responses; returns the bronze rows."""
     use_utc(spark)
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected_demand_payloads(batch).write.mode("overwrite").parquet(
             f"{root}/bronze/demand_rejected_stream/batch_id={batch_id}")
-        items = decode_demand_items(batch)
-        order = F.struct("requested_at", "payload_id", (-F.col("item_pos")).alias("neg_pos"))
-        newest = (items.groupBy("region", "timestamp_utc")
-                  .agg(F.max_by(F.struct("demand_mw", "requested_at", "payload_id", "item_pos"), order).alias("w"))
-                  .select("region", "timestamp_utc", "w.*").withColumn("date", F.to_date("timestamp_utc")))
+        newest = newest_demand(decode_demand_items(batch)).checkpoint(eager=True)
         ly.upsert_layer(spark, newest, root, DEMAND_VERSIONS, key=["region", "timestamp_utc"],
                         newest_first=[F.col("requested_at").desc(), F.col("payload_id").desc(),
-                                      F.col("item_pos")])
+                                      F.col("item_pos")], incoming_unique=True)
+        current = ly.in_partitions(ly.read_layer(spark, root, DEMAND_VERSIONS), newest, "date")
+        ly.replace_partitions(current, root, ct.BRONZE_DEMAND)
 
     run_available(read_stream(spark, source_path, DEMAND_PAYLOADS, max_files_per_trigger), handle,
                   f"{root}/stream/bronze_demand/_checkpoint")
-    return ly.read_layer(spark, root, DEMAND_VERSIONS).select(*ct.BRONZE_DEMAND.column_names)
+    return ly.read_layer(spark, root, ct.BRONZE_DEMAND)
 
 
 def stream_bronze_weather(spark: SparkSession, source_path: str, root: str,
-                          measures: list[str] = ct.WEATHER_MEASURES,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Wide bronze weather whose means cover every payload seen, whatever the batches.
+    """Keep wide bronze weather current; its means cover every payload seen, whatever the batches.
 
     Per-payload sums and counts are the merged state, keyed by payload, so a
     replayed batch replaces its own contribution instead of adding it twice.
     """
     use_utc(spark)
     ensure_checkpoint_dir(spark)
+    means = [(F.sum(F.when(F.col("measure") == m, F.col("value_sum")))
+              / F.sum(F.when(F.col("measure") == m, F.col("value_count")))).alias(m) for m in ct.WEATHER_MEASURES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = decode_weather_payloads(batch).where(F.col("value").isNotNull())
-        sums = (obs.groupBy("station_id", "timestamp_utc", F.lower("datatype").alias("measure"), "payload_id")
-                .agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
-                .withColumn("date", F.to_date("timestamp_utc")))
+        sums = weather_sums(decode_weather_payloads(batch)).checkpoint(eager=True)
         ly.upsert_layer(spark, sums, root, WEATHER_SUMS,
-                        key=["station_id", "timestamp_utc", "measure", "payload_id"], newest_first=[F.lit(0)])
+                        key=["station_id", "timestamp_utc", "measure", "payload_id"], newest_first=[F.lit(0)],
+                        incoming_unique=True)
+        state = ly.in_partitions(ly.read_layer(spark, root, WEATHER_SUMS), sums, "date")
+        ly.replace_partitions(state.groupBy("station_id", "timestamp_utc", "date").agg(*means), root,
+                              ct.BRONZE_WEATHER)
 
     run_available(read_stream(spark, source_path, WEATHER_PAYLOADS, max_files_per_trigger), handle,
                   f"{root}/stream/bronze_weather/_checkpoint")
-    state = ly.read_layer(spark, root, WEATHER_SUMS)
-    aggs = [(F.sum(F.when(F.col("measure") == m, F.col("value_sum")))
-             / F.sum(F.when(F.col("measure") == m, F.col("value_count")))).alias(m) for m in measures]
-    return (state.groupBy("station_id", "timestamp_utc").agg(*aggs)
-            .withColumn("date", F.to_date("timestamp_utc")))
+    return ly.read_layer(spark, root, ct.BRONZE_WEATHER)
 
 
 # --- gold ---------------------------------------------------------------------------

@@ -1,12 +1,13 @@
 """Streaming merges equal the batch result, whatever the batch boundaries, and replays change nothing."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 
 import datetime as dt
 from gridlens.plans import jobs
-from gridlens.schemas import LOAD_READINGS
+from gridlens.schemas import DEMAND_PAYLOADS, LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
 from gridlens.streaming import refresh
 from gridlens import contracts as ct
@@ -110,3 +111,38 @@ def test_stream_continues_a_batch_lake(spark, workdir):
     for table in (ct.BRONZE_LOAD, ct.SILVER):
         got, want = (ly.read_layer(spark, f"{workdir}/lake_{x}", table) for x in ("first", "all"))
         assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_demand_and_weather_streams_continue_a_batch_lake(spark, workdir):
+    """Responses streamed after a batch ingest update the same bronze tables."""
+    # Made-up responses of one region and one station.
+    asked = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+
+    def demand(payload, mw):
+        body = json.dumps({"response": {"data": [{"period": f"2026-01-01T{h:02d}", "value": v}
+                                                 for h, v in mw.items()]}})
+        return {"payload_id": payload, "respondent": "EAST", "requested_at": asked + dt.timedelta(hours=payload),
+                "window_start": asked, "window_end": asked, "body": body}
+
+    def weather(payload, wind):
+        body = json.dumps({"results": [{"date": f"2026-01-01T{h:02d}:00:00", "datatype": "HourlyWindSpeed",
+                                        "value": v} for h, v in wind.items()]})
+        return {"payload_id": payload, "station_id": "ST1", "requested_at": asked, "window_start": asked,
+                "window_end": asked, "body": body}
+
+    def frame(rows, schema):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+    frame([demand(1, {0: 10, 1: 11})], DEMAND_PAYLOADS).write.parquet(f"{workdir}/data/demand_payloads.parquet")
+    frame([weather(1, {0: 4.0, 1: 5.0})], WEATHER_PAYLOADS).write.parquet(f"{workdir}/data/weather_payloads.parquet")
+    root = f"{workdir}/lake"
+    jb.ingest_demand(spark, f"{workdir}/data", root)
+    jb.ingest_weather(spark, f"{workdir}/data", root)
+    frame([demand(2, {1: 21, 2: 22})], DEMAND_PAYLOADS).write.parquet(f"{workdir}/demand")
+    frame([weather(2, {1: 7.0, 2: 8.0})], WEATHER_PAYLOADS).write.parquet(f"{workdir}/weather")
+    st.stream_bronze_demand(spark, f"{workdir}/demand", root)
+    st.stream_bronze_weather(spark, f"{workdir}/weather", root)
+    got = ly.read_layer(spark, root, ct.BRONZE_DEMAND).orderBy("timestamp_utc").collect()
+    assert [r.demand_mw for r in got] == [10.0, 21.0, 22.0]
+    got = ly.read_layer(spark, root, ct.BRONZE_WEATHER).orderBy("timestamp_utc").collect()
+    assert [r.hourlywindspeed for r in got] == [4.0, 6.0, 8.0]
