@@ -53,10 +53,14 @@ def enforce(report: DataFrame) -> list[dict]:
     return rows
 
 
-def not_null_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failing_rows")).select(
+def not_null_checks(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """Rows with a NULL per column, all counted in one pass over the table."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failing_rows"))
+                               for c in columns]))
+    return counts.select(rows.alias("r")).select(
         F.lit("not_null").alias("check_name"), F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"), "failing_rows")
+        "r.column_name", "r.failing_rows")
 
 
 def unique_check(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
@@ -118,8 +122,8 @@ def name_type(column: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
-def catalog_type_rules(spark: SparkSession, contracts: list[TableContract]) -> DataFrame:
-    rows = [(c.name, col, typ) for c in contracts for col, typ in c.columns]
+def catalog_type_rules(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
+    rows = [(table, f.name, f.dataType.simpleString()) for table, schema in schemas.items() for f in schema.fields]
     decl = spark.createDataFrame(rows, "table_name string, column_name string, declared_type string")
     return decl.select("table_name", "column_name", name_type(F.col("column_name")).alias("name_type"),
                        "declared_type").withColumn("agree", F.col("name_type") == F.col("declared_type"))

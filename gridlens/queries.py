@@ -26,6 +26,7 @@ from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
 from gridlens.operators.sizing import broadcast_if_small
+from gridlens.plans import checks as ck
 from gridlens.plans import jobs as jb
 from gridlens.plans import publish as pb
 from gridlens.plans.audit import append_audit, read_audit
@@ -350,13 +351,10 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model features of the silver schema, in their fixed order."""
-    use_utc(spark)
-    # The silver schema needs no data: build the frame lazily with the weather columns it declares.
-    features = tsx.hourly_features(tsx.resample_hourly(_bronze(spark, data_dir)).drop("n_readings"))
-    silver = ly.conform(features.withColumns({m: F.lit(None).cast("double") for m in WEATHER_MEASURES})
-                        .withColumn("date", F.to_date("timestamp_utc")), ct.SILVER)
-    names = sv.feature_columns(silver.schema)
+    """Model features of the written silver table, in their fixed order."""
+    root = _silver_root(spark, data_dir)
+    jb.build_silver(spark, root)
+    names = sv.feature_columns(ly.read_written(spark, root, ct.SILVER).schema)
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, feature string")
 
 
@@ -430,64 +428,38 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- layer checks over the tables the jobs write -------------------------------
 
-def _layer_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Lazy frames equal to what each job writes, built straight from the landed tables."""
-    use_utc(spark)
-    lines = read_raw(spark, data_dir, "load_readings")
-    load = br.bronze_load(_normalize(lines))
-    weather = br.bronze_weather(_weather_long(spark, data_dir), WEATHER_MEASURES)
-    features = tsx.hourly_features(tsx.resample_hourly(load).drop("n_readings"))
-    stations = wx.meter_areas(lines, read_raw(spark, data_dir, "grid_areas"))
-    silver = (wx.attach_weather(features, stations, weather, WEATHER_MEASURES)
-              .withColumn("date", F.to_date("timestamp_utc")))
-    gold = _latest(spark, data_dir).withColumn("date", F.to_date("timestamp_utc"))
-    frames = {"bronze_load": load, "bronze_demand": bronze_demand(spark, data_dir),
-              "bronze_weather": weather, "silver": silver, "gold_forecast": gold}
-    return {c.name: ly.conform(frames[c.name], c) for c in ct.LAYER_TABLES}
+def _written_layers(spark: SparkSession, data_dir: str) -> str:
+    """Run the jobs that write every layer table; returns the folder they wrote to."""
+    root = _workspace(spark)
+    jb.ingest_bronze(spark, data_dir, root, strict=True)
+    jb.build_silver(spark, root)
+    forecasts, registry = _forecast_inputs(spark, data_dir)
+    pb.publish_gold(spark, forecasts, registry, root, PUBLISHED_HORIZON, AS_OF)
+    return root
 
 
 def null_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = _layer_frames(spark, data_dir)
-    out = None
-    for c in ct.LAYER_TABLES:
-        if c.null_limits:
-            r = qa.contract_null_report(frames[c.name], c)
-            out = r if out is None else out.unionByName(r)
-    return out
+    return ck.null_ratio_report(spark, _written_layers(spark, data_dir))
 
 
 def schema_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = _layer_frames(spark, data_dir)
-    rows = [(c.name, qa.schema_fingerprint(frames[c.name].schema)) for c in ct.LAYER_TABLES]
-    return spark.createDataFrame(rows, "table_name string, fingerprint string")
+    return ck.schema_fingerprints(spark, _written_layers(spark, data_dir))
 
 
 def catalog_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return qa.catalog_type_rules(spark, ct.LAYER_TABLES)
+    return ck.catalog_type_rules(spark, _written_layers(spark, data_dir))
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = _layer_frames(spark, data_dir)
-    load, silver = frames["bronze_load"], frames["silver"]
-    staging = sv.staging_view(silver)
-    mart = mt.risk_windows_mart(_current(spark, data_dir), AS_OF)
-    checks = [qa.not_null_check(load, "bronze_load", c) for c in ("timestamp_utc", "region", "load_mw")]
-    checks += [qa.not_null_check(silver, "silver", c) for c in ("timestamp_utc", "load_mw")]
-    checks += [qa.unique_check(silver, "silver", ["meter_id", "timestamp_utc"]),
-               qa.unique_check(staging, "staging_view", ["meter_id", "timestamp_utc"]),
-               qa.accepted_values_check(mart, "risk_windows_mart", "risk_level", ["HIGH", "MEDIUM", "LOW"])]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return qa.with_passed(out)
+    root = _silver_root(spark, data_dir)
+    jb.build_silver(spark, root)
+    return ck.data_quality_checks(spark, root, mt.risk_windows_mart(_current(spark, data_dir), AS_OF))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = _layer_frames(spark, data_dir)
-    return (qa.freshness(frames["bronze_load"], "load", F.col("meter_id"), AS_OF)
-            .unionByName(qa.freshness(frames["bronze_demand"], "demand", F.col("region"), AS_OF))
-            .unionByName(qa.freshness(frames["bronze_weather"], "weather", F.col("station_id"), AS_OF)))
+    root = _workspace(spark)
+    jb.ingest_bronze(spark, data_dir, root, strict=True)
+    return ck.source_freshness(spark, root, AS_OF)
 
 
 # --- archives, backfill and catalog -------------------------------------------
@@ -531,12 +503,7 @@ def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 132
 
 
 def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _workspace(spark)
-    jb.ingest_bronze(spark, data_dir, root)
-    jb.build_silver(spark, root)
-    forecasts, registry = _forecast_inputs(spark, data_dir)
-    pb.publish_gold(spark, forecasts, registry, root, PUBLISHED_HORIZON, AS_OF)
-    return register_tables(spark, root, ct.LAYER_TABLES)
+    return register_tables(spark, _written_layers(spark, data_dir), ct.LAYER_TABLES)
 
 
 # --- streaming --------------------------------------------------------------------
@@ -552,11 +519,13 @@ def streaming_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_demand_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.stream_bronze_demand(spark, _landed(data_dir, "demand_payloads"), _workspace(spark))
+    return st.stream_bronze_demand(spark, _landed(data_dir, "demand_payloads"), _workspace(spark)).select(
+        *ct.BRONZE_DEMAND.column_names)
 
 
 def streaming_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.stream_bronze_weather(spark, _landed(data_dir, "weather_payloads"), _workspace(spark))
+    return st.stream_bronze_weather(spark, _landed(data_dir, "weather_payloads"), _workspace(spark)).select(
+        *ct.BRONZE_WEATHER.column_names)
 
 
 def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ contract declares.  An upsert rewrites only the partitions that receive rows
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,22 @@ def read_layer(spark: SparkSession, root: str, contract: TableContract,
     return spark.read.schema(contract.ddl()).parquet(path)
 
 
+def read_written(spark: SparkSession, root: str, contract: TableContract) -> DataFrame:
+    """Read a layer table with the columns and types its files carry.
+
+    Declared columns come first, in their order, then any others.  A table
+    without rows has no files to describe it and keeps its declared schema.
+    """
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(layer_path(root, contract))
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_layer(spark, root, contract)
+    declared = [c for c in contract.column_names if c in df.columns]
+    return df.select(*declared, *[c for c in df.columns if c not in declared])
+
+
 def cluster_for_write(df: DataFrame, contract: TableContract) -> DataFrame:
     """Bring the rows of a table partition together, sorted by time.
 
