@@ -3,6 +3,7 @@
 
 import pytest
 
+from gridlens import contracts as ct
 from gridlens import queries as q
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
@@ -66,6 +67,8 @@ CASES = [
     (q.data_quality_checks, qa.DATA_QUALITY_CHECKS_SQL),
     (q.catalog_type_rules, qa.CATALOG_TYPE_RULES_SQL),
     (q.schema_fingerprint, qa.SCHEMA_FINGERPRINT_SQL),
+    (q.streaming_demand_ingest, br.BRONZE_DEMAND_SQL),
+    (q.streaming_weather_ingest, br.BRONZE_WEATHER_SQL),
 ]
 
 
@@ -76,3 +79,8 @@ def test_query_matches_equivalent_sql(spark, data_root, folder, query, sql):
     got = query(spark, data_dir).toPandas()
     want = duck(data_dir).sql(sql).df()
     assert same_rows(got, want) is None, same_rows(got, want)
+
+
+def test_feature_columns_of_the_written_silver_table(spark, data_root):
+    rows = q.feature_columns(spark, f"{data_root}/sf0.001").orderBy("position").collect()
+    assert [r.feature for r in rows] == ct.BASE_FEATURES + ct.WEATHER_MEASURES
