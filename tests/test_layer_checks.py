@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from gridlens import contracts as ct
 from gridlens.operators import quality as qa
 from gridlens.plans import checks as ck
+from gridlens.plans import publish as pb
+from gridlens.plans.audit import read_audit
+from gridlens.schemas import FORECAST_HISTORY
 from gridlens.sources import layers as ly
+from gridlens.sources.raw import read_raw
 
 NOON = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -66,3 +70,12 @@ def test_a_table_without_rows_keeps_its_declared_schema(spark, workdir):
     ly.overwrite_layer(spark.createDataFrame([], ct.BRONZE_LOAD.ddl()), workdir, ct.BRONZE_LOAD)
     written = ly.read_written(spark, workdir, ct.BRONZE_LOAD)
     assert written.count() == 0 and written.columns == ct.BRONZE_LOAD.column_names
+
+
+def test_an_empty_publication_fails_before_anything_is_written(spark, data_root, workdir):
+    registry = read_raw(spark, f"{data_root}/sf0.001", "model_registry")
+    as_of = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    with pytest.raises(qa.ContractViolation, match="prediction_mw"):
+        pb.publish_gold(spark, spark.createDataFrame([], FORECAST_HISTORY), registry, workdir, 24, as_of)
+    assert ly.read_layer(spark, workdir, ct.GOLD_FORECAST, required=False) is None
+    assert [r.status for r in read_audit(spark, workdir).collect()] == ["failed"]
