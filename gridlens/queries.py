@@ -19,9 +19,12 @@ from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import metrics as mx
 from gridlens.operators import models as md
+from gridlens.operators import profiles as pf
 from gridlens.operators import quality as qa
 from gridlens.operators import readings as rd
+from gridlens.operators import regions as rn
 from gridlens.operators import registry as rg
+from gridlens.operators import reviews as rv
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
@@ -125,6 +128,19 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsx.hourly_features(_hourly(spark, data_dir))
 
 
+def meter_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.load_profile(tsx.clean_hourly_load(_hourly(spark, data_dir)))
+
+
+def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    hourly = _hourly(spark, data_dir)
+    return pf.load_anomalies(hourly, pf.load_profile(tsx.clean_hourly_load(hourly)))
+
+
+def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.load_outages(_hourly(spark, data_dir))
+
+
 # --- published forecasts -----------------------------------------------------
 
 
@@ -178,6 +194,14 @@ def model_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.model_performance_mart(_current(spark, data_dir))
 
 
+def forecast_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.weekly_drift(_current(spark, data_dir))
+
+
+def champion_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.champion_review(read_raw(spark, data_dir, "model_registry"), _current(spark, data_dir))
+
+
 def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return rg.champion_selection(read_raw(spark, data_dir, "model_registry"))
@@ -239,6 +263,18 @@ def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.attach_weather(grid, _meter_stations(spark, data_dir), weather, WEATHER_MEASURES)
 
 
+def demand_vs_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    areas = read_raw(spark, data_dir, "grid_areas")
+    regions = (wx.meter_areas(_lines(spark, data_dir), areas)
+               .join(areas.select("area_code", F.col("respondent_code").alias("region")), "area_code"))
+    return rn.demand_vs_load(bronze_demand(spark, data_dir), _hourly(spark, data_dir), regions)
+
+
+def weather_load_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rn.weather_response(_hourly(spark, data_dir), _meter_stations(spark, data_dir),
+                               _weather_long(spark, data_dir))
+
+
 def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 1st, 50th and 99th load percentiles per area over hourly means.
 

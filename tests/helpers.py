@@ -21,7 +21,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v

@@ -9,9 +9,12 @@ from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import metrics as mx
+from gridlens.operators import profiles as pf
 from gridlens.operators import readings as rd
 from gridlens.operators import quality as qa
+from gridlens.operators import regions as rn
 from gridlens.operators import registry as rg
+from gridlens.operators import reviews as rv
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
@@ -67,6 +70,13 @@ CASES = [
     (q.data_quality_checks, qa.DATA_QUALITY_CHECKS_SQL),
     (q.catalog_type_rules, qa.CATALOG_TYPE_RULES_SQL),
     (q.schema_fingerprint, qa.SCHEMA_FINGERPRINT_SQL),
+    (q.meter_load_profile, pf.LOAD_PROFILE_SQL),
+    (q.load_anomalies, pf.LOAD_ANOMALIES_SQL),
+    (q.load_outages, pf.LOAD_OUTAGES_SQL),
+    (q.demand_vs_load_reconciliation, rn.DEMAND_VS_LOAD_SQL),
+    (q.weather_load_response, rn.WEATHER_RESPONSE_SQL),
+    (q.forecast_drift_report, rv.WEEKLY_DRIFT_SQL),
+    (q.champion_review, rv.CHAMPION_REVIEW_SQL),
     (q.streaming_demand_ingest, br.BRONZE_DEMAND_SQL),
     (q.streaming_weather_ingest, br.BRONZE_WEATHER_SQL),
 ]
