@@ -7,7 +7,8 @@ schema fingerprint, so the four can never disagree.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 WEATHER_MEASURES = [
     "hourlydewpointtemperature",
@@ -16,6 +17,12 @@ WEATHER_MEASURES = [
     "hourlywindspeed",
 ]
 
+
+def all_measures(found: Iterable[str | None]) -> list[str]:
+    """The declared weather measures, then any others found, by name."""
+    return WEATHER_MEASURES + sorted({m for m in found if m} - set(WEATHER_MEASURES))
+
+
 CALENDAR_COLUMNS = ["hour", "day_of_week", "month", "is_weekend", "is_peak_hour"]
 LAG_COLUMNS = ["lag_1", "lag_24", "lag_168"]
 ROLLING_COLUMNS = ["roll_mean_24", "roll_std_24"]
@@ -36,8 +43,13 @@ class TableContract:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    def with_measures(self, measures: Iterable[str]) -> TableContract:
+        """This contract plus a column for each weather measure it lacks; the date stays last."""
+        extra = [(m, "double") for m in measures if m not in self.column_names]
+        return replace(self, columns=[*self.columns[:-1], *extra, self.columns[-1]])
+
     def ddl(self) -> str:
-        return ", ".join(f"{c} {t}" for c, t in self.columns)
+        return ", ".join(f"`{c}` {t}" for c, t in self.columns)
 
 
 BRONZE_LOAD = TableContract(

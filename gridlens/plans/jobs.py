@@ -28,7 +28,7 @@ from gridlens.schemas import METRIC_NAMES, MODEL_REGISTRY
 from gridlens.session import ensure_checkpoint_dir, use_utc
 from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load, quarantine_bad_readings
-from gridlens.sources.payloads import decode_demand_items, decode_weather_payloads, rejected_demand_payloads
+from gridlens.sources.payloads import decode_demand_items, rejected_demand_payloads
 from gridlens.sources.raw import read_raw
 from gridlens.streaming import refresh
 
@@ -97,12 +97,12 @@ def ingest_demand(spark: SparkSession, data_dir: str, root: str) -> dict:
 
 
 def ingest_weather(spark: SparkSession, data_dir: str, root: str) -> dict:
+    """Decode all observations once, then write their means with a column for every measure that has values."""
     use_utc(spark)
-    payloads = read_raw(spark, data_dir, "weather_payloads")
-    wide = br.bronze_weather(decode_weather_payloads(payloads), ct.WEATHER_MEASURES)
-    info = _gate_and_write(spark, wide, root, ct.BRONZE_WEATHER)
-    refresh.replace_weather_state(payloads, root)
-    return info
+    refresh.replace_weather_state(read_raw(spark, data_dir, "weather_payloads"), root)
+    measures = refresh.stored_measures(spark, root)
+    wide = refresh.weather_means(ly.read_layer(spark, root, refresh.WEATHER_SUMS), measures)
+    return _gate_and_write(spark, wide, root, ct.BRONZE_WEATHER.with_measures(measures))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool = False,
@@ -154,13 +154,14 @@ def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",)
     """
     keys = list(keys)
     load = ly.read_layer(spark, root, ct.BRONZE_LOAD, required=True)
-    weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER, required=False)
+    measures = refresh.stored_measures(spark, root)
+    weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER.with_measures(measures), required=False)
     features = tsx.hourly_features(tsx.resample_hourly(load, keys).drop("n_readings"), keys)
     if weather is None:
-        frame = features.withColumns({m: F.lit(None).cast("double") for m in ct.WEATHER_MEASURES})
+        frame = features.withColumns({m: F.lit(None).cast("double") for m in measures})
     else:
         stations = spark.read.parquet(f"{root}/bronze/meter_stations")
-        frame = wx.attach_weather(features, stations, weather, ct.WEATHER_MEASURES, keys,
+        frame = wx.attach_weather(features, stations, weather, measures, keys,
                                   align_to_hour=align_weather_to_hour)
     return frame.withColumn("date", F.to_date("timestamp_utc"))
 
@@ -170,12 +171,13 @@ def build_silver(spark: SparkSession, root: str, align_weather_to_hour: bool = F
     use_utc(spark)
     try:
         frame = silver_frame(spark, root, align_weather_to_hour=align_weather_to_hour)
-        info = _gate_and_write(spark, frame, root, ct.SILVER)
+        contract = refresh.with_stored_measures(spark, root, ct.SILVER)
+        info = _gate_and_write(spark, frame, root, contract)
     except Exception as exc:
         append_audit(spark, root, "build_silver", "failed", {"error": str(exc)})
         raise
     append_audit(spark, root, "build_silver", "success", info)
-    return ly.read_layer(spark, root, ct.SILVER)
+    return ly.read_layer(spark, root, contract)
 
 
 # --- training ----------------------------------------------------------------
@@ -197,7 +199,7 @@ def train_and_register(spark: SparkSession, root: str, horizons: list[int] = (1,
     use_utc(spark)
     ensure_checkpoint_dir(spark)
     try:
-        silver = ly.read_layer(spark, root, ct.SILVER)
+        silver = ly.read_layer(spark, root, refresh.with_stored_measures(spark, root, ct.SILVER))
         features = sv.feature_columns(silver.schema) if use_weather else list(ct.BASE_FEATURES)
         snap = _summary(silver)
         sup = sv.multi_horizon_targets(silver, list(horizons))

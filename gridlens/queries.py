@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
-from gridlens.contracts import WEATHER_MEASURES
 from gridlens.functions.calendar import calendar_columns
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
@@ -259,8 +258,9 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = tsx.clean_hourly_load(_hourly(spark, data_dir))
-    weather = br.bronze_weather(_weather_long(spark, data_dir), WEATHER_MEASURES)
-    return wx.attach_weather(grid, _meter_stations(spark, data_dir), weather, WEATHER_MEASURES)
+    long = _weather_long(spark, data_dir)
+    measures = ct.all_measures(wx.observed_measures(long))
+    return wx.attach_weather(grid, _meter_stations(spark, data_dir), br.bronze_weather(long, measures), measures)
 
 
 def demand_vs_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +367,7 @@ def ingest_bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _workspace(spark)
     info = jb.ingest_weather(spark, data_dir, root)
     append_audit(spark, root, "ingest_bronze_weather", "success", info)
-    return ly.read_layer(spark, root, ct.BRONZE_WEATHER)
+    return ly.read_layer(spark, root, st.with_stored_measures(spark, root, ct.BRONZE_WEATHER))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def _silver_root(spark: SparkSession, data_dir: str) -> str:
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _silver_root(spark, data_dir)
-    return jb.build_silver(spark, root).select(*ct.SILVER.column_names)
+    return jb.build_silver(spark, root)
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,7 +539,9 @@ def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 132
 
 
 def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register_tables(spark, _written_layers(spark, data_dir), ct.LAYER_TABLES)
+    root = _written_layers(spark, data_dir)
+    return register_tables(spark, root, [st.with_stored_measures(spark, root, c) if c in (ct.BRONZE_WEATHER, ct.SILVER)
+                                         else c for c in ct.LAYER_TABLES])
 
 
 # --- streaming --------------------------------------------------------------------
@@ -560,8 +562,7 @@ def streaming_demand_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.stream_bronze_weather(spark, _landed(data_dir, "weather_payloads"), _workspace(spark)).select(
-        *ct.BRONZE_WEATHER.column_names)
+    return st.stream_bronze_weather(spark, _landed(data_dir, "weather_payloads"), _workspace(spark))
 
 
 def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,9 +578,8 @@ def streaming_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _workspace(spark)
     jb.ingest_weather(spark, data_dir, root)
-    silver = st.incremental_refresh(spark, _landed(data_dir, "load_readings"), root,
-                                    read_raw(spark, data_dir, "grid_areas"))
-    return silver.select(*ct.SILVER.column_names)
+    return st.incremental_refresh(spark, _landed(data_dir, "load_readings"), root,
+                                  read_raw(spark, data_dir, "grid_areas"))
 
 
 def full_run(spark: SparkSession, data_dir: str, horizon: int = PUBLISHED_HORIZON) -> DataFrame:

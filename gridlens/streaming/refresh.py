@@ -22,6 +22,7 @@ from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
+from gridlens.operators.sizing import broadcast_if_small
 from gridlens.schemas import DEMAND_PAYLOADS, FORECAST_HISTORY, LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.session import ensure_checkpoint_dir, use_utc
 from gridlens.sources import layers as ly
@@ -141,7 +142,7 @@ def meter_stations_from_counts(spark: SparkSession, root: str, grid_areas: DataF
     totals = counts.groupBy("meter_id", "area_code").agg(F.sum("n").alias("count"))
     best = totals.groupBy("meter_id").agg(
         F.min_by("area_code", F.struct((-F.col("count")).alias("c"), "area_code")).alias("area_code"))
-    return best.join(F.broadcast(grid_areas.select("area_code", "station_id")), "area_code", "left") \
+    return best.join(broadcast_if_small(grid_areas.select("area_code", "station_id")), "area_code", "left") \
         .select("meter_id", "area_code", "station_id")
 
 
@@ -167,15 +168,16 @@ def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_a
     """
     bronze = current_bronze_load(spark, root).join(meters, "meter_id", "left_semi")
     features = tsx.hourly_features(tsx.resample_hourly(bronze).drop("n_readings"))
-    weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER, required=False)
+    measures = stored_measures(spark, root)
+    weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER.with_measures(measures), required=False)
     if weather is None:
-        frame = features.withColumns({m: F.lit(None).cast("double") for m in ct.WEATHER_MEASURES})
+        frame = features.withColumns({m: F.lit(None).cast("double") for m in measures})
     else:
         stations = meter_stations_from_counts(spark, root, grid_areas).join(meters, "meter_id", "left_semi")
-        frame = wx.attach_weather(features, stations, weather, ct.WEATHER_MEASURES)
+        frame = wx.attach_weather(features, stations, weather, measures)
     frame = frame.withColumn("date", F.to_date("timestamp_utc"))
-    ly.upsert_layer(spark, frame, root, ct.SILVER, key=["meter_id", "timestamp_utc"], newest_first=[F.lit(0)],
-                    incoming_unique=True)
+    ly.upsert_layer(spark, frame, root, ct.SILVER.with_measures(measures), key=["meter_id", "timestamp_utc"],
+                    newest_first=[F.lit(0)], incoming_unique=True)
 
 
 def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_areas: DataFrame,
@@ -190,7 +192,7 @@ def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_a
 
     run_available(read_stream(spark, source_path, LOAD_READINGS, max_files_per_trigger), handle,
                   f"{root}/stream/silver/_checkpoint")
-    return ly.read_layer(spark, root, ct.SILVER)
+    return ly.read_layer(spark, root, with_stored_measures(spark, root, ct.SILVER))
 
 
 # --- bronze demand and weather ----------------------------------------------------
@@ -221,6 +223,25 @@ def replace_weather_state(payloads: DataFrame, root: str) -> None:
     ly.overwrite_layer(weather_sums(decode_weather_payloads(payloads)), root, WEATHER_SUMS)
 
 
+def with_stored_measures(spark: SparkSession, root: str, contract: TableContract) -> TableContract:
+    """The contract of a weather-bearing table, with a column for every measure that has values."""
+    return contract.with_measures(stored_measures(spark, root))
+
+
+def stored_measures(spark: SparkSession, root: str) -> list[str]:
+    """The declared measures and all others that stored observations hold (a handful of names)."""
+    sums = ly.read_layer(spark, root, WEATHER_SUMS, required=False)
+    return ct.all_measures([] if sums is None else [r[0] for r in sums.select("measure").distinct().collect()])
+
+
+def weather_means(sums: DataFrame, measures: list[str]) -> DataFrame:
+    """Wide weather per station and observation time: each measure's mean over all payloads."""
+    def of(m: str, column: str):
+        return F.sum(F.when(F.col("measure") == m, F.col(column)))
+    return (sums.groupBy("station_id", "timestamp_utc", "date")
+            .agg(*[(of(m, "value_sum") / of(m, "value_count")).alias(m) for m in measures]))
+
+
 def stream_bronze_demand(spark: SparkSession, source_path: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep bronze demand current from landed responses; returns the bronze rows."""
@@ -251,8 +272,6 @@ def stream_bronze_weather(spark: SparkSession, source_path: str, root: str,
     """
     use_utc(spark)
     ensure_checkpoint_dir(spark)
-    means = [(F.sum(F.when(F.col("measure") == m, F.col("value_sum")))
-              / F.sum(F.when(F.col("measure") == m, F.col("value_count")))).alias(m) for m in ct.WEATHER_MEASURES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = weather_sums(decode_weather_payloads(batch)).checkpoint(eager=True)
@@ -260,12 +279,12 @@ def stream_bronze_weather(spark: SparkSession, source_path: str, root: str,
                         key=["station_id", "timestamp_utc", "measure", "payload_id"], newest_first=[F.lit(0)],
                         incoming_unique=True)
         state = ly.in_partitions(ly.read_layer(spark, root, WEATHER_SUMS), sums, "date")
-        ly.replace_partitions(state.groupBy("station_id", "timestamp_utc", "date").agg(*means), root,
-                              ct.BRONZE_WEATHER)
+        measures = stored_measures(spark, root)
+        ly.replace_partitions(weather_means(state, measures), root, ct.BRONZE_WEATHER.with_measures(measures))
 
     run_available(read_stream(spark, source_path, WEATHER_PAYLOADS, max_files_per_trigger), handle,
                   f"{root}/stream/bronze_weather/_checkpoint")
-    return ly.read_layer(spark, root, ct.BRONZE_WEATHER)
+    return ly.read_layer(spark, root, with_stored_measures(spark, root, ct.BRONZE_WEATHER))
 
 
 # --- gold ---------------------------------------------------------------------------

@@ -10,8 +10,10 @@ from gridlens import contracts as ct
 from gridlens.operators.quality import ContractViolation
 from gridlens.plans import jobs as jb
 from gridlens.plans.audit import read_audit
-from gridlens.schemas import LOAD_READINGS
+from gridlens.operators import supervised as sv
+from gridlens.schemas import LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
+from gridlens.streaming import refresh
 
 UTC = dt.timezone.utc
 
@@ -76,3 +78,27 @@ def test_upsert_keeps_untouched_partitions_and_is_idempotent(spark, workdir):
     ly.upsert_layer(spark, spark.createDataFrame([rows(1, 15.0)], schema), root, ct.GOLD_FORECAST, key, [F.lit(0)])
     got = sorted((r.timestamp_utc.day, r.prediction_mw) for r in ly.read_layer(spark, root, ct.GOLD_FORECAST).collect())
     assert got == [(1, 11.0), (2, 15.0)]
+
+
+def land_weather(spark, path, day, measures):
+    """Land one made-up station response per measure, each holding the measure's value at noon."""
+    t = dt.datetime(2026, 1, day, 12, tzinfo=UTC)
+    rows = [(day * 10 + i, "ST1", t, t, t, json.dumps({"results": [
+        {"date": f"2026-01-{day:02d}T12:00:00", "datatype": name, "station": "ST1", "attributes": "", "value": value}]}))
+        for i, (name, value) in enumerate(measures.items())]
+    spark.createDataFrame(rows, WEATHER_PAYLOADS).write.mode("append").parquet(path)
+
+
+def test_undeclared_weather_measures_reach_silver_and_its_features(spark, workdir):
+    data, root = f"{workdir}/landed", f"{workdir}/wh"
+    land_lines(spark, data, hours=300)
+    land_weather(spark, f"{data}/weather_payloads.parquet", 2, {"HourlyWindSpeed": 3.0, "HourlyPrecipitation": 2.0})
+    jb.ingest_load(spark, data, root)
+    jb.ingest_weather(spark, data, root)
+    silver = jb.build_silver(spark, root)
+    assert silver.select("hourlyprecipitation", "hourlywindspeed").distinct().collect() == [(2.0, 3.0)]
+    assert sv.feature_columns(silver.schema)[-5:] == sorted([*ct.WEATHER_MEASURES, "hourlyprecipitation"])
+    # A measure that first arrives in the stream gets a column too; older days lack its values.
+    land_weather(spark, f"{workdir}/landing", 3, {"HourlySnowDepth": 7.0})
+    weather = refresh.stream_bronze_weather(spark, f"{workdir}/landing", root).orderBy("timestamp_utc").collect()
+    assert [(r.hourlyprecipitation, r.hourlysnowdepth) for r in weather] == [(2.0, None), (None, 7.0)]
