@@ -103,6 +103,22 @@ GOLD_FORECAST = TableContract(
 
 LAYER_TABLES = [BRONZE_LOAD, BRONZE_DEMAND, BRONZE_WEATHER, SILVER, GOLD_FORECAST]
 
+AREA_LOAD = TableContract(
+    name="bronze_area_load", database="bronze", catalog_table="area_load",
+    columns=[("region", "string"), ("timestamp_utc", "timestamp"), ("load_mw", "double"),
+             ("archive_id", "bigint"), ("date", "date")],
+    partition_columns=["date"],
+    required=["timestamp_utc", "load_mw"],
+)
+
+DAY_AHEAD = TableContract(
+    name="gold_day_ahead", database="gold", catalog_table="forecast_day_ahead",
+    columns=[("meter_id", "bigint"), ("timestamp_utc", "timestamp"), ("target_utc", "timestamp"),
+             ("is_peak_hour", "int"), ("prediction_mw", "double"), ("baseline_prediction_mw", "double"),
+             ("date", "date")],
+    partition_columns=["date"],
+)
+
 FORECAST_HISTORY_GOLD = TableContract(
     name="gold_forecast_history", database="gold", catalog_table="forecast_history",
     columns=[("meter_id", "bigint"), ("horizon_hours", "int"), ("timestamp_utc", "timestamp"),

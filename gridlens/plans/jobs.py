@@ -26,6 +26,7 @@ from gridlens.operators import weather as wx
 from gridlens.plans.audit import append_audit
 from gridlens.schemas import METRIC_NAMES, MODEL_REGISTRY
 from gridlens.session import ensure_checkpoint_dir, use_utc
+from gridlens.sources import archives as ar
 from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load, quarantine_bad_readings
 from gridlens.sources.payloads import decode_demand_items, rejected_demand_payloads
@@ -105,6 +106,28 @@ def ingest_weather(spark: SparkSession, data_dir: str, root: str) -> dict:
     return _gate_and_write(spark, wide, root, ct.BRONZE_WEATHER.with_measures(measures))
 
 
+def backfill_area_load(spark: SparkSession, archives: DataFrame, root: str) -> DataFrame:
+    """Decode all fetched archives into the area load table; returns its rows.
+
+    Windows that no attempt could serve go to a table of their own.
+    """
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    try:
+        lines = ar.split_archives(archives).checkpoint(eager=True)  # unzipped once, read twice
+        failed_path = f"{root}/bronze/area_load_failed_windows"
+        ar.failed_windows(lines, archives).write.mode("overwrite").parquet(failed_path)
+        readings = ar.area_readings(lines, archives).withColumn("date", F.to_date("timestamp_utc"))
+        info = _gate_and_write(spark, readings, root, ct.AREA_LOAD)
+        info["windows"] = archives.select("area_code", "window_start", "window_end").distinct().count()
+        info["failed_windows"] = spark.read.parquet(failed_path).count()
+    except Exception as exc:
+        append_audit(spark, root, "backfill_area_load", "failed", {"error": str(exc)})
+        raise
+    append_audit(spark, root, "backfill_area_load", "success", info)
+    return ly.read_layer(spark, root, ct.AREA_LOAD)
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool = False,
                   hours: int = 2160, chunk_days: int = 28) -> DataFrame:
     """Land load (mandatory), demand and weather; report one row per source.
@@ -248,6 +271,22 @@ def train_and_register(spark: SparkSession, root: str, horizons: list[int] = (1,
     return result
 
 
+def forecast_day_ahead(spark: SparkSession, features: DataFrame, root: str, max_iter: int = 100) -> DataFrame:
+    """Forecast the 24 hours after each meter's last one and merge them into gold; returns this run's rows."""
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    try:
+        forecasts = (md.day_ahead_forecast(features.checkpoint(eager=True), max_iter=max_iter)
+                     .withColumn("date", F.to_date("timestamp_utc")).checkpoint(eager=True))
+        ly.upsert_layer(spark, forecasts, root, ct.DAY_AHEAD, key=["meter_id", "timestamp_utc"],
+                        newest_first=[F.lit(0)], incoming_unique=True)
+    except Exception as exc:
+        append_audit(spark, root, "forecast_day_ahead", "failed", {"error": str(exc)})
+        raise
+    append_audit(spark, root, "forecast_day_ahead", "success", {"row_count": forecasts.count()})
+    return forecasts.drop("date")
+
+
 TRAIN_RESULT_SCHEMA = (
     "horizon_hours int, model_version string, n_train bigint, n_test bigint, "
     "metrics map<string,double>, baseline_metrics map<string,double>, champion string, "

@@ -412,6 +412,16 @@ def boosted_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.holdout_forecast(split, models)
 
 
+def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jb.forecast_day_ahead(spark, _features(spark, data_dir), _workspace(spark))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    usable = sv.complete_cases(sv.supervised_target(_features(spark, data_dir), 24))
+    return md.walk_forward_backtest(usable.checkpoint(eager=True), AS_OF)
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     split, models = _fitted(spark, data_dir)
     out = None
@@ -436,12 +446,16 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _workspace(spark)
     forecasts, registry = _forecast_inputs(spark, data_dir)
     entry = pb.lookup_entry(registry, PUBLISHED_HORIZON, AS_OF)
     current = fc.current_forecasts(forecasts)
     latest = fc.latest_forecasts(current, PUBLISHED_HORIZON)
     top = fc.top_risk_events(latest)
-    return pb.serving_snapshot(current, latest, top, fc.peak_stress_index(latest, top), entry)
+    snapshot = pb.serving_snapshot(current, latest, top, fc.peak_stress_index(latest, top), entry)
+    snapshot = snapshot.checkpoint(eager=True)  # written and returned
+    pb.write_documents(snapshot, root)
+    return snapshot
 
 
 def forecast_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,24 +532,33 @@ def backfill_windows(spark: SparkSession, data_dir: str, hours: int = 2160, chun
 
 def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 13200,
                             chunk_days: int = 28) -> DataFrame:
-    """Backfill every area's history from the landed fetch log, decoded and unioned.
+    """Backfill every area's history from the landed fetch log, one reading per area and time.
 
-    The plan covers the whole landed span (13,200 hours before the as-of
-    time); each window is served by the first successful attempt of each
-    overlapping landed request, then decoded and clipped to the window.
+    The plan covers the whole landed span (13,200 hours before the as-of time).  A
+    request that never succeeded gives one row with its last status and no reading.
     """
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     windows = bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days)
     archives = read_raw(spark, data_dir, "load_archives")
-    served = bf.replay_archive_fetches(windows.select("area_code", "window_no", "window_start", "window_end"),
-                                       archives.drop("content"))
+    requests = bf.replay_archive_fetches(windows.select("area_code", "window_no", "window_start", "window_end"),
+                                         archives.drop("content")).checkpoint(eager=True)
+    served = requests.where("http_status = 200")
     # Pick the served archives by id, so zip bodies are never shuffled or deduplicated.
     ids = broadcast_if_small(served.select("archive_id").distinct())
     decoded = ar.decode_load_archives(archives.join(ids, "archive_id", "left_semi"))
-    spans = served.select("archive_id", "area_code", "window_no", "window_start", "window_end")
-    return (decoded.join(spans, "archive_id")
-            .where((F.col("timestamp_utc") >= F.col("window_start")) & (F.col("timestamp_utc") < F.col("window_end")))
-            .select("area_code", "window_no", "archive_id", "timestamp_utc", "region", "load_mw"))
+    readings = (decoded.join(served, "archive_id")
+                .where((F.col("timestamp_utc") >= F.col("window_start")) & (F.col("timestamp_utc") < F.col("window_end")))
+                .groupBy("area_code", "window_no", "timestamp_utc", "region")
+                .agg(F.min_by(F.struct("archive_id", "http_status", "load_mw"),
+                              F.struct("req_start", "archive_id", "load_mw")).alias("_w"))
+                .select("area_code", "window_no", "timestamp_utc", "region", "_w.*"))
+    return readings.unionByName(requests.where("http_status <> 200 OR http_status IS NULL")
+                                .select("area_code", "window_no", "archive_id", "http_status"), allowMissingColumns=True)
+
+
+def area_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jb.backfill_area_load(spark, read_raw(spark, data_dir, "load_archives"), _workspace(spark)).drop("date")
 
 
 def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:

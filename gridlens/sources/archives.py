@@ -102,3 +102,34 @@ def decode_load_archives(archives: DataFrame, default_region: str = "CAISO") ->
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """Fetched archives that yield no lines, with the reason (no CSV, unknown schema, bad zip)."""
     return split_archives(archives).where(F.col("error").isNotNull()).select("archive_id", F.col("error").alias("reason"))
+
+
+def area_readings(lines: DataFrame, archives: DataFrame) -> DataFrame:
+    """One reading per area and time over all archives, from lines of ``split_archives``.
+
+    Where requested windows overlap, the earliest window wins, then the earliest fetch,
+    the smaller archive id and the earlier line.  An archive that names no area counts
+    for the area it was requested for.
+    """
+    requested = archives.select("archive_id", "area_code", "window_start", "fetched_at")
+    named = F.btrim("raw_area", F.lit(" \t\n\r\x0b\x0c"))
+    typed = (lines.where(F.col("error").isNull()).join(requested, "archive_id")
+             .select(F.when(F.col("has_area") & (named != ""), named).otherwise(F.col("area_code")).alias("region"),
+                     parse_load_time(F.col("raw_time")).alias("timestamp_utc"),
+                     load_number(F.col("raw_mw")).alias("load_mw"), "archive_id", "window_start", "fetched_at", "line_no"))
+    good = F.col("timestamp_utc").isNotNull() & F.col("load_mw").isNotNull()
+    first = F.min_by(F.struct("load_mw", "archive_id"), F.struct("window_start", "fetched_at", "archive_id", "line_no"))
+    return (keep_rows(typed, good, [F.col(c) for c in typed.columns])
+            .groupBy("region", "timestamp_utc").agg(first.alias("_w")).select("region", "timestamp_utc", "_w.*"))
+
+
+def failed_windows(lines: DataFrame, archives: DataFrame) -> DataFrame:
+    """Requested windows of which no attempt gave a readable CSV, with the last status."""
+    damaged = lines.where(F.col("error").isNotNull()).select("archive_id", F.lit(True).alias("_damaged"))
+    readable = (F.col("http_status") == 200) & F.col("_fetched") & F.col("_damaged").isNull()
+    return (archives.select("archive_id", "area_code", "window_start", "window_end", "fetched_at", "http_status",
+                            F.col("content").isNotNull().alias("_fetched"))
+            .join(damaged, "archive_id", "left").groupBy("area_code", "window_start", "window_end")
+            .agg(F.max(readable).alias("_readable"), F.count(F.lit(1)).alias("attempts"),
+                 F.max_by("http_status", F.struct("fetched_at", "archive_id")).alias("last_http_status"))
+            .where(~F.col("_readable")).drop("_readable"))

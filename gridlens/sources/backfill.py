@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -94,19 +94,24 @@ def fetch_windows(windows: DataFrame, fetch: Callable[[str, pd.Timestamp, pd.Tim
 def replay_archive_fetches(windows: DataFrame, archives: DataFrame) -> DataFrame:
     """Serve planned windows from a log of landed fetch attempts instead of the network.
 
-    Every landed attempt whose requested range overlaps a planned window of
-    the same area counts toward it; per requested range, the attempt history
-    is read in order, stopping at the first success, as the retry loop would.
+    Every requested range that overlaps a planned window of the same area counts toward
+    it, with its first successful attempt, or its last one where none succeeded.  Ranges
+    and windows meet by the days they share, so the work grows with the history.
     """
-    pairs = windows.join(archives.withColumnRenamed("window_start", "req_start")
-                         .withColumnRenamed("window_end", "req_end"), "area_code") \
-        .where((F.col("req_start") < F.col("window_end")) & (F.col("req_end") > F.col("window_start")))
+    def days(start: str, end: str):
+        last = F.col(end) - F.expr("INTERVAL 1 MICROSECOND")
+        return F.explode(F.sequence(F.to_date(start), F.to_date(last))).alias("_day")
+
     ok = F.col("http_status") == 200
-    first_ok = F.min(F.when(ok, F.col("attempt"))).over(
-        Window.partitionBy("area_code", "window_no", "req_start", "req_end"))
-    return (pairs.withColumn("_first_ok", first_ok)
-            .where(ok & (F.col("attempt") == F.col("_first_ok")) & (F.col("attempt") <= MAX_ATTEMPTS))
-            .drop("_first_ok"))
+    outcome = F.min_by(F.struct("archive_id", "http_status"),
+                       F.struct((~ok).alias("failed"), F.when(ok, F.col("attempt")).otherwise(-F.col("attempt")).alias("nth")))
+    requests = (archives.where(F.col("window_end") > F.col("window_start"))
+                .groupBy("area_code", F.col("window_start").alias("req_start"), F.col("window_end").alias("req_end"))
+                .agg(outcome.alias("_o")).select("area_code", "req_start", "req_end", "_o.*"))
+    return (windows.select("*", days("window_start", "window_end"))
+            .join(requests.select("*", days("req_start", "req_end")), ["area_code", "_day"])
+            .where((F.col("req_start") < F.col("window_end")) & (F.col("req_end") > F.col("window_start")))
+            .drop("_day").distinct())
 
 
 # Equivalent SQL (DuckDB) over the view ``grid_areas``: 2160 hours before 2026-07-01T00:00Z in 28-day windows.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import math
+import zipfile
 
 import duckdb
 import pandas as pd
@@ -12,6 +15,29 @@ RAW_TABLES = ["load_readings", "load_archives", "demand_payloads", "weather_payl
               "forecast_history", "model_registry"]
 
 
+FULL = ["INTERVALSTARTTIME_GMT", "INTERVALENDTIME_GMT", "OPR_DT", "OPR_HR", "TAC_AREA_NAME", "MARKET_RUN_ID", "MW"]
+
+
+def zipped(members):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in members:
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def table(header, rows):
+    out = io.StringIO()
+    w = csv.writer(out)
+    w.writerow(header)
+    w.writerows(rows)
+    return out.getvalue()
+
+
+def full_row(ts, area, mw):
+    return [ts, "", "", "", area, "ACTUAL", mw]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")

@@ -6,35 +6,12 @@ Every archive here is made up for the test.
 import csv
 import datetime as dt
 import io
-import zipfile
 
 from gridlens.schemas import LOAD_ARCHIVES
 from gridlens.sources.archives import decode_load_archives, unreadable_archives
+from tests.helpers import FULL, full_row, table, zipped
 
 UTC = dt.timezone.utc
-FULL = ["INTERVALSTARTTIME_GMT", "INTERVALENDTIME_GMT", "OPR_DT", "OPR_HR", "TAC_AREA_NAME", "MARKET_RUN_ID", "MW"]
-
-
-def zipped(members):
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        for name, text in members:
-            z.writestr(name, text)
-    return buf.getvalue()
-
-
-def table(header, rows):
-    out = io.StringIO()
-    w = csv.writer(out)
-    w.writerow(header)
-    w.writerows(rows)
-    return out.getvalue()
-
-
-def full_row(ts, area, mw):
-    return [ts, "", "", "", area, "ACTUAL", mw]
-
-
 ARCHIVES = {
     1: [("a.csv", table(FULL, [full_row("2025-01-01T00:00:00-00:00", "EAST", "10"),
                                full_row("2025-01-01T00:00:00-00:00", "EAST", "10"),

@@ -4,7 +4,10 @@ import datetime as dt
 
 import pytest
 
-from gridlens.sources.backfill import backoff_seconds, fetch_windows, plan_windows
+from gridlens.plans import jobs
+from gridlens.schemas import LOAD_ARCHIVES
+from gridlens.sources.backfill import backoff_seconds, fetch_windows, plan_windows, replay_archive_fetches
+from tests.helpers import FULL, full_row, table, zipped
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 7, 1, 0, 30, tzinfo=UTC)
@@ -48,3 +51,44 @@ def test_fetch_retries_throttling_and_server_errors(spark):
     got = {r.area_code: r for r in fetch_windows(windows, fetch, concurrency=2, sleep=lambda s: None).collect()}
     assert got["EAST"].http_status == 200 and got["EAST"].attempts == 3 and got["EAST"].content == b"zip-bytes"
     assert got["WEST"].http_status == 503 and got["WEST"].attempts == 5 and got["WEST"].content is None
+
+
+# The archives below are made up for the test: (id, area, first day, status, content).
+DAY = dt.timedelta(days=1)
+NEW_YEAR = dt.datetime(2025, 1, 1, tzinfo=UTC)
+
+
+def land_attempts(spark, attempts):
+    rows = [(i, area, NEW_YEAR + day * DAY, NEW_YEAR + (day + 2) * DAY, NEW_YEAR + 30 * DAY + dt.timedelta(minutes=i),
+             n, status, content) for i, area, day, n, status, content in attempts]
+    return spark.createDataFrame(rows, LOAD_ARCHIVES)
+
+
+def extract(*rows, header=FULL):
+    return zipped([("load.csv", table(header, rows))])
+
+
+def test_area_backfill_unites_windows_and_reports_failed_ones(spark, workdir):
+    noon = "2025-01-02T12:00:00Z"
+    good = extract(full_row(noon, " EAST ", "10"), full_row(noon, "EAST", "11"), full_row("2025-01-09T00:00:00Z", " ", "3"))
+    archives = land_attempts(spark, [
+        (1, "EAST", 0, 1, 503, None), (2, "EAST", 0, 2, 200, good),
+        (3, "EAST", 1, 1, 200, extract(full_row(noon, "EAST", "99"))),       # overlaps, but starts later
+        (4, "WEST", 0, 1, 200, extract([noon, "5"], header=["INTERVALSTARTTIME_GMT", "MW"])),
+        (5, "WEST", 2, 1, 429, None), (6, "WEST", 2, 2, 200, b"not a zip"),  # never readable
+        (7, "WEST", 4, 9, 200, extract()),                                   # readable, but without lines
+        (8, "EAST", 0, 3, 200, good)])                                       # a copy changes nothing
+    got = {(r.region, r.timestamp_utc.day): (r.load_mw, r.archive_id)
+           for r in jobs.backfill_area_load(spark, archives, workdir).collect()}
+    assert got == {("EAST", 2): (10.0, 2), ("EAST", 9): (3.0, 2), ("WEST", 2): (5.0, 4)}
+    failed = spark.read.parquet(f"{workdir}/bronze/area_load_failed_windows").collect()
+    assert [(r.area_code, r.window_start.day, r.attempts, r.last_http_status) for r in failed] == [("WEST", 3, 2, 200)]
+
+
+def test_replay_takes_late_successes_and_keeps_failures(spark):
+    windows = plan_windows(areas(spark), NEW_YEAR + 8 * DAY, hours=192, chunk_days=4)
+    log = land_attempts(spark, [(n, "EAST", 3, n, 503, None) for n in range(1, 8)] + [(8, "EAST", 3, 8, 200, b"")]
+                        + [(9, "WEST", 0, 1, 429, None), (10, "WEST", 0, 2, 500, None)])
+    got = sorted((r.area_code, r.window_no, r.archive_id, r.http_status)
+                 for r in replay_archive_fetches(windows, log).collect())
+    assert got == [("EAST", 0, 8, 200), ("EAST", 1, 8, 200), ("WEST", 0, 10, 500)]
