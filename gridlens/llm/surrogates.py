@@ -34,43 +34,53 @@ _GIVEN = {
 }
 
 
-def _scramble(text: Column, stream: Column) -> Column:
-    """Swap every character for one of its kind, chosen by two hex digits of ``stream``."""
+def _scramble(text: Column, stream: Column, secret: Column) -> Column:
+    """Swap every character for one of its kind, chosen by two hex digits of ``stream``.
+
+    Letters of other scripts become Latin ones. In a ``secret``, so does all but separators.
+    """
     def swap(c: Column, i: Column) -> Column:
         pick = F.conv(F.substring(stream, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
-        out = c
+        one_of = lambda kind: F.substring(F.lit(kind), pick % len(kind) + 1, F.lit(1))
+        out = (F.when(c.rlike(r"\p{Lu}"), one_of(_ALIKE[4]))
+               .when(c.rlike(r"[\p{L}\p{M}\p{N}]") | (secret & ~c.rlike("[-_./+]")), one_of(_ALIKE[2])).otherwise(c))
         for kind in _ALIKE:
-            out = F.when(F.contains(F.lit(kind), c), F.substring(F.lit(kind), pick % len(kind) + 1, F.lit(1))).otherwise(out)
+            out = F.when(F.contains(F.lit(kind), c), one_of(kind)).otherwise(out)
         return out
-    return F.array_join(F.transform(F.split(text, ""), swap), "")
+    return F.when(text == "", "").otherwise(F.array_join(F.transform(F.split(text, ""), swap), ""))
 
 
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     """The replacement of ``value`` under a secret ``key``; another ``attempt`` gives another one.
 
     Separators, lengths and what tells the type apart stay. Addresses move to the reserved
-    domain example.org and the private network 10.0.0.0/8.
+    domain example.org and the private network 10.0.0.0/8. From the fourth attempt on each
+    one adds two characters, and network addresses are private ones of IPv6, so that there
+    are surrogates for any number of values.
     """
     stream = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, attempt.cast("string"), value), 512)
     byte = lambda i: F.conv(F.substring(stream, i * 2 + 1, 2), 16, 10)
     head = lambda pattern: F.regexp_extract(value, pattern, 0)
-    after = lambda start: _scramble(F.substring(value, F.length(start) + 1, F.length(value)), stream)
     title = head(r"^\S+ ")
     given = F.lit(None).cast("string")
     for titles, names in _GIVEN.items():
         given = F.when(title.rlike(f"^(?:{titles})\\.? $"),
                        F.element_at(F.array(*map(F.lit, names)), byte(63).cast("int") % len(names) + 1)).otherwise(given)
-    family = head(r"\S+$")
-    ending = F.right(family, F.lit(2))  # often marks gender
-    family = F.concat(_scramble(F.left(family, F.length(family) - 2), stream), ending)
     full = value.rlike(r"^\S+ \S+ \S+$")
-    return (F.when(kind == "email", F.concat(_scramble(head("^[^@]+"), stream), F.lit("@example.org")))
+    start = (F.when(kind == "phone", head(r"^\+\d{1,3}(?=\D)")).when(kind == "card", head("^."))
+             .when(kind == "cloud_key", "AKIA").when(kind == "name", head(r"^.* ")).otherwise(""))
+    end = F.when(kind == "email", head("@.*$")).when(kind == "name", F.right(value, F.lit(2))).otherwise("")  # often marks gender
+    more = F.substring(F.when(kind.isin("phone", "card", "social"), "00" * 50).when(value.rlike(r"\p{IsCyrillic}"), "ба" * 50)
+                       .otherwise("ba" * 50), F.lit(1), 2 * F.greatest(attempt - 2, F.lit(0)))
+    middle = F.substring(value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
+    changed = _scramble(F.concat(middle, more), stream, kind == "secret")
+    group = lambda i: F.substring(stream, 4 * i + 1, 4)
+    return (F.when((kind == "ip") & (attempt > 2), F.concat(F.lit("fd"), F.right(stream, F.lit(2)), F.lit(":"), group(0), F.lit(":"),
+                                                            group(1), F.lit("::"), group(2)))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(0), byte(1), byte(2)))
-            .when(kind == "phone", F.concat(head(r"^\+\d{1,3}(?=\D)"), after(head(r"^\+\d{1,3}(?=\D)"))))
-            .when(kind == "card", F.concat(head("^."), after(head("^."))))
-            .when(kind == "cloud_key", F.concat(F.lit("AKIA"), after(F.lit("AKIA"))))
-            .when(kind == "name", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), family))
-            .otherwise(_scramble(value, stream)))
+            .when(kind == "email", F.concat(changed, F.lit("@example.org")))
+            .when(kind == "name", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), changed, end))
+            .otherwise(F.concat(start, changed)))
 
 
 def _kind(value: Column) -> Column:
