@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import zlib
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,18 @@ from gridlens.llm.storage import id_in, id_out, settle
 
 # How byte-level BPE splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encoders: dict[int, object] = {}
+# White space in one run that tokenizers encodes; tiktoken's stack overflows at a million characters.
+_LONG_SPACE = 100_000
+_long_space = re.compile(rf"(?<!\s)\s{{{_LONG_SPACE}}}")
+_encoders: dict[int, Callable[[str], list[int]]] = {}
 
 
-def byte_bpe(vocabulary: str):
-    """An encoder for the JSON text of a byte-level BPE tokenizer whose ids follow the merges.
+def byte_bpe(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids under the JSON text of a byte-level BPE tokenizer.
 
-    Strings that name special tokens are ordinary text. Built once per Python worker.
+    The ids are those of tokenizers. Texts with an added token or very long white space go
+    through it; for all others tiktoken gives the same ids faster, as ids follow the merges.
+    Built once per Python worker.
     """
     key = zlib.crc32(vocabulary.encode())
     if key not in _encoders:
@@ -33,20 +41,33 @@ def byte_bpe(vocabulary: str):
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
         spec = json.loads(vocabulary)
-        special = {t["content"] for t in spec["added_tokens"]}
+        added = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): rank
-                 for token, rank in spec["model"]["vocab"].items() if token not in special}
-        _encoders[key] = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+                 for token, rank in spec["model"]["vocab"].items() if token not in added}
+        fast = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+        @cache
+        def exact():
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_str(vocabulary)
+
+        def encode(text: str) -> list[int]:
+            if any(token in text for token in added) or (len(text) >= _LONG_SPACE and _long_space.search(text)):
+                return exact().encode(text, add_special_tokens=False).ids
+            return fast.encode_ordinary(text)
+
+        _encoders[key] = encode
     return _encoders[key]
 
 
 def _pieces(vocabulary: str, capacity: int):
     def cut(batches):
-        encoder = byte_bpe(vocabulary)
+        encode = byte_bpe(vocabulary)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text), 0], "<u4")
+                ids = np.array([*encode(text), 0], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc, k, lo, hi - lo, zlib.crc32(ids[lo:hi].tobytes()))
