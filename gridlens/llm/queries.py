@@ -25,8 +25,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How usual each document's wording is in the rest of the corpus."""
-    return backoff_scores(_table(spark, data_dir, "documents"))
+    """How usual each document's wording is in the rest of the corpus, each word judged by the two before it."""
+    return backoff_scores(_table(spark, data_dir, "documents"), order=3)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
