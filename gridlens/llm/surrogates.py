@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.storage import settle
 
+# Phone numbers with a country code; North American ones; ones with a leading zero, in groups or in pairs.
+_PHONES = [
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+    r"(?<![.+-])(?:1[ .-])?(?:\(\d{3}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)",
+    r"(?<![.+-])(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3}[ /-])(?=(?:[ -]?\d){6})\d{2,8}(?:[ -]\d{2,4}){0,3}(?![\w-]|\.\d)",
+    r"(?<![.+-])0[1-9](?:[ .-]\d{2}){4}(?![\w-]|\.\d)",
+]
+
 # Patterns of personal data and secrets, tried in this order at each place.
 ENTITIES = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+    "phone": rf"(?<!\w)(?:{'|'.join(_PHONES)})",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "cloud_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
@@ -25,13 +33,14 @@ ANY_ENTITY = r"(?<!\w)(?:" + "|".join(f"(?:{p})" for p in ENTITIES.values()) + "
 _ALIKE = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêäöü", "аеиоуыэюя",
           "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 
-# Given names by title: the surrogate of a full name keeps gender and script.
+# Given names in Latin and Cyrillic script: the surrogate of a full name keeps gender and script.
 _GIVEN = {
-    "Mrs|Ms|Frau|Madame|Señora": ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
-    "Mr|Herr|Monsieur|Señor": ["Adrian", "Bruno", "Daniel", "Felix", "Hugo", "Martin", "Oscar", "Simon"],
-    "Госпожа": ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
-    "Господин": ["Антон", "Борис", "Виктор", "Егор", "Иван", "Максим", "Олег", "Павел"],
+    "woman": (["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
+              ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"]),
+    "man": (["Adrian", "Bruno", "Daniel", "Felix", "Hugo", "Martin", "Oscar", "Simon"],
+            ["Антон", "Борис", "Виктор", "Егор", "Иван", "Максим", "Олег", "Павел"]),
 }
+_WOMAN = "^(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)[. ]"
 
 
 def _scramble(text: Column, stream: Column, secret: Column) -> Column:
@@ -53,6 +62,7 @@ def _scramble(text: Column, stream: Column, secret: Column) -> Column:
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     """The replacement of ``value`` under a secret ``key``; another ``attempt`` gives another one.
 
+    Names come in parts: ``kind`` is family, or woman or man for a given name.
     Separators, lengths and what tells the type apart stay. Addresses move to the reserved
     domain example.org and the private network 10.0.0.0/8. From the fourth attempt on each
     one adds two characters, and network addresses are private ones of IPv6, so that there
@@ -61,16 +71,15 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     stream = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, attempt.cast("string"), value), 512)
     byte = lambda i: F.conv(F.substring(stream, i * 2 + 1, 2), 16, 10)
     head = lambda pattern: F.regexp_extract(value, pattern, 0)
-    title = head(r"^\S+ ")
-    given = F.lit(None).cast("string")
-    for titles, names in _GIVEN.items():
-        given = F.when(title.rlike(f"^(?:{titles})\\.? $"),
-                       F.element_at(F.array(*map(F.lit, names)), byte(63).cast("int") % len(names) + 1)).otherwise(given)
-    full = value.rlike(r"^\S+ \S+ \S+$")
-    start = (F.when(kind == "phone", head(r"^\+\d{1,3}(?=\D)")).when(kind == "card", head("^."))
-             .when(kind == "cloud_key", "AKIA").when(kind == "name", head(r"^.* ")).otherwise(""))
-    end = F.when(kind == "email", head("@.*$")).when(kind == "name", F.right(value, F.lit(2))).otherwise("")  # often marks gender
-    more = F.substring(F.when(kind.isin("phone", "card", "social"), "00" * 50).when(value.rlike(r"\p{IsCyrillic}"), "ба" * 50)
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    one_of = lambda names: F.element_at(F.array(*map(F.lit, names)), byte(63).cast("int") % len(names) + 1)
+    given = lambda latin, other: F.when(cyrillic, one_of(other)).otherwise(one_of(latin))
+    start = (F.when(kind == "phone", head(r"^(?:\+\d{1,3}(?=\D)|\(?0)")).when(kind == "card", head("^."))
+             .when(kind == "cloud_key", "AKIA").otherwise(""))
+    # The ending of a name often marks gender; two letters at least change.
+    ending = F.right(value, F.least(F.lit(2), F.greatest(F.length(value) - 2, F.lit(0))))
+    end = F.when(kind == "email", head("@.*$")).when(kind.isin("family", *_GIVEN), ending).otherwise("")
+    more = F.substring(F.when(kind.isin("phone", "card", "social"), "00" * 50).when(cyrillic, "ба" * 50)
                        .otherwise("ba" * 50), F.lit(1), 2 * F.greatest(attempt - 2, F.lit(0)))
     middle = F.substring(value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
     changed = _scramble(F.concat(middle, more), stream, kind == "secret")
@@ -79,7 +88,9 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
                                                             group(1), F.lit("::"), group(2)))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(0), byte(1), byte(2)))
             .when(kind == "email", F.concat(changed, F.lit("@example.org")))
-            .when(kind == "name", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), changed, end))
+            .when((kind == "woman") & (attempt == 0), given(*_GIVEN["woman"]))
+            .when((kind == "man") & (attempt == 0), given(*_GIVEN["man"]))
+            .when(kind.isin("family", *_GIVEN), F.concat(changed, end))
             .otherwise(F.concat(start, changed)))
 
 
@@ -91,28 +102,47 @@ def _kind(value: Column) -> Column:
     return out
 
 
+def _parts(value: Column, kind: Column) -> Column:
+    """What gets a surrogate of its own: given and family name, or the whole value."""
+    part = lambda kind, text: F.struct(kind.alias("kind"), text.alias("part"))
+    words = F.split(value, " ")
+    family = part(F.lit("family"), F.element_at(words, -1))
+    given = part(F.when(value.rlike(_WOMAN), "woman").otherwise("man"), F.get(words, F.lit(1)))
+    return (F.when((kind == "name") & (F.size(words) == 3), F.array(given, family))
+            .when(kind == "name", F.array(family)).otherwise(F.array(part(kind, value))))
+
+
 def surrogate_table(values: DataFrame, key: str, max_attempts: int = 50) -> DataFrame:
     """Give each distinct ``value`` a surrogate that no other value has and that is no value itself.
 
-    Candidates that clash are drawn again under the next attempt, except that the least
-    value of a clash keeps its own. Raises if clashes remain after ``max_attempts`` rounds.
+    The same holds for each given and family name, so people keep their name whether or not
+    the given name is there, and families share theirs. Candidates that clash are drawn again
+    under the next attempt, except that the least part of a clash keeps its own. Raises if
+    clashes remain after ``max_attempts`` rounds.
     """
-    table = values.select("value", _kind(F.col("value")).alias("kind")).distinct().withColumn("attempt", F.lit(0))
+    entities = values.select("value").distinct().select("value", _kind(F.col("value")).alias("kind"))
+    title = F.when(F.col("kind") == "name", F.regexp_extract("value", r"^\S+ ", 0)).otherwise("")
+    places = (entities.select("value", title.alias("title"), F.posexplode(_parts(F.col("value"), F.col("kind"))).alias("at", "of"))
+              .select("value", "title", "at", "of.*"))
+    table = places.select("kind", "part").distinct().withColumn("attempt", F.lit(0))
+    me = F.struct("kind", "part")
     for _ in range(max_attempts):
-        table = settle(table.select("value", "kind", "attempt",
-                                    surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key).alias("surrogate")),
+        table = settle(table.select("kind", "part", "attempt",
+                                    surrogate(F.col("part"), F.col("kind"), F.col("attempt"), key).alias("surrogate")),
                        "surrogates")
-        # One row per surrogate: its least value, and whether it is an original as well.
-        taken = (table.select("surrogate", "value", F.lit(False).alias("original"))
-                 .unionByName(table.select(F.col("value").alias("surrogate"), "value", F.lit(True).alias("original")))
+        # One row per surrogate: its least part, and whether it is an original as well.
+        taken = (table.select("surrogate", me.alias("user"), F.lit(False).alias("original"))
+                 .unionByName(table.select(F.col("part").alias("surrogate"), me.alias("user"), F.lit(True).alias("original")))
                  .groupBy("surrogate").agg(F.count_if(~F.col("original")).alias("users"), F.bool_or("original").alias("original"),
-                                           F.min(F.when(~F.col("original"), F.col("value"))).alias("owner"))
+                                           F.min(F.when(~F.col("original"), F.col("user"))).alias("owner"))
                  .where("users > 1 OR (users = 1 AND original)"))
         if taken.isEmpty():
-            return table
-        clash = F.col("owner").isNotNull() & (F.col("original") | (F.col("owner") != F.col("value")))
+            new = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]), " ")
+            return (places.join(table, ["kind", "part"]).groupBy("value", "title").agg(F.max("attempt").alias("attempt"), new.alias("new"))
+                    .select("value", "attempt", F.concat("title", "new").alias("surrogate")))
+        clash = F.col("owner").isNotNull() & (F.col("original") | (F.col("owner") != me))
         table = (table.join(taken, "surrogate", "left")
-                 .select("value", "kind", (F.col("attempt") + F.coalesce(clash, F.lit(False)).cast("int")).alias("attempt")))
+                 .select("kind", "part", (F.col("attempt") + F.coalesce(clash, F.lit(False)).cast("int")).alias("attempt")))
     raise RuntimeError(f"surrogates still clash after {max_attempts} attempts")
 
 
