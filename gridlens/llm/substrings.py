@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,8 @@ def _send(window: int, buckets: int, common: np.ndarray):
             if len(table) < window:
                 continue
             owner, place = ids[table.text], np.arange(len(table)) - table.first[table.text]
+            # With the id it tells texts apart; equals Spark's xxhash64.
+            text_print = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).view("<i8")[table.text]
             whole = table.whole(window)
             at, one, two = _windows(table, window)
             known = np.zeros(len(whole), bool)
@@ -63,7 +66,7 @@ def _send(window: int, buckets: int, common: np.ndarray):
 
             lo, hi = _spans(known, table.text)
             rows = [(int(ids[0]) % buckets, True, pack(
-                owner[lo].astype("<i8"), place[lo].astype("<i4"), (place[hi] + window).astype("<i4")))]
+                owner[lo].astype("<i8"), place[lo].astype("<i4"), (place[hi] + window).astype("<i4"), text_print[lo]))]
 
             shingles = table.runs(_SHINGLE) >> np.uint64(1)
             if len(common):
@@ -79,11 +82,11 @@ def _send(window: int, buckets: int, common: np.ndarray):
             lo, hi, bucket = lo[order], hi[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             starts, ends = table.starts[lo].tolist(), table.ends[hi + window - 1].tolist()
-            data, owner, place = table.data, owner[lo].astype("<i8"), place[lo].astype("<i4")
+            data, owner, place, text_print = table.data, owner[lo].astype("<i8"), place[lo].astype("<i4"), text_print[lo]
             for a, b in zip([0, *cuts], [*cuts, len(lo)]):
                 if b > a:
                     lines = b"\n".join([data[s:e] for s, e in zip(starts[a:b], ends[a:b])])
-                    rows.append((int(bucket[a]), False, pack(owner[a:b], place[a:b], text=lines)))
+                    rows.append((int(bucket[a]), False, pack(owner[a:b], place[a:b], text_print[a:b], text=lines)))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), pa.array(columns[1]), pa.array(columns[2], pa.binary())],
@@ -96,22 +99,23 @@ def _count(window: int):
     def run(packets: pa.Table) -> pa.Table:
         found, sent, pieces = [], [], 0
         for known, data in zip(packets["known"].to_pylist(), packets["data"].to_pylist()):
-            (owner, place, *stop), lines = unpack(data)
+            columns, lines = unpack(data)
             if known:
-                found.append((owner, place, *stop))
+                found.append(columns)
                 continue
+            owner, place, text_print = columns
             table = WordTable([lines], joined=True)  # every line is a piece of text
             at, one, two = _windows(table, window)
             piece = table.text[at]
-            sent.append((one, two, owner[piece], place[piece] + (at - table.first[piece]).astype(np.int32), piece + pieces))
+            sent.append((one, two, owner[piece], place[piece] + (at - table.first[piece]).astype(np.int32), piece + pieces, text_print[piece]))
             pieces += len(owner)
         if sent:
-            one, two, owner, place, piece = (np.concatenate(c) for c in zip(*sent))
+            one, two, owner, place, piece, text_print = (np.concatenate(c) for c in zip(*sent))
             lo, hi = _spans(_repeated(one, two, owner), piece)
-            found.append((owner[lo], place[lo], place[hi] + window))
+            found.append((owner[lo], place[lo], place[hi] + window, text_print[lo]))
         columns = [np.concatenate(c) for c in zip(*found)]
         return pa.table({"id": pa.array(columns[0], pa.int64()), "start": pa.array(columns[1], pa.int32()),
-                         "stop": pa.array(columns[2], pa.int32())})
+                         "stop": pa.array(columns[2], pa.int32()), "print": pa.array(columns[3], pa.int64())})
     return run
 
 
@@ -168,16 +172,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
 
     Returns one row per input row: ``id_col``, ``kept_text`` (the remaining words joined by
     one space), ``n_words`` and ``n_removed``. Windows are judged on the input. A null text
-    has no words. Rows repeated under one id are one document, so they don't remove each
-    other's words. Null ids rank as the smallest.
+    has no words. Rows with one id, whatever their texts, don't remove each other's words. Null ids rank as the smallest.
     """
     plain = documents.select(id_in(id_col).alias("id"),
                              F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     buckets = 4 * shuffle_width(documents)
     spans = (plain.mapInArrow(_send(window, buckets, common_shingles(plain)), "bucket int, known boolean, data binary")
-             .groupBy("bucket").applyInArrow(_count(window), "id long, start int, stop int"))
-    cuts = settle(spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "passages")
-    kept = plain.join(cuts, "id", "left").select("id", "text", "cuts").mapInArrow(
+             .groupBy("bucket").applyInArrow(_count(window), "id long, start int, stop int, print long"))
+    cuts = settle(spans.groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "passages")
+    kept = plain.withColumn("print", F.xxhash64("text")).join(cuts, ["id", "print"], "left").select("id", "text", "cuts").mapInArrow(
         _remove, "id long, kept_text binary, n_words long, n_removed long")
     return kept.select(id_out("id").alias(id_col), F.col("kept_text").cast("string").alias("kept_text"),
                        "n_words", "n_removed")

@@ -102,6 +102,12 @@ def test_repeated_passages(documents, rows, window):
     assert sum(r[2] for r in got.values()) > 1000
 
 
+def test_repeated_passages_of_texts_that_share_an_id(spark):
+    rows = [(1, "a b c d"), (2, "x y a b c d z"), (2, "u"), (2, "k l m n o p q r"), (None, "g h i j"), (None, "g h i j e")]
+    kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    assert sorted(r.kept_text for r in kept) == ["a b c d", "g h i j", "g h i j e", "k l m n o p q r", "u", "x y z"]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages])
 def test_no_rows(nothing, operator):
     assert operator(nothing).count() == 0
