@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import packing, token_counts
+from gridlens.llm import alignment, packing, token_counts
 from gridlens.llm.backoff import backoff_scores
 from gridlens.llm.exact_dedup import exact_duplicates
+from gridlens.llm.line_dedup import remove_shared_lines
 from gridlens.llm.mixing import mix_sources
 from gridlens.llm.quality import judge_documents
 from gridlens.llm.simhash import near_duplicates
@@ -74,3 +75,21 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact-duplicate group of each document and which copy stays."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are common to many, and a digest of the rest."""
+    kept = remove_shared_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two vocabularies meet in each document, and how usual their pairs are."""
+    tokenizers = packing.default_vocabulary(), alignment.default_model()
+    aligned = alignment.align_documents(_table(spark, data_dir, "documents"), *tokenizers)
+    counts = alignment.pair_counts(aligned, *tokenizers)
+    groups = alignment.token_groups(aligned, *tokenizers).select(
+        "row", "n_groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    tokens = aligned.select("row", "doc_id", *(F.size(c).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"))))
+    return (tokens.join(groups, "row").join(alignment.link_strength(aligned, counts, *tokenizers), "row")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -10,15 +10,16 @@ from gridlens.session import scratch_path
 NO_ID = -(1 << 63)
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Later steps read the stored rows instead of computing them again, and a
     lost executor costs no more than its own tasks. The files stay there for
-    readers of the lazy result; expire the folder like other checkpoints.
+    readers of the lazy result; expire the folder like other checkpoints. ``options``
+    go to the Parquet writer.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
