@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.packing import byte_bpe, default_vocabulary
 from gridlens.llm.storage import id_in, id_out, settle
 
-_CHUNK_BYTES = 1 << 20  # text whose matrices are in memory at once, unless one text is longer
+_CHUNK_TOKENS = 100_000  # tokens whose matrices are in memory at once, unless one text has more
 # At most this many id pairs travel by broadcast (24 bytes each): the most frequent ones.
 _BROADCAST_PAIRS = 500_000
 _PAIR_BASE = 1 << 20  # a pair of ids as one long, first * base + second; so ids lie below a million
@@ -150,9 +150,8 @@ class _Chunk:
 
 def _chunks(batches, lengths):
     for batch in batches:
-        tokens = np.r_[0, np.cumsum(lengths[0][batch["a_ids"].flatten().to_numpy()])]
-        size = tokens[np.cumsum(batch["a_ids"].value_lengths().to_numpy())]
-        cuts = np.r_[0, np.flatnonzero(np.diff(size // _CHUNK_BYTES)) + 1, batch.num_rows]
+        tokens = np.cumsum(batch["a_ids"].value_lengths().to_numpy(), dtype=np.int64)
+        cuts = np.r_[0, np.flatnonzero(np.diff(tokens // _CHUNK_TOKENS)) + 1, batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             if hi > lo:
                 yield _Chunk(batch.slice(lo, hi - lo), lengths)
@@ -221,7 +220,7 @@ def pair_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
         for chunk in _chunks(batches, lengths):
             held.append(chunk.links()[1])
             size += len(held[-1])
-            if size > 4_000_000:
+            if size > 1_000_000:
                 yield flush()
                 held, size = [], 0
         yield flush()

@@ -68,7 +68,7 @@ ODD = ["a <|endoftext|> b", "<s> x </s> <unk> <0x41>", "the▁mark", "  two  spa
 @pytest.mark.parametrize("broadcast", [alignment._BROADCAST_PAIRS, 40])
 def test_alignment(spark, rows, tmp_path, monkeypatch, broadcast):
     monkeypatch.setattr(alignment, "_BROADCAST_PAIRS", broadcast)
-    monkeypatch.setattr(alignment, "_CHUNK_BYTES", 5000)
+    monkeypatch.setattr(alignment, "_CHUNK_TOKENS", 2000)
     short = [r[:2] for r in rows if len(r[1] or "") < 2000] + [(50_000 + k, t) for k, t in enumerate(ODD)]
     spark.createDataFrame([(*r, 1) for r in short], "doc_id long, text string, row int").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     got = queries.tokenizer_alignment(spark, str(tmp_path)).collect()
