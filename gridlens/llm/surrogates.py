@@ -17,7 +17,7 @@ _PHONES = [
 
 # Patterns of personal data and secrets, tried in this order at each place.
 ENTITIES = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)++",  # possessive: no recursion on long addresses
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": rf"(?<!\w)(?:{'|'.join(_PHONES)})",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
@@ -33,12 +33,13 @@ ANY_ENTITY = r"(?<!\w)(?:" + "|".join(f"(?:{p})" for p in ENTITIES.values()) + "
 _ALIKE = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêäöü", "аеиоуыэюя",
           "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 
-# Given names in Latin and Cyrillic script: the surrogate of a full name keeps gender and script.
-_GIVEN = {
-    "woman": (["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
-              ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"]),
-    "man": (["Adrian", "Bruno", "Daniel", "Felix", "Hugo", "Martin", "Oscar", "Simon"],
-            ["Антон", "Борис", "Виктор", "Егор", "Иван", "Максим", "Олег", "Павел"]),
+# Syllables of given names in Latin and Cyrillic script: a first one, some from the middle and a last one,
+# whose ending suits the gender.
+_FIRST = ("Al Be Ca Da El Fa Ga He Is Ju Ka Li Ma No Ol Pa Ro Sa Ta Vi".split(), "Ал Бе Ва Га Да Е За И Ка Ли Ма Ни О Па Ро Са Та У Фе Ю".split())
+_MIDDLE = ("la ri ne mi do ve sa ti lo ra ni de va li ro me".split(), "ла ри не ми до ве са ти ло ра ни де ва ли ро ме".split())
+_LAST = {
+    "woman": ("na ra lia nia sa tta dia ya".split(), "на ра лия ния са тта дия ша".split()),
+    "man": ("n r l s ton rik mon vin".split(), "н р л с тон рик мон вин".split()),
 }
 _WOMAN = "^(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)[. ]"
 
@@ -64,21 +65,23 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
 
     Names come in parts: ``kind`` is family, or woman or man for a given name.
     Separators, lengths and what tells the type apart stay. Addresses move to the reserved
-    domain example.org and the private network 10.0.0.0/8. From the fourth attempt on each
-    one adds two characters, and network addresses are private ones of IPv6, so that there
+    domain example.org and the private network 10.0.0.0/8. Given names are made of syllables,
+    one more with every attempt. From the fourth attempt on each of the others adds two characters, and network addresses are private ones of IPv6, so that there
     are surrogates for any number of values.
     """
     stream = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, attempt.cast("string"), value), 512)
     byte = lambda i: F.conv(F.substring(stream, i * 2 + 1, 2), 16, 10)
     head = lambda pattern: F.regexp_extract(value, pattern, 0)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
-    one_of = lambda names: F.element_at(F.array(*map(F.lit, names)), byte(63).cast("int") % len(names) + 1)
-    given = lambda latin, other: F.when(cyrillic, one_of(other)).otherwise(one_of(latin))
+    one_of = lambda parts, i: F.element_at(F.array(*map(F.lit, parts)), byte(i % 64).cast("int") % len(parts) + 1)
+    middles = lambda parts: F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: one_of(parts, i)), "")
+    name = lambda first, middle, last: F.concat(one_of(first, F.lit(62)), middles(middle), one_of(last, F.lit(63)))
+    given = lambda gender: F.when(cyrillic, name(_FIRST[1], _MIDDLE[1], _LAST[gender][1])).otherwise(name(_FIRST[0], _MIDDLE[0], _LAST[gender][0]))
     start = (F.when(kind == "phone", head(r"^(?:\+\d{1,3}(?=\D)|\(?0)")).when(kind == "card", head("^."))
              .when(kind == "cloud_key", "AKIA").otherwise(""))
     # The ending of a name often marks gender; two letters at least change.
     ending = F.right(value, F.least(F.lit(2), F.greatest(F.length(value) - 2, F.lit(0))))
-    end = F.when(kind == "email", head("@.*$")).when(kind.isin("family", *_GIVEN), ending).otherwise("")
+    end = F.when(kind == "email", head("@.*$")).when(kind == "family", ending).otherwise("")
     more = F.substring(F.when(kind.isin("phone", "card", "social"), "00" * 50).when(cyrillic, "ба" * 50)
                        .otherwise("ba" * 50), F.lit(1), 2 * F.greatest(attempt - 2, F.lit(0)))
     middle = F.substring(value, F.length(start) + 1, F.length(value) - F.length(start) - F.length(end))
@@ -88,9 +91,8 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
                                                             group(1), F.lit("::"), group(2)))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(0), byte(1), byte(2)))
             .when(kind == "email", F.concat(changed, F.lit("@example.org")))
-            .when((kind == "woman") & (attempt == 0), given(*_GIVEN["woman"]))
-            .when((kind == "man") & (attempt == 0), given(*_GIVEN["man"]))
-            .when(kind.isin("family", *_GIVEN), F.concat(changed, end))
+            .when(kind == "woman", given("woman")).when(kind == "man", given("man"))
+            .when(kind == "family", F.concat(changed, end))
             .otherwise(F.concat(start, changed)))
 
 
