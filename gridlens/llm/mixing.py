@@ -51,7 +51,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     every source comes within about a document of its target.
 
     Returns one row per input row: ``id_col``, ``size`` (words), ``source_size``,
-    ``target``, ``copies`` and ``taken`` (words, repeats counted). Null texts have no
+    ``target``, ``taken`` (words, repeats counted) and ``copies``. Null texts have no
     words; a null source is a source of its own, last in the order of names. The same
     rows give the same mix.
     """
@@ -90,5 +90,5 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     finish, last_id = last or (-1.0, 0)
     chosen = F.filter("finish", lambda t: (t < finish) | ((t == finish) & (F.col("id") <= last_id)))
     return (sent.withColumn("copies", F.size(chosen))
-            .select(id_out("id").alias(id_col), "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select(id_out("id").alias(id_col), "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies"))

@@ -137,7 +137,7 @@ def _links(distance: int):
     return run
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, group_rows: int = 4_000_000,
+def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, group_rows: int = 200_000,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most ``distance`` bits.
 
