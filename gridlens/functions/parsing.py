@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All white space that is removed around values and names.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+# Patterns end in \z, as $ would also match before a final line break.
 # Accepted interval-time texts: ISO date and time with 'T' or a space, then an
 # optional 'Z' or +HH:MM/-HH:MM offset; or the compact 'YYYYMMDDTHH:MM-0000'.
-ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
-COMPACT_TIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2}:[0-9]{2})-0000$"
+ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+COMPACT_TIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2}:[0-9]{2})-0000\z"
 # A finite decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Demand periods: 'YYYY-MM-DDTHH' in UTC, or with an hour offset such as '-07'.
-DEMAND_PERIOD = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})([+-][0-9]{2})?$"
+DEMAND_PERIOD = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})([+-][0-9]{2})?\z"
 # Weather dates: ISO date and time without offset, meaning UTC.
-NAIVE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+NAIVE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 _CANONICAL = "yyyy-MM-dd'T'HH:mm:ssXXX"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions.parsing import WHITE_SPACE
 from gridlens.operators.sizing import broadcast_if_small
 from gridlens.operators.timeseries import filled
 
@@ -42,7 +43,7 @@ def meter_areas(lines: DataFrame, grid_areas: DataFrame) -> DataFrame:
     Meters whose lines never name an area are absent; joining from the load
     side with a left join gives them a NULL area and station.
     """
-    area = F.trim(F.col("tac_area_name"))
+    area = F.btrim("tac_area_name", F.lit(WHITE_SPACE))
     counts = (lines.where(F.col("tac_area_name").isNotNull())
               .groupBy("meter_id", area.alias("area_code")).count())
     best = (counts.groupBy("meter_id")
@@ -80,9 +81,9 @@ def attach_weather(frame: DataFrame, meter_station: DataFrame, weather: DataFram
 
 
 # Equivalent SQL (DuckDB) over the views ``load_readings``, ``grid_areas`` and ``weather_payloads``.
-METER_STATIONS_SQL = """
+METER_STATIONS_SQL = r"""
 WITH counted AS (
-  SELECT meter_id, trim(tac_area_name) AS area_code, count(*) AS c
+  SELECT meter_id, trim(tac_area_name, E' \t\n\r\f\x0B') AS area_code, count(*) AS c
   FROM load_readings WHERE tac_area_name IS NOT NULL GROUP BY 1, 2
 ), best AS (
   SELECT meter_id, area_code FROM counted

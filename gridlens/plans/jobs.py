@@ -8,10 +8,10 @@ Tables are Parquet under ``root``; pass a folder every executor can reach.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
@@ -25,8 +25,9 @@ from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
 from gridlens.plans.audit import append_audit
 from gridlens.schemas import METRIC_NAMES, MODEL_REGISTRY
-from gridlens.session import ensure_checkpoint_dir, use_utc
+from gridlens.session import ensure_checkpoint_dir, stored, use_utc
 from gridlens.sources import archives as ar
+from gridlens.sources import backfill as bf
 from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load, quarantine_bad_readings
 from gridlens.sources.payloads import decode_demand_items, rejected_demand_payloads
@@ -44,25 +45,24 @@ def _summary(df: DataFrame) -> dict:
 
 
 def _gate_and_write(spark: SparkSession, frame: DataFrame, root: str,
-                    contract: ct.TableContract) -> dict:
+                    contract: ct.TableContract, is_stored: bool = False) -> dict:
     """Check required columns and null limits, then overwrite; nothing is written on failure.
 
     Row count and time bounds are observed while the table is written, so the
-    written table is not read back to describe it.
+    written table is not read back to describe it. The frame is computed once, into
+    the shared folder, unless it ``is_stored`` already.
     """
     from pyspark.sql import Observation
 
     qa.require_columns(frame, contract.required, contract.name)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checks = qa.enforce(qa.contract_null_report(frame, contract))
-        seen = Observation(f"{contract.name}_written")
-        observed = frame.observe(seen, F.count(F.lit(1)).alias("n"), F.min("timestamp_utc").alias("lo"),
-                                 F.max("timestamp_utc").alias("hi"))
-        ly.overwrite_layer(observed, root, contract)
-        m = seen.get
-    finally:
-        frame.unpersist()
+    if not is_stored:
+        frame = stored(frame, contract.name)
+    checks = qa.enforce(qa.contract_null_report(frame, contract))
+    seen = Observation(f"{contract.name}_written")
+    observed = frame.observe(seen, F.count(F.lit(1)).alias("n"), F.min("timestamp_utc").alias("lo"),
+                             F.max("timestamp_utc").alias("hi"))
+    ly.overwrite_layer(observed, root, contract)
+    m = seen.get
     return {"row_count": int(m["n"]), "min_timestamp": m["lo"], "max_timestamp": m["hi"],
             "fingerprint": qa.schema_fingerprint(ly.conform(frame, contract).schema),
             "null_checks": checks, "path": ly.layer_path(root, contract)}
@@ -73,15 +73,18 @@ def _gate_and_write(spark: SparkSession, frame: DataFrame, root: str,
 def ingest_load(spark: SparkSession, data_dir: str, root: str) -> dict:
     """Parse, quarantine, keep the newest delivery per reading, gate and write bronze load.
 
-    Also records each meter's area and station (from all of its landed lines),
-    which the silver job uses to pick the weather station.
+    Lines are deduplicated once; the table of current readings and the state that
+    streams merge into are both written from that.  Also records each meter's area
+    and station (from all of its landed lines), which the silver job uses to pick
+    the weather station.
     """
     use_utc(spark)
     lines = read_raw(spark, data_dir, "load_readings")
     quarantine_bad_readings(lines).write.mode("overwrite").parquet(f"{root}/bronze/load_quarantine")
-    info = _gate_and_write(spark, br.bronze_load(normalize_load(lines)), root, ct.BRONZE_LOAD)
-    refresh.replace_load_state(lines, root)
-    stations = wx.meter_areas(lines, read_raw(spark, data_dir, "grid_areas"))
+    newest = stored(refresh.newest_readings(normalize_load(lines)), "newest-readings")
+    info = _gate_and_write(spark, newest, root, ct.BRONZE_LOAD, is_stored=True)
+    refresh.replace_load_state(newest, lines, root)
+    stations = refresh.meter_stations_from_counts(spark, root, read_raw(spark, data_dir, "grid_areas"))
     stations.write.mode("overwrite").parquet(f"{root}/bronze/meter_stations")
     info["quarantined"] = spark.read.parquet(f"{root}/bronze/load_quarantine").count()
     return info
@@ -128,6 +131,62 @@ def backfill_area_load(spark: SparkSession, archives: DataFrame, root: str) -> D
     return ly.read_layer(spark, root, ct.AREA_LOAD)
 
 
+def _as_archives(fetched: DataFrame, first_id: int) -> DataFrame:
+    """Fetched windows in the form of landed archives, numbered from ``first_id`` by area and window."""
+    order = Window.orderBy("area_code", "window_no", "window_start")  # one row per fetched window, without its body
+    ids = fetched.select("area_code", "window_no", "window_start", (F.row_number().over(order) + (first_id - 1)).cast("long").alias("archive_id"))
+    return fetched.join(ids, ["area_code", "window_no", "window_start"]).withColumn("fetched_at", F.current_timestamp())
+
+
+def fetched_readings(fetched: DataFrame) -> DataFrame:
+    """One reading per area and time from fetched windows, and one row per window that failed.
+
+    Where requests overlap, the earliest one wins.
+    """
+    # Stored first, as every reading of the lazy input would fetch all windows again.
+    new = stored(_as_archives(stored(fetched, "fetched-windows"), 1), "fetched-archives")
+    decoded = ar.decode_load_archives(new).join(new.select(
+        "archive_id", "area_code", "window_no", "window_start", "window_end", "attempts", "http_status"), "archive_id")
+    first = F.min_by(F.struct("window_no", "attempts", "http_status", "load_mw"), F.struct("window_start", "archive_id", "load_mw"))
+    readings = (decoded.groupBy("area_code", "timestamp_utc", "region").agg(first.alias("_w"))
+                .select("area_code", "timestamp_utc", "region", "_w.*"))
+    return readings.unionByName(new.where("http_status <> 200").select("area_code", "window_no", "attempts", "http_status"),
+                                allowMissingColumns=True)
+
+
+def resume_backfill(spark: SparkSession, areas: DataFrame, archives: DataFrame, root: str, fetch: bf.Fetch,
+                    start: dt.datetime, end: dt.datetime, chunk_days: int = 28, concurrency: int = 4,
+                    pause_seconds: float = 0.0, sleep=time.sleep) -> DataFrame:
+    """Fetch only what no readable archive covers yet, and merge it into the area load table.
+
+    ``fetch(area, start, end)`` returns a status and a zipped extract.  Readings that the
+    table holds already stay.  Windows that still fail are reported in a table of their own
+    and don't end the job.  Returns the windows that were missing, with the number of earlier
+    attempts.
+    """
+    use_utc(spark)
+    try:
+        missing = stored(bf.missing_windows(areas, archives, ar.readable_archives(archives), start, end, chunk_days), "missing-windows")
+        fetched = stored(bf.fetch_windows(missing, fetch, concurrency, pause_seconds, sleep), "fetched-windows")
+        new = stored(_as_archives(fetched, (archives.agg(F.max("archive_id")).first()[0] or 0) + 1), "fetched-archives")
+        lines = stored(ar.split_archives(new), "fetched-lines")
+        readings = ar.area_readings(lines, new).withColumn("date", F.to_date("timestamp_utc"))
+        qa.require_columns(readings, ct.AREA_LOAD.required, ct.AREA_LOAD.name)
+        ly.upsert_layer(spark, readings, root, ct.AREA_LOAD, key=["region", "timestamp_utc"],
+                        newest_first=[F.col("archive_id")], incoming_unique=True)
+        failed_path = f"{root}/bronze/area_load_missing_windows"
+        failed = ar.failed_windows(lines, new).drop("attempts").join(
+            fetched.select("area_code", "window_start", "attempts"), ["area_code", "window_start"])
+        failed.write.mode("overwrite").parquet(failed_path)
+        info = {"windows": missing.count(), "failed_windows": spark.read.parquet(failed_path).count(),
+                "row_count": lines.where("error IS NULL").count()}
+    except Exception as exc:
+        append_audit(spark, root, "resume_backfill", "failed", {"error": str(exc)})
+        raise
+    append_audit(spark, root, "resume_backfill", "success", info)
+    return missing.drop("window_no")
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str, root: str, strict: bool = False,
                   hours: int = 2160, chunk_days: int = 28) -> DataFrame:
     """Land load (mandatory), demand and weather; report one row per source.

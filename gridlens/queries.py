@@ -7,6 +7,7 @@ only wire readers to operators; all logic lives in the operator modules.
 from __future__ import annotations
 
 import datetime as _dt
+import time as _time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -532,29 +533,28 @@ def backfill_windows(spark: SparkSession, data_dir: str, hours: int = 2160, chun
 
 def windowed_backfill_fetch(spark: SparkSession, data_dir: str, hours: int = 13200,
                             chunk_days: int = 28) -> DataFrame:
-    """Backfill every area's history from the landed fetch log, one reading per area and time.
+    """Backfill every area's history, with the landed fetch log as provider; one reading per area and time.
 
-    The plan covers the whole landed span (13,200 hours before the as-of time).  A
-    request that never succeeded gives one row with its last status and no reading.
+    The plan covers the whole landed span (13,200 hours before the as-of time).  Each of its
+    requests is made with retries and answered as it was when it landed.  A request that
+    never succeeded gives one row with its last status and no reading.
     """
     use_utc(spark)
-    ensure_checkpoint_dir(spark)
-    windows = bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days)
     archives = read_raw(spark, data_dir, "load_archives")
-    requests = bf.replay_archive_fetches(windows.select("area_code", "window_no", "window_start", "window_end"),
-                                         archives.drop("content")).checkpoint(eager=True)
-    served = requests.where("http_status = 200")
-    # Pick the served archives by id, so zip bodies are never shuffled or deduplicated.
-    ids = broadcast_if_small(served.select("archive_id").distinct())
-    decoded = ar.decode_load_archives(archives.join(ids, "archive_id", "left_semi"))
-    readings = (decoded.join(served, "archive_id")
-                .where((F.col("timestamp_utc") >= F.col("window_start")) & (F.col("timestamp_utc") < F.col("window_end")))
-                .groupBy("area_code", "window_no", "timestamp_utc", "region")
-                .agg(F.min_by(F.struct("archive_id", "http_status", "load_mw"),
-                              F.struct("req_start", "archive_id", "load_mw")).alias("_w"))
-                .select("area_code", "window_no", "timestamp_utc", "region", "_w.*"))
-    return readings.unionByName(requests.where("http_status <> 200 OR http_status IS NULL")
-                                .select("area_code", "window_no", "archive_id", "http_status"), allowMissingColumns=True)
+    windows = bf.requested_windows(bf.plan_windows(read_raw(spark, data_dir, "grid_areas"), AS_OF, hours, chunk_days), archives)
+    # The pauses of a live provider would only delay a replay.
+    return jb.fetched_readings(bf.fetch_windows(windows, bf.LandedResponses(archives), concurrency=16, sleep=lambda seconds: None))
+
+
+def resume_backfill(spark: SparkSession, data_dir: str, fetch: bf.Fetch | None = None) -> DataFrame:
+    """What is still missing of each area's load since 2025, after trying to fetch it.
+
+    Without a provider every request counts as unavailable, so the job reports all windows.
+    """
+    return jb.resume_backfill(
+        spark, read_raw(spark, data_dir, "grid_areas"), read_raw(spark, data_dir, "load_archives"), _workspace(spark),
+        fetch or (lambda area, start, end: (503, None)), _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc), AS_OF,
+        sleep=_time.sleep if fetch else lambda seconds: None)
 
 
 def area_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

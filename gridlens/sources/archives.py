@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.parsing import keep_rows, load_number, parse_load_time
+from gridlens.functions.parsing import WHITE_SPACE, keep_rows, load_number, parse_load_time
 
 TIME_COLUMN = "INTERVALSTARTTIME_GMT"
 AREA_COLUMN = "TAC_AREA_NAME"
@@ -89,6 +89,17 @@ def split_archives(archives: DataFrame) -> DataFrame:
     return fetched.select("archive_id", "content").mapInPandas(_split_batches, DECODED_SCHEMA)
 
 
+def readable_archives(archives: DataFrame) -> DataFrame:
+    """Ids of the fetched archives with a usable first CSV, however many lines it has."""
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            good = [not (lines := split_archive(i, bytes(c))) or lines[0][-1] is None for i, c in zip(batch["archive_id"], batch["content"])]
+            yield batch.loc[good, ["archive_id"]]
+
+    fetched = archives.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    return fetched.select("archive_id", "content").mapInPandas(check, "archive_id long")
+
+
 def decode_load_archives(archives: DataFrame, default_region: str = "CAISO") -> DataFrame:
     """Typed readings from the first CSV of each archive; lines that do not parse are dropped."""
     lines = split_archives(archives).where(F.col("error").isNull())
@@ -112,7 +123,7 @@ def area_readings(lines: DataFrame, archives: DataFrame) -> DataFrame:
     for the area it was requested for.
     """
     requested = archives.select("archive_id", "area_code", "window_start", "fetched_at")
-    named = F.btrim("raw_area", F.lit(" \t\n\r\x0b\x0c"))
+    named = F.btrim("raw_area", F.lit(WHITE_SPACE))
     typed = (lines.where(F.col("error").isNull()).join(requested, "archive_id")
              .select(F.when(F.col("has_area") & (named != ""), named).otherwise(F.col("area_code")).alias("region"),
                      parse_load_time(F.col("raw_time")).alias("timestamp_utc"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.contracts import TableContract
+from gridlens.session import stored
 
 
 def layer_path(root: str, contract: TableContract) -> str:
@@ -89,52 +90,51 @@ def replace_partitions(df: DataFrame, root: str, contract: TableContract) -> Non
      .partitionBy(*contract.partition_columns).parquet(layer_path(root, contract)))
 
 
-def in_partitions(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose partition value occurs in ``rows``.
+def in_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The table's rows whose partition value occurs in ``rows``.
 
     The values (dates, so a few thousand at most) become literals, which lets the
     scan skip all other partitions.
     """
     values = [r[0] for r in rows.select(column).distinct().collect()]
     known = F.col(column).isin([v for v in values if v is not None])
-    return stored.where(known | F.col(column).isNull() if None in values else known)
+    return table.where(known | F.col(column).isNull() if None in values else known)
 
 
 def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: TableContract,
-                 key: list[str], newest_first: list, incoming_unique: bool = False) -> str:
+                 key: list[str], newest_first: list, incoming_unique: bool = False,
+                 is_stored: bool = False) -> DataFrame:
     """Merge ``updates`` into the table by ``key``; the first row by ``newest_first`` wins.
 
+    Returns the rows written: the whole new content of every partition touched.
+
     With ``incoming_unique`` (the caller guarantees one update per key) a
-    table's first write skips the merge window and its shuffle.
+    table's first write skips the merge window and its shuffle.  With ``is_stored``
+    (the updates are read from storage, not computed) they aren't stored again.
 
     Only partitions that receive updates are read back, merged and rewritten.
-    The merged rows are checkpointed to the shared folder before the write, so
+    The merged rows are stored in the shared folder before the write, so
     the overwrite never reads the files it replaces, and a re-run with the
     same input writes the same rows.
     """
     path = layer_path(root, contract)
     incoming = conform(updates, contract)
     exists = _exists(spark, path)
-    if exists:
-        incoming = incoming.checkpoint(eager=True)  # read twice below
+    if not is_stored:
+        incoming = stored(incoming, "updates")  # read more than once
     merged = incoming.withColumn("_stored", F.lit(1))
     if incoming_unique and not exists:
-        (cluster_for_write(incoming, contract)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*contract.partition_columns).parquet(path))
-        return path
+        replace_partitions(incoming, root, contract)
+        return incoming
     if exists:
-        stored = spark.read.schema(contract.ddl()).parquet(path)
-        merged = merged.unionByName(in_partitions(stored, incoming, contract.partition_columns[0])
+        written = spark.read.schema(contract.ddl()).parquet(path)
+        merged = merged.unionByName(in_partitions(written, incoming, contract.partition_columns[0])
                                     .select(*contract.column_names).withColumn("_stored", F.lit(2)))
     # Ties on the ordering go to the incoming row, so a re-run replaces nothing it should keep.
     w = Window.partitionBy(*key).orderBy(*newest_first, "_stored")
     winners = (merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
                .drop("_rn", "_stored"))
-    if exists:
-        # The write below replaces files this plan reads; cut the lineage first.
-        winners = winners.checkpoint(eager=True)
-    (cluster_for_write(winners, contract)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*contract.partition_columns).parquet(path))
-    return path
+    # The write below replaces files this plan reads; cut the lineage first.
+    winners = stored(winners, "merged")
+    replace_partitions(winners, root, contract)
+    return winners

@@ -16,6 +16,12 @@ DEMAND_BODY = "struct<response: struct<data: array<map<string,string>>>>"
 WEATHER_BODY = "struct<results: array<struct<date: string, datatype: string, value: string>>>"
 
 
+def _parsed(body: str, shape: str) -> Column:
+    """The one JSON value of a body, or NULL; as an array item, it can't have other text after it."""
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{shape}>")
+    return F.when(F.size(items) == 1, items[0])
+
+
 def _has_key(items: Column, key: str) -> Column:
     return F.coalesce(F.exists(items, lambda m: F.map_contains_key(m, F.lit(key))), F.lit(False))
 
@@ -24,7 +30,7 @@ def _demand_fields(payloads: DataFrame) -> DataFrame:
     """Per payload: its items and the field names chosen from keys present in any item."""
     items = F.col("_j.response.data")
     return (payloads
-            .withColumn("_j", F.from_json("body", DEMAND_BODY))
+            .withColumn("_j", _parsed("body", DEMAND_BODY))
             .withColumns({
                 "_items": items,
                 "_value_key": F.when(_has_key(items, "value"), F.lit("value"))
@@ -77,7 +83,7 @@ def rejected_demand_payloads(payloads: DataFrame) -> DataFrame:
 
 def decode_weather_payloads(payloads: DataFrame) -> DataFrame:
     """One long row per observation item: time (UTC, to the second), measure as written, value."""
-    j = F.from_json("body", WEATHER_BODY)
+    j = _parsed("body", WEATHER_BODY)
     items = payloads.select("payload_id", "station_id", "requested_at",
                             F.posexplode(j["results"]).alias("item_pos", "_r"))
     return items.select(

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
 from gridlens.contracts import TableContract
+from gridlens.functions.parsing import WHITE_SPACE
 from gridlens.operators import forecasts as fc
 from gridlens.operators import marts as mt
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
 from gridlens.operators.sizing import broadcast_if_small
 from gridlens.schemas import DEMAND_PAYLOADS, FORECAST_HISTORY, LOAD_READINGS, WEATHER_PAYLOADS
-from gridlens.session import ensure_checkpoint_dir, use_utc
+from gridlens.session import ensure_checkpoint_dir, stored, use_utc
 from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load, quarantine_bad_readings
 from gridlens.sources.payloads import decode_demand_items, decode_weather_payloads, rejected_demand_payloads
@@ -100,12 +101,12 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 def area_counts(lines: DataFrame) -> DataFrame:
     """How many landed lines name each area, per meter."""
     return (lines.where(F.col("tac_area_name").isNotNull())
-            .groupBy("meter_id", F.trim("tac_area_name").alias("area_code")).agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("meter_id", F.btrim("tac_area_name", F.lit(WHITE_SPACE)).alias("area_code")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def replace_load_state(lines: DataFrame, root: str) -> None:
-    """Start the state that streams merge into from all lines landed so far."""
-    ly.overwrite_layer(newest_readings(normalize_load(lines)), root, LOAD_VERSIONS)
+def replace_load_state(newest: DataFrame, lines: DataFrame, root: str) -> None:
+    """Start the state that streams merge into from all lines landed so far and their newest readings."""
+    ly.overwrite_layer(newest, root, LOAD_VERSIONS)
     (area_counts(lines).withColumn("stream", F.lit("landed")).withColumn("batch_id", F.lit(0))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("stream", "batch_id").parquet(AREA_COUNTS_DIR.format(root=root)))
@@ -122,13 +123,12 @@ def merge_load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root:
         f"{root}/bronze/load_quarantine_stream/stream={stream}/batch_id={batch_id}")
     area_counts(lines).write.mode("overwrite").parquet(
         f"{AREA_COUNTS_DIR.format(root=root)}/stream={stream}/batch_id={batch_id}")
-    readings = newest_readings(normalize_load(lines)).checkpoint(eager=True)
-    ly.upsert_layer(spark, readings, root, LOAD_VERSIONS,
-                    key=["meter_id", "timestamp_utc"],
-                    newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")],
-                    incoming_unique=True)
-    current = ly.in_partitions(ly.read_layer(spark, root, LOAD_VERSIONS), readings, "date")
-    ly.replace_partitions(current, root, ct.BRONZE_LOAD)
+    readings = stored(newest_readings(normalize_load(lines)), "newest-readings")
+    merged = ly.upsert_layer(spark, readings, root, LOAD_VERSIONS,
+                             key=["meter_id", "timestamp_utc"],
+                             newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")],
+                             incoming_unique=True, is_stored=True)
+    ly.replace_partitions(merged, root, ct.BRONZE_LOAD)
     return lines.select("meter_id").distinct()
 
 
@@ -161,10 +161,11 @@ def stream_bronze_load(spark: SparkSession, source_path: str, root: str,
 
 
 def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_areas: DataFrame) -> None:
-    """Recompute silver for the given meters over their whole bronze history, then upsert.
+    """Recompute silver for the given meters over their whole bronze history, then write what changed.
 
     Clip bounds and backward fill depend on all of a series, so a touched
-    series is rebuilt whole; untouched series and dates are left as written.
+    series is rebuilt whole.  Only dates on which a rebuilt row differs from the
+    stored one are rewritten; all others are left as written.
     """
     bronze = current_bronze_load(spark, root).join(meters, "meter_id", "left_semi")
     features = tsx.hourly_features(tsx.resample_hourly(bronze).drop("n_readings"))
@@ -175,9 +176,26 @@ def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_a
     else:
         stations = meter_stations_from_counts(spark, root, grid_areas).join(meters, "meter_id", "left_semi")
         frame = wx.attach_weather(features, stations, weather, measures)
-    frame = frame.withColumn("date", F.to_date("timestamp_utc"))
-    ly.upsert_layer(spark, frame, root, ct.SILVER.with_measures(measures), key=["meter_id", "timestamp_utc"],
-                    newest_first=[F.lit(0)], incoming_unique=True)
+    contract = ct.SILVER.with_measures(measures)
+    frame = stored(ly.conform(frame.withColumn("date", F.to_date("timestamp_utc")), contract), "rebuilt-silver")
+    written = ly.read_layer(spark, root, contract, required=False)
+    if written is not None:
+        frame = ly.in_partitions(frame, changed_rows(frame, written.join(meters, "meter_id", "left_semi")), "date")
+    ly.upsert_layer(spark, frame, root, contract, key=["meter_id", "timestamp_utc"],
+                    newest_first=[F.lit(0)], incoming_unique=True, is_stored=True)
+
+
+def changed_rows(rebuilt: DataFrame, written: DataFrame) -> DataFrame:
+    """Rebuilt rows of which the table holds no equal one, to nine decimals.
+
+    Means over several readings may differ in the last bit from run to run.  Only
+    time, date and a digest of each row are shuffled.
+    """
+    values = [F.round(c, 9) if t == "double" else F.col(c) for c, t in rebuilt.dtypes]
+    # Nulls are skipped by the hash, so their places are hashed as well.
+    digest = F.xxhash64(*values, F.array(*(v.isNull() for v in values)))
+    key = ["meter_id", "timestamp_utc", "date", digest.alias("digest")]
+    return rebuilt.select(*key).join(written.select(*key), ["meter_id", "timestamp_utc", "date", "digest"], "left_anti")
 
 
 def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_areas: DataFrame,
@@ -251,12 +269,11 @@ def stream_bronze_demand(spark: SparkSession, source_path: str, root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected_demand_payloads(batch).write.mode("overwrite").parquet(
             f"{root}/bronze/demand_rejected_stream/batch_id={batch_id}")
-        newest = newest_demand(decode_demand_items(batch)).checkpoint(eager=True)
-        ly.upsert_layer(spark, newest, root, DEMAND_VERSIONS, key=["region", "timestamp_utc"],
-                        newest_first=[F.col("requested_at").desc(), F.col("payload_id").desc(),
-                                      F.col("item_pos")], incoming_unique=True)
-        current = ly.in_partitions(ly.read_layer(spark, root, DEMAND_VERSIONS), newest, "date")
-        ly.replace_partitions(current, root, ct.BRONZE_DEMAND)
+        newest = stored(newest_demand(decode_demand_items(batch)), "newest-demand")
+        merged = ly.upsert_layer(spark, newest, root, DEMAND_VERSIONS, key=["region", "timestamp_utc"],
+                                 newest_first=[F.col("requested_at").desc(), F.col("payload_id").desc(),
+                                               F.col("item_pos")], incoming_unique=True, is_stored=True)
+        ly.replace_partitions(merged, root, ct.BRONZE_DEMAND)
 
     run_available(read_stream(spark, source_path, DEMAND_PAYLOADS, max_files_per_trigger), handle,
                   f"{root}/stream/bronze_demand/_checkpoint")
@@ -274,11 +291,10 @@ def stream_bronze_weather(spark: SparkSession, source_path: str, root: str,
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = weather_sums(decode_weather_payloads(batch)).checkpoint(eager=True)
-        ly.upsert_layer(spark, sums, root, WEATHER_SUMS,
-                        key=["station_id", "timestamp_utc", "measure", "payload_id"], newest_first=[F.lit(0)],
-                        incoming_unique=True)
-        state = ly.in_partitions(ly.read_layer(spark, root, WEATHER_SUMS), sums, "date")
+        sums = stored(weather_sums(decode_weather_payloads(batch)), "weather-sums")
+        state = ly.upsert_layer(spark, sums, root, WEATHER_SUMS,
+                                key=["station_id", "timestamp_utc", "measure", "payload_id"], newest_first=[F.lit(0)],
+                                incoming_unique=True, is_stored=True)
         measures = stored_measures(spark, root)
         ly.replace_partitions(weather_means(state, measures), root, ct.BRONZE_WEATHER.with_measures(measures))
 

@@ -29,8 +29,9 @@ def test_time_forms(spark):
 def test_bad_times_are_null(spark):
     got = _one(spark, parse_load_time, [
         "2025-13-45T99:00:00-00:00", "2025-02-30T01:00:00Z", "", None, "TBD", "N/A",
-        " 2025-03-04T05:00:00Z", "2025-03-04T05:00", "20250304T05:00+0100"])
-    assert got == [None] * 9
+        " 2025-03-04T05:00:00Z", "2025-03-04T05:00", "20250304T05:00+0100",
+        "2025-03-04T05:00:00+00:00\n", "2025-03-04T05:00:00Z\n", "20250304T05:00-0000\n"])
+    assert got == [None] * 12
 
 
 def test_numbers(spark):

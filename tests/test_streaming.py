@@ -113,6 +113,39 @@ def test_stream_continues_a_batch_lake(spark, workdir):
         assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
 
+def test_late_correction_rewrites_only_changed_dates(spark, workdir):
+    # Made-up readings of two meters over 30 days; then one hour of one meter is restated within its usual range.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+    def line(delivery, meter, h, mw):
+        return (delivery, h + 1, meter, "\tEAST\n", (start + dt.timedelta(hours=h)).strftime("%Y-%m-%dT%H:%M:%SZ"), None, str(mw),
+                start + dt.timedelta(days=40 + delivery))
+
+    areas = spark.createDataFrame([("EAST", "E", "ST1", "UTC", "East")], "area_code string, respondent_code string, "
+                                  "station_id string, time_zone string, display_name string")
+    rows = [line(m, m, h, 500 + h % 24) for m in (1, 2) for h in range(720)]
+    spark.createDataFrame(rows, LOAD_READINGS).write.parquet(f"{workdir}/data/load_readings.parquet")
+    areas.write.parquet(f"{workdir}/data/grid_areas.parquet")
+    root = f"{workdir}/lake"
+    jobs.ingest_load(spark, f"{workdir}/data", root)
+    assert {r.area_code for r in spark.read.parquet(f"{root}/bronze/meter_stations").collect()} == {"EAST"}
+    jobs.build_silver(spark, root)
+
+    def files():
+        folder = ly.layer_path(root, ct.SILVER)
+        return {d: sorted(f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet")) for d in os.listdir(folder) if d.startswith("date=")}
+
+    before = files()
+    spark.createDataFrame([line(3, 1, 50, 511)], LOAD_READINGS).write.parquet(f"{workdir}/landing")
+    refresh.incremental_refresh(spark, f"{workdir}/landing", root, areas)
+    after = files()
+    # The hour itself, what lags behind it by up to a day, and by a week.
+    assert {d for d in after if after[d] != before[d]} == {"date=2026-01-03", "date=2026-01-04", "date=2026-01-10"}
+    assert len(after) == len(before) == 30
+    day = ly.read_layer(spark, root, ct.SILVER).where("date = '2026-01-03' AND hour = 2").orderBy("meter_id").collect()
+    assert [r.load_mw for r in day] == [511.0, 502.0]
+
+
 def test_demand_and_weather_streams_continue_a_batch_lake(spark, workdir):
     """Responses streamed after a batch ingest update the same bronze tables."""
     # Made-up responses of one region and one station.
