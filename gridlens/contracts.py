@@ -111,6 +111,15 @@ AREA_LOAD = TableContract(
     required=["timestamp_utc", "load_mw"],
 )
 
+SETTLED_FORECASTS = TableContract(
+    name="gold_settled_forecasts", database="gold", catalog_table="settled_forecasts",
+    columns=[("meter_id", "bigint"), ("horizon_hours", "int"), ("timestamp_utc", "timestamp"), ("target_utc", "timestamp"),
+             ("prediction_mw", "double"), ("published_mw", "double"), ("measured_mw", "double"), ("settled_mw", "double"),
+             ("abs_error", "double"), ("ape", "double"), ("date", "date")],
+    partition_columns=["date"],
+    required=["timestamp_utc", "prediction_mw"],
+)
+
 DAY_AHEAD = TableContract(
     name="gold_day_ahead", database="gold", catalog_table="forecast_day_ahead",
     columns=[("meter_id", "bigint"), ("timestamp_utc", "timestamp"), ("target_utc", "timestamp"),

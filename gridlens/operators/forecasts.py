@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.errors import absolute_error, nan_to_null
+from gridlens.functions.errors import absolute_error, nan_to_null, signed_ape
+from gridlens.operators.timeseries import RESAMPLE_HOURLY_SQL
 
 FORECAST_KEY = ["meter_id", "horizon_hours", "timestamp_utc"]
 
@@ -31,6 +32,22 @@ def current_forecasts(history: DataFrame) -> DataFrame:
         "published_at", F.to_date("timestamp_utc").alias("date"))
 
 
+def settle(current: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Current forecasts with the load measured since, and their errors against it.
+
+    What was measured replaces the target known at publishing, late corrections included;
+    where nothing was measured the published target stays.
+    """
+    target_hour = F.col("timestamp_utc") + F.col("horizon_hours") * F.expr("INTERVAL 1 HOUR")
+    measured = hourly.select("meter_id", F.col("timestamp_utc").alias("_hour"), F.col("load_mw").alias("measured_mw"))
+    rows = (current.withColumn("target_utc", target_hour).withColumn("_hour", F.date_trunc("hour", "target_utc"))
+            .join(measured, ["meter_id", "_hour"], "left").withColumn("settled_mw", F.coalesce("measured_mw", "target_mw")))
+    y, p = F.col("settled_mw"), F.col("prediction_mw")
+    return rows.select("meter_id", "horizon_hours", "timestamp_utc", "target_utc", "prediction_mw",
+                       F.col("target_mw").alias("published_mw"), "measured_mw", "settled_mw",
+                       absolute_error(y, p).alias("abs_error"), signed_ape(y, p).alias("ape"))
+
+
 def latest_forecasts(current: DataFrame, horizon: int = 24, n: int = 24) -> DataFrame:
     """Each meter's last ``n`` scored forecasts at ``horizon``, with absolute errors."""
     w = Window.partitionBy("meter_id").orderBy(F.col("timestamp_utc").desc())
@@ -72,6 +89,16 @@ FROM forecast_history
 QUALIFY row_number() OVER (PARTITION BY meter_id, horizon_hours, timestamp_utc ORDER BY published_at DESC) = 1
 """
 
+SETTLED_FORECASTS_SQL = f"""
+SELECT c.meter_id, horizon_hours, c.timestamp_utc, c.timestamp_utc + horizon_hours * INTERVAL 1 HOUR AS target_utc,
+       prediction_mw, target_mw AS published_mw, h.load_mw AS measured_mw, coalesce(h.load_mw, target_mw) AS settled_mw,
+       abs(settled_mw - prediction_mw) AS abs_error,
+       CASE WHEN settled_mw <> 0 THEN abs(settled_mw - prediction_mw) / settled_mw END AS ape
+FROM ({CURRENT_FORECASTS_SQL}) c
+LEFT JOIN ({RESAMPLE_HOURLY_SQL}) h ON h.meter_id = c.meter_id
+  AND h.timestamp_utc = date_trunc('hour', c.timestamp_utc + horizon_hours * INTERVAL 1 HOUR)
+"""
+
 LATEST_FORECASTS_SQL = f"""
 SELECT meter_id, horizon_hours, timestamp_utc, target_mw, prediction_mw, baseline_prediction_mw,
        is_peak_hour, abs(target_mw - prediction_mw) AS abs_error

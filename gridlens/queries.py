@@ -16,6 +16,7 @@ from gridlens import contracts as ct
 from gridlens.functions.calendar import calendar_columns
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
+from gridlens.operators import hindsight as hs
 from gridlens.operators import marts as mt
 from gridlens.operators import metrics as mx
 from gridlens.operators import models as md
@@ -513,6 +514,30 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ck.source_freshness(spark, root, AS_OF)
 
 
+# --- hindsight, settlement and areas -------------------------------------------
+
+
+def lookahead_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.lookahead_free_features(_hourly(spark, data_dir))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.forecast_ranges(_current(spark, data_dir))
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecasts, _ = _forecast_inputs(spark, data_dir)
+    return pb.settle_forecasts(spark, forecasts, _hourly(spark, data_dir), _workspace(spark)).drop("date")
+
+
+def area_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mx.area_quality(_current(spark, data_dir))
+
+
+def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rn.coincident_peaks(_features(spark, data_dir), _meter_stations(spark, data_dir), read_raw(spark, data_dir, "grid_areas"))
+
+
 # --- archives, backfill and catalog -------------------------------------------
 
 

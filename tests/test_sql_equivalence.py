@@ -7,6 +7,7 @@ from gridlens import contracts as ct
 from gridlens import queries as q
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
+from gridlens.operators import hindsight as hs
 from gridlens.operators import marts as mt
 from gridlens.operators import metrics as mx
 from gridlens.operators import profiles as pf
@@ -77,6 +78,11 @@ CASES = [
     (q.weather_load_response, rn.WEATHER_RESPONSE_SQL),
     (q.forecast_drift_report, rv.WEEKLY_DRIFT_SQL),
     (q.champion_review, rv.CHAMPION_REVIEW_SQL),
+    (q.lookahead_free_features, hs.LOOKAHEAD_FREE_FEATURES_SQL),
+    (q.forecast_ranges, hs.FORECAST_RANGES_SQL),
+    (q.settle_forecasts, fc.SETTLED_FORECASTS_SQL),
+    (q.area_forecast_quality, mx.AREA_QUALITY_SQL),
+    (q.coincident_peaks, rn.COINCIDENT_PEAKS_SQL),
     (q.streaming_demand_ingest, br.BRONZE_DEMAND_SQL),
     (q.streaming_weather_ingest, br.BRONZE_WEATHER_SQL),
 ]
