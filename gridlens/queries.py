@@ -34,7 +34,7 @@ from gridlens.plans import checks as ck
 from gridlens.plans import jobs as jb
 from gridlens.plans import publish as pb
 from gridlens.plans.audit import append_audit, read_audit
-from gridlens.session import ensure_checkpoint_dir, scratch_path, use_utc
+from gridlens.session import ensure_checkpoint_dir, scratch_path, stored, use_utc
 from gridlens.sources import archives as ar
 from gridlens.sources import backfill as bf
 from gridlens.sources import layers as ly
@@ -414,6 +414,16 @@ def boosted_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.holdout_forecast(split, models)
 
 
+def weather_model_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do weather measures improve the load model?  Both models see the same rows, those without weather too."""
+    weather = hourly_weather(spark, data_dir)
+    measures = [c for c in weather.columns if c not in ("station_id", "timestamp_utc")]
+    stations = broadcast_if_small(_meter_stations(spark, data_dir).select("meter_id", "station_id"))
+    rows = (_split_rows(spark, data_dir).join(stations, "meter_id", "left")
+            .join(broadcast_if_small(weather), ["station_id", "timestamp_utc"], "left"))
+    return md.weather_trial(stored(rows, "trial-rows"), measures, HORIZONS)
+
+
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jb.forecast_day_ahead(spark, _features(spark, data_dir), _workspace(spark))
 
