@@ -43,6 +43,7 @@ from gridlens.sources.catalog import register_tables
 from gridlens.sources.load_lines import normalize_load as _normalize
 from gridlens.sources.load_lines import quarantine_bad_readings as _quarantine
 from gridlens.sources.raw import read_raw
+from gridlens.streaming import freshness as fr
 from gridlens.streaming import refresh as st
 
 # Report parameters: the as-of time of the landed tables, the published horizon
@@ -633,6 +634,11 @@ def streaming_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stream_risk_windows(spark, _landed(data_dir, "forecast_history"), _workspace(spark), AS_OF)
 
 
+def freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source's series fell silent for over two hours, and for over six."""
+    return fr.watch_freshness(spark, *(_landed(data_dir, t) for t in ("load_readings", "demand_payloads", "weather_payloads")), _workspace(spark))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _workspace(spark)
     jb.ingest_weather(spark, data_dir, root)

@@ -27,7 +27,7 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in contract.columns])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,7 +38,7 @@ def read_layer(spark: SparkSession, root: str, contract: TableContract,
                required: bool = True) -> DataFrame | None:
     """Read a layer table; a missing required table is an error, else None."""
     path = layer_path(root, contract)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if required:
             raise FileNotFoundError(f"{contract.name} is missing at {path}")
         return None
@@ -119,7 +119,7 @@ def upsert_layer(spark: SparkSession, updates: DataFrame, root: str, contract: T
     """
     path = layer_path(root, contract)
     incoming = conform(updates, contract)
-    exists = _exists(spark, path)
+    exists = path_exists(spark, path)
     if not is_stored:
         incoming = stored(incoming, "updates")  # read more than once
     merged = incoming.withColumn("_stored", F.lit(1))

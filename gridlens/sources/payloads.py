@@ -87,7 +87,7 @@ def decode_weather_payloads(payloads: DataFrame) -> DataFrame:
     items = payloads.select("payload_id", "station_id", "requested_at",
                             F.posexplode(j["results"]).alias("item_pos", "_r"))
     return items.select(
-        "payload_id", "station_id",
+        "payload_id", "station_id", "requested_at",
         parse_naive_utc(F.col("_r.date")).alias("timestamp_utc"),
         F.col("_r.datatype").alias("datatype"),
         F.col("_r.value").try_cast("double").alias("value"))

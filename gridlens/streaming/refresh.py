@@ -24,6 +24,7 @@ from gridlens.operators import marts as mt
 from gridlens.operators import timeseries as tsx
 from gridlens.operators import weather as wx
 from gridlens.operators.sizing import broadcast_if_small
+from gridlens.plans.audit import append_audit
 from gridlens.schemas import DEMAND_PAYLOADS, FORECAST_HISTORY, LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.session import ensure_checkpoint_dir, stored, use_utc
 from gridlens.sources import layers as ly
@@ -59,25 +60,35 @@ RECENT_FORECASTS = TableContract(
 
 
 def run_available(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  root: str, job_name: str) -> None:
     """Process everything landed so far in micro-batches, then stop; progress is checkpointed.
 
+    Every run appends an audit row with its batches and input rows, also on failure.
+
     Each micro-batch is persisted while its handler runs, because handlers
     read it more than once (quarantine, counts, merge); the landed files are
     then scanned once per batch.
     """
+    seen = {"batches": 0, "input_rows": 0}
+
     def persisted(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            seen["input_rows"] += batch.count()
             handler(batch, batch_id)
+            seen["batches"] += 1
         finally:
             batch.unpersist()
 
-    query = (source.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    spark = source.sparkSession
+    try:
+        query = (source.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    except Exception as exc:
+        append_audit(spark, root, job_name, "failed", {**seen, "error": str(exc)})
+        raise
+    append_audit(spark, root, job_name, "success", seen)
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -156,7 +167,7 @@ def stream_bronze_load(spark: SparkSession, source_path: str, root: str,
         merge_load_batch(spark, batch, batch_id, root, "bronze_load")
 
     run_available(read_stream(spark, source_path, LOAD_READINGS, max_files_per_trigger), handle,
-                  f"{root}/stream/bronze_load/_checkpoint")
+                  f"{root}/stream/bronze_load/_checkpoint", root, "stream_bronze_load")
     return current_bronze_load(spark, root)
 
 
@@ -209,7 +220,7 @@ def incremental_refresh(spark: SparkSession, source_path: str, root: str, grid_a
         refresh_silver_for(spark, root, touched, grid_areas)
 
     run_available(read_stream(spark, source_path, LOAD_READINGS, max_files_per_trigger), handle,
-                  f"{root}/stream/silver/_checkpoint")
+                  f"{root}/stream/silver/_checkpoint", root, "stream_silver")
     return ly.read_layer(spark, root, with_stored_measures(spark, root, ct.SILVER))
 
 
@@ -276,7 +287,7 @@ def stream_bronze_demand(spark: SparkSession, source_path: str, root: str,
         ly.replace_partitions(merged, root, ct.BRONZE_DEMAND)
 
     run_available(read_stream(spark, source_path, DEMAND_PAYLOADS, max_files_per_trigger), handle,
-                  f"{root}/stream/bronze_demand/_checkpoint")
+                  f"{root}/stream/bronze_demand/_checkpoint", root, "stream_bronze_demand")
     return ly.read_layer(spark, root, ct.BRONZE_DEMAND)
 
 
@@ -299,7 +310,7 @@ def stream_bronze_weather(spark: SparkSession, source_path: str, root: str,
         ly.replace_partitions(weather_means(state, measures), root, ct.BRONZE_WEATHER.with_measures(measures))
 
     run_available(read_stream(spark, source_path, WEATHER_PAYLOADS, max_files_per_trigger), handle,
-                  f"{root}/stream/bronze_weather/_checkpoint")
+                  f"{root}/stream/bronze_weather/_checkpoint", root, "stream_bronze_weather")
     return ly.read_layer(spark, root, with_stored_measures(spark, root, ct.BRONZE_WEATHER))
 
 
@@ -315,7 +326,7 @@ def stream_forecast_upsert(spark: SparkSession, source_path: str, root: str,
                         key=fc.FORECAST_KEY, newest_first=[F.col("published_at").desc()], incoming_unique=True)
 
     run_available(read_stream(spark, source_path, FORECAST_HISTORY, max_files_per_trigger), handle,
-                  f"{root}/stream/forecast_history/_checkpoint")
+                  f"{root}/stream/forecast_history/_checkpoint", root, "stream_forecast_history")
     return ly.read_layer(spark, root, ct.FORECAST_HISTORY_GOLD)
 
 
@@ -332,7 +343,7 @@ def stream_risk_windows(spark: SparkSession, source_path: str, root: str, as_of:
                         newest_first=[F.col("published_at").desc()])
 
     run_available(read_stream(spark, source_path, FORECAST_HISTORY, max_files_per_trigger), handle,
-                  f"{root}/stream/risk_windows/_checkpoint")
+                  f"{root}/stream/risk_windows/_checkpoint", root, "stream_risk_windows")
     state = ly.read_layer(spark, root, RECENT_FORECASTS, required=False)
     if state is None:
         state = spark.createDataFrame([], RECENT_FORECASTS.ddl())

@@ -22,6 +22,7 @@ from gridlens.operators import weather as wx
 from gridlens.sources import backfill as bf
 from gridlens.sources import load_lines as ll
 from gridlens.sources import payloads as pl
+from gridlens.streaming import freshness as fr
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -83,6 +84,7 @@ CASES = [
     (q.settle_forecasts, fc.SETTLED_FORECASTS_SQL),
     (q.area_forecast_quality, mx.AREA_QUALITY_SQL),
     (q.coincident_peaks, rn.COINCIDENT_PEAKS_SQL),
+    (q.freshness_alerts, fr.FRESHNESS_ALERTS_SQL),
     (q.streaming_demand_ingest, br.BRONZE_DEMAND_SQL),
     (q.streaming_weather_ingest, br.BRONZE_WEATHER_SQL),
 ]

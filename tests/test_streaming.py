@@ -4,12 +4,14 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 import datetime as dt
 from gridlens.plans import jobs
+from gridlens.plans.audit import read_audit
 from gridlens.schemas import DEMAND_PAYLOADS, LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
-from gridlens.streaming import refresh
+from gridlens.streaming import freshness, refresh
 from gridlens import contracts as ct
 from gridlens.operators import bronze as br
 from gridlens.operators import forecasts as fc
@@ -179,3 +181,43 @@ def test_demand_and_weather_streams_continue_a_batch_lake(spark, workdir):
     assert [r.demand_mw for r in got] == [10.0, 21.0, 22.0]
     got = ly.read_layer(spark, root, ct.BRONZE_WEATHER).orderBy("timestamp_utc").collect()
     assert [r.hourlywindspeed for r in got] == [4.0, 6.0, 8.0]
+
+
+def test_freshness_alerts_come_once_across_batches_and_restarts(spark, data_root, workdir):
+    """Runs that stop half-way and continue give the alerts of one run over everything."""
+    data = f"{data_root}/odd"
+    tables = {"load_readings": "fetched_at", "demand_payloads": "requested_at", "weather_payloads": "requested_at"}
+    half = sorted(t for name, c in tables.items() for t in pq.read_table(f"{data}/{name}.parquet", columns=[c])[c].to_pylist())
+    half = half[len(half) // 2]
+    for name, landed in tables.items():
+        table = pq.read_table(f"{data}/{name}.parquet").sort_by(landed)
+        early = sum(t <= half for t in table[landed].to_pylist())
+        for part, rows in (("early", table.slice(0, early)), ("late", table.slice(early))):
+            os.makedirs(f"{workdir}/{part}/{name}")
+            pq.write_table(rows, f"{workdir}/{part}/{name}/{part}.parquet")
+        os.makedirs(f"{workdir}/landing/{name}")
+    root = f"{workdir}/lake"
+    paths = [f"{workdir}/landing/{name}" for name in tables]
+    seen = []
+    for part in ("early", "early", "late"):
+        for name in tables:
+            if not os.path.exists(f"{workdir}/landing/{name}/{part}.parquet"):
+                os.link(f"{workdir}/{part}/{name}/{part}.parquet", f"{workdir}/landing/{name}/{part}.parquet")
+        seen.append(sorted(tuple(r) for r in freshness.watch_freshness(spark, *paths, root).collect()))
+    once = freshness.watch_freshness(spark, *(f"{data}/{name}*.parquet" for name in tables), f"{workdir}/other")
+    assert seen[0] == seen[1] and set(seen[0]) < set(seen[2]) and seen[2] == sorted(tuple(r) for r in once.collect())
+    written = spark.read.parquet(f"{root}/ops/freshness/alerts").drop("part")
+    assert written.count() == len(seen[2])
+    runs = [json.loads(r.detail) for r in read_audit(spark, root).where("job_name = 'watch_freshness'").orderBy("run_ts_utc").collect()]
+    assert [r["batches"] for r in runs] == [1, 0, 1] and runs[0]["input_rows"] > 0 == runs[1]["input_rows"]
+
+
+def test_failed_streams_are_audited(spark, data_root, workdir):
+    def fail(batch, batch_id):
+        raise ValueError("made-up fault")
+
+    source = refresh.read_stream(spark, f"{data_root}/odd/demand_payloads*.parquet", DEMAND_PAYLOADS)
+    with pytest.raises(Exception, match="made-up fault"):
+        refresh.run_available(source, fail, f"{workdir}/_checkpoint", workdir, "failing")
+    row = read_audit(spark, workdir).first()
+    assert (row.job_name, row.status) == ("failing", "failed") and json.loads(row.detail)["input_rows"] > 0
