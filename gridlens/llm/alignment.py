@@ -92,21 +92,27 @@ def _encode(vocabulary: str, model: bytes):
     def run(batches):
         first, tokens = byte_bpe(plain), _byte_tokens(vocabulary)
         second, pieces = _byte_pieces(model)
+        types = [_id_type(side) for side in (tokens, pieces)]
         for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
+            for lo in range(0, batch.num_rows, 50):
+                part = batch.slice(lo, 50)
                 ids = []
                 for text in part["text"].to_pylist():
                     whole = f" {text}".encode()
                     a, b = (first(f" {text}"), second.encode(text, num_threads=1)) if text else ([], [])
                     same = b"".join([tokens[i] for i in a]) == whole == b"".join([pieces[i] for i in b])
-                    ids.append((np.array(a, np.int32), np.array(b, np.int32)) if same else (np.zeros(0, np.int32),) * 2)
-                lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, side)]), pa.int32()),
-                                                  pa.array(np.concatenate(side))) for side in zip(*ids)]
-                yield pa.RecordBatch.from_arrays([part["row"], part["id"], *lists], ["row", "id", "a_ids", "b_ids"])
+                    a, b = (a, b) if same else ([], [])
+                    ids.append((len(a), len(b), *(np.array(x, t).tobytes() for x, t in zip((a, b), types))))
+                columns = [pa.array(c, t) for c, t in zip(zip(*ids), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([part["row"], part["id"], *columns], ["row", "id", "n_a", "n_b", "a_ids", "b_ids"])
     return run
 
 
+def _id_type(vocabulary: list) -> np.dtype:
+    """The smallest type that holds every id of a vocabulary."""
+    return np.min_scalar_type(len(vocabulary))
+
+
 def align_documents(documents: DataFrame, vocabulary: str, model: bytes,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text with both tokenizers, once; the other functions of this module read the result.
@@ -116,13 +122,14 @@ def align_documents(documents: DataFrame, vocabulary: str, model: bytes,
     space too. Texts that are null or empty, or that either tokenizer changes, get no tokens.
 
     Returns one row per input row, repeated ones too: ``row`` (a number of its own),
-    ``id_col``, ``a_ids`` and ``b_ids``.
+    ``id_col``, the numbers of tokens ``n_a`` and ``n_b``, and their ids ``a_ids`` and
+    ``b_ids``, packed as unsigned integers of the smallest size that fits the vocabulary.
     """
     plain = documents.select(F.monotonically_increasing_id().alias("row"), id_in(id_col).alias("id"),
                              F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    tokens = settle(plain.mapInArrow(_encode(vocabulary, model), "row long, id long, a_ids array<int>, b_ids array<int>"),
+    tokens = settle(plain.mapInArrow(_encode(vocabulary, model), "row long, id long, n_a long, n_b long, a_ids binary, b_ids binary"),
                     "aligned-tokens", compression="zstd")
-    return tokens.select("row", id_out("id").alias(id_col), "a_ids", "b_ids")
+    return tokens.withColumn("id", id_out("id")).withColumnRenamed("id", id_col)
 
 
 class _Chunk:
@@ -130,8 +137,8 @@ class _Chunk:
 
     def __init__(self, batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]):
         self.row = batch["row"].to_numpy()
-        self.ids = [batch[c].flatten().to_numpy() for c in ("a_ids", "b_ids")]
-        self.first = [np.r_[0, np.cumsum(batch[c].value_lengths().to_numpy())] for c in ("a_ids", "b_ids")]
+        self.ids = [np.frombuffer(b"".join(batch[c].to_pylist()), _id_type(n)) for c, n in zip(("a_ids", "b_ids"), lengths)]
+        self.first = [np.r_[0, np.cumsum(batch[c].to_numpy())] for c in ("n_a", "n_b")]
         self.lengths = [n[i] for n, i in zip(lengths, self.ids)]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +157,7 @@ class _Chunk:
 
 def _chunks(batches, lengths):
     for batch in batches:
-        tokens = np.cumsum(batch["a_ids"].value_lengths().to_numpy(), dtype=np.int64)
+        tokens = np.cumsum(batch["n_a"].to_numpy())
         cuts = np.r_[0, np.flatnonzero(np.diff(tokens // _CHUNK_TOKENS)) + 1, batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             if hi > lo:
@@ -199,7 +206,7 @@ def token_groups(aligned: DataFrame, vocabulary: str, model: bytes) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(chunk.row), pa.array(n_groups), pa.array(links), pa.array(groups, pa.binary()).cast(pa.string())],
                                              ["row", "n_groups", "n_group_links", "groups"])
 
-    return aligned.select("row", "a_ids", "b_ids").mapInArrow(run, "row long, n_groups long, n_group_links long, groups string")
+    return aligned.select("row", "n_a", "n_b", "a_ids", "b_ids").mapInArrow(run, "row long, n_groups long, n_group_links long, groups string")
 
 
 def pair_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -225,7 +232,7 @@ def pair_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
                 held, size = [], 0
         yield flush()
 
-    counts = settle(aligned.select("row", "a_ids", "b_ids").mapInArrow(run, "a_id long, b_id long, links long")
+    counts = settle(aligned.select("row", "n_a", "n_b", "a_ids", "b_ids").mapInArrow(run, "a_id long, b_id long, links long")
                     .groupBy("a_id", "b_id").agg(F.sum("links").alias("links")), "pair-counts")
     # One row per id of the second vocabulary.
     most = counts.groupBy("b_id").agg(F.max("links").alias("most"))
@@ -271,7 +278,7 @@ def link_strength(aligned: DataFrame, counts: DataFrame, vocabulary: str, model:
                        np.r_[np.zeros(len(chunk.row), np.int64), times[rest]], *(np.r_[o, none] for o in own)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "pair", "times", "n_links", "n_best", "count_sum"])
 
-    parts = aligned.select("row", "a_ids", "b_ids").mapInArrow(
+    parts = aligned.select("row", "n_a", "n_b", "a_ids", "b_ids").mapInArrow(
         run, "row long, pair long, times long, n_links long, n_best long, count_sum long")
     rare = counts.where(F.col("links") <= often).select(pair, "links", F.col("best").cast("long").alias("best"))
     return (parts.join(rare, "pair", "left").groupBy("row").agg(

@@ -90,6 +90,5 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = alignment.pair_counts(aligned, *tokenizers)
     groups = alignment.token_groups(aligned, *tokenizers).select(
         "row", "n_groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
-    tokens = aligned.select("row", "doc_id", *(F.size(c).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"))))
-    return (tokens.join(groups, "row").join(alignment.link_strength(aligned, counts, *tokenizers), "row")
+    return (aligned.select("row", "doc_id", "n_a", "n_b").join(groups, "row").join(alignment.link_strength(aligned, counts, *tokenizers), "row")
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
