@@ -7,103 +7,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.packets import bucket_of, pack, unpack
-from gridlens.llm.storage import id_in, id_out, shuffle_width
-from gridlens.llm.words import WordTable, mix, text_chunks
+from gridlens.llm.storage import id_in, id_out, settle
+from gridlens.llm.words import WordTable, text_chunks
 
+_GRAM = "row long, id long, n int, gram long, times long, places array<int>"
+# At most this many n-grams travel by broadcast (16 bytes each): those of the most documents.
+_BROADCAST_GRAMS = 500_000
 
-def _tables(documents: pa.Table):
-    """Word tables of a block's documents with their ids, a few megabytes of text at a time."""
-    for ids, texts in text_chunks(documents.select(["id", "text"]).to_batches()):
-        yield ids, WordTable(texts)
 
+def _explode(order: int):
+    """One row per document and distinct n-gram: how often and at which words it ends.
 
-def _grams(table: WordTable, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of every run of ``n`` words; the empty run hashes to zero."""
-    if not n:
-        return np.arange(len(table)), np.zeros(len(table), np.uint64)
-    at = np.flatnonzero(table.whole(n))
-    return at, table.runs(n)[at]
-
-
-def _add(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum counts of equal n-grams; sorted by n-gram."""
-    gram, count = np.concatenate(grams), np.concatenate(counts)
-    order = np.argsort(gram, kind="stable")
-    gram, count = gram[order], count[order]
-    at = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]]) if len(gram) else np.zeros(0, np.int64)
-    return gram[at], np.add.reduceat(count, at) if len(at) else count
-
-
-def _block_counts(documents: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    found = [np.unique(_grams(table, n)[1], return_counts=True) for _, table in _tables(documents) for n in range(order + 1)]
-    return _add([np.zeros(0, np.uint64), *(g for g, _ in found)], [np.zeros(0, np.int64), *(c for _, c in found)])
-
-
-def _count(order: int, buckets: int):
-    """Counts of a block's n-grams, dealt by hash."""
-    def run(key: tuple[pa.Scalar, ...], documents: pa.Table) -> pa.Table:
-        gram, count = _block_counts(documents, order)
-        bucket = bucket_of(gram, buckets)
-        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(gram)] if len(gram) else [0]
-        parts = list(zip(cuts, cuts[1:]))
-        return pa.table({"bucket": pa.array([int(bucket[a]) for a, _ in parts], pa.int32()),
-                         "block": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-                         "data": pa.array([pack(gram[a:b], count[a:b]) for a, b in parts], pa.binary())})
+    The n-gram of no words stands for the document itself and occurs once per word.
+    """
+    def run(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            for rows, texts in text_chunks([batch.select(["row", "text"])], 1 << 20):
+                at = np.searchsorted(batch["row"].to_numpy(), rows)
+                table = WordTable(texts)
+                yield _rows(rows, ids[at], 0, np.arange(len(rows)), np.zeros(len(rows), np.int64),
+                            np.diff(table.first)[:len(rows)], np.zeros(0, np.int64), np.zeros(len(rows), np.int64))
+                for n in range(1, order + 1):
+                    start = np.flatnonzero(table.whole(n))
+                    owner, gram = table.text[start], table.runs(n)[start].view(np.int64)
+                    by = np.lexsort((gram, owner))
+                    owner, gram, place = owner[by], gram[by], (start - table.first[table.text[start]] + n - 1)[by]
+                    first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (gram[1:] != gram[:-1])][:len(by)])
+                    times = np.diff(np.r_[first, len(by)])
+                    yield _rows(rows, ids[at], n, owner[first], gram[first], times, place, times)
     return run
 
 
-def _total(counted: pa.Table) -> pa.Table:
-    """Corpus counts of a bucket's n-grams, sent back to each block that shares them with another."""
-    blocks = np.array(counted["block"].to_pylist())
-    columns = [unpack(data)[0] for data in counted["data"].to_pylist()]
-    gram, count = (np.concatenate(c) for c in zip(*columns))
-    block = np.repeat(blocks, [len(c[0]) for c in columns])
-    order = np.argsort(gram, kind="stable")
-    at = np.flatnonzero(np.r_[True, np.diff(gram[order]) != 0])
-    size = np.diff(np.r_[at, len(gram)])
-    total, shared = np.repeat(np.add.reduceat(count[order], at), size), np.repeat(size > 1, size)
-    order, total = order[shared], total[shared]
-    by_block = np.argsort(block[order], kind="stable")
-    gram, total, block = gram[order][by_block], total[by_block], block[order][by_block]
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(gram)] if len(gram) else [0]
-    parts = list(zip(cuts, cuts[1:]))
-    return pa.table({"block": pa.array([int(block[a]) for a, _ in parts], pa.int32()),
-                     "data": pa.array([pack(gram[a:b], total[a:b]) for a, b in parts], pa.binary())})
-
-
-def _score(order: int, discount: float):
-    def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        gram, total = _block_counts(documents, order)
-        for data in answers["data"].to_pylist():
-            (known, corpus), _ = unpack(data)
-            total[np.searchsorted(gram, known)] = corpus
-        ids, words, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        for owner, table in _tables(documents):
-            size = np.diff(table.first)
-            elsewhere = []  # by order: count in other documents of the n-gram that ends at each word
-            for n in range(order + 1):
-                at, hashes = _grams(table, n)
-                own = mix(hashes + table.text[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-                _, where, times = np.unique(own, return_inverse=True, return_counts=True)
-                count = np.zeros(len(table), np.int64)
-                count[at + max(n, 1) - 1] = total[np.searchsorted(gram, hashes)] - times[where]
-                elsewhere.append(count)
-            every = np.maximum(elsewhere[0], 1)
-            place = np.arange(len(table)) - table.first[table.text]
-            log = -np.log(every) + np.log(discount)  # a word found nowhere else
-            for n in range(1, order + 1):
-                before = every if n == 1 else np.r_[1, elsewhere[n - 1][:-1]]
-                seen = elsewhere[n] > 0
-                steps = np.minimum(order, place + 1) - n
-                log[seen] = np.log(elsewhere[n][seen] / before[seen]) + steps[seen] * np.log(discount)
-                log[~seen & (n == 1)] += np.maximum(steps, 0)[~seen & (n == 1)] * np.log(discount)
-            sums = np.bincount(table.text, log, len(owner))[:len(owner)] if len(table) else np.zeros(len(owner))
-            ids.append(owner)
-            words.append(size[:len(owner)])
-            scores.append(sums)
-        return pa.table({"id": pa.array(np.concatenate(ids), pa.int64()), "n_words": pa.array(np.concatenate(words), pa.int64()),
-                         "log_score": pa.array(np.concatenate(scores), pa.float64())})
+def _rows(rows, ids, n, owner, gram, times, places, sizes) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(places, pa.int32()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows[owner]), pa.array(ids[owner]), pa.array(np.full(len(owner), n, np.int32)), pa.array(gram),
+         pa.array(times, pa.int64()), lists], ["row", "id", "n", "gram", "times", "places"])
+
+
+def _sum(order: int, discount: float):
+    """Add up the scores of all words from the n-grams that other documents have too."""
+    def score(words: int, every: int, found: list[dict]) -> float:
+        elsewhere = np.zeros((order + 1, words + 1), np.int64)  # by n and place; one place more for the start
+        elsewhere[0] = max(every, 1)
+        for gram in found:
+            elsewhere[gram["n"], np.array(gram["places"], np.int64) + 1] = gram["elsewhere"]
+        longest = np.minimum(order, np.arange(words) + 1)
+        log = longest * np.log(discount) - np.log(max(every, 1))  # a word found nowhere else
+        for n in range(1, order + 1):
+            seen = np.flatnonzero(elsewhere[n, 1:])
+            before = elsewhere[n - 1, seen]
+            log[seen] = np.log(elsewhere[n, seen + 1] / before) + (longest[seen] - n) * np.log(discount)
+        return float(log.sum())
+
+    def run(batches):
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 100):
+                part = batch.slice(lo, 100)
+                values = [score(*r) for r in zip(*(part[c].to_pylist() for c in ("n_words", "every", "found")))]
+                yield pa.RecordBatch.from_arrays([part["id"], part["n_words"], pa.array(values, pa.float64())], ["id", "n_words", "log_score"])
     return run
 
 
@@ -116,22 +79,31 @@ def backoff_scores(documents: DataFrame, order: int = 2, discount: float = 0.4,
     cover the whole corpus less the document itself, else each text would vouch for itself;
     a word found nowhere else scores as one occurrence, discounted once more.
 
-    Documents are dealt to blocks. Each block sends one count per distinct n-gram to the
-    bucket of its hash; the totals go back to the blocks that share the n-gram, where they
-    join the n-grams of the texts and are summed per document. So a frequent n-gram costs
-    one row per block, however many documents have it.
+    Texts explode into one row per distinct n-gram. Their counts are summed by hash, and the
+    table of n-grams that several documents share is joined back to the exploded rows: the
+    most frequent ones by broadcast, as a single key could hold a row of every document, and
+    all others by hash. Each document then adds up its words.
 
     Returns one row per input row: ``id_col``, ``n_words``, ``log_score`` (natural log, summed)
-    and ``mean_log_score`` (null without words). A null text has no words.
+    and ``mean_log_score`` (null without words). A null text has no words. The input is read
+    three times, so pass a stored table.
     """
-    width = shuffle_width(documents)
-    blocks = 2 * width
-    dealt = (documents.select(id_in(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-             .repartition(width, "block"))
-    counted = dealt.groupBy("block").applyInArrow(_count(order, blocks), "bucket int, block int, data binary")
-    totals = counted.groupBy("bucket").applyInArrow(_total, "block int, data binary")
-    scores = (dealt.groupBy("block").cogroup(totals.groupBy("block"))
-              .applyInArrow(_score(order, discount), "id long, n_words long, log_score double"))
+    plain = documents.select(F.monotonically_increasing_id().alias("row"), id_in(id_col).alias("id"),
+                             F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    grams = plain.mapInArrow(_explode(order), _GRAM)
+    counts = settle(grams.groupBy("n", "gram").agg(F.sum("times").alias("total"), F.count("*").alias("holders"))
+                    .where("holders > 1 OR n = 0"), "gram-counts")
+    # Fewer than _BROADCAST_GRAMS n-grams can have more holders than this.
+    often = (counts.agg(F.sum("holders")).first()[0] or 0) // _BROADCAST_GRAMS
+    frequent = (F.col("holders") > often) | (F.col("n") == 0)
+    key = ["n", "gram"]
+    known = (grams.join(F.broadcast(counts.where(frequent).drop("holders")), key)
+             .unionByName(grams.join(counts.where(~frequent).drop("holders"), key))
+             .withColumn("elsewhere", F.col("total") - F.col("times")).where("elsewhere > 0 OR n = 0"))
+    of_document = F.col("n") == 0
+    found = known.groupBy("row", "id").agg(
+        F.max(F.when(of_document, F.col("times"))).alias("n_words"), F.max(F.when(of_document, F.col("elsewhere"))).alias("every"),
+        F.collect_list(F.when(~of_document, F.struct("n", "places", "elsewhere"))).alias("found"))
+    scores = found.select("id", "n_words", "every", "found").mapInArrow(_sum(order, discount), "id long, n_words long, log_score double")
     return scores.select(id_out("id").alias(id_col), "n_words", "log_score",
                          F.try_divide("log_score", "n_words").alias("mean_log_score"))
