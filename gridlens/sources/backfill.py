@@ -217,31 +217,6 @@ def missing_windows(areas: DataFrame, archives: DataFrame, readable: DataFrame,
             .withColumn("window_no", (F.row_number().over(Window.partitionBy("area_code").orderBy("window_start")) - 1).cast("int")))
 
 
-# Equivalent SQL (DuckDB) over the views ``grid_areas`` and ``load_archives``, for the rows of
-# ``missing_windows``; it takes every archive with content as readable.
-MISSING_WINDOWS_SQL = """
-WITH bounds AS (SELECT TIMESTAMPTZ '2025-01-01 00:00:00+00' AS lo, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS hi),
-edges AS (
-  SELECT area_code, window_start AS s, window_end AS e FROM load_archives, bounds
-  WHERE http_status = 200 AND content IS NOT NULL AND window_start < window_end AND window_end > lo AND window_start < hi
-    AND area_code IN (SELECT area_code FROM grid_areas)
-  UNION ALL SELECT area_code, lo, lo FROM grid_areas, bounds
-  UNION ALL SELECT area_code, hi, hi FROM grid_areas, bounds
-), gaps AS (
-  SELECT area_code, max(e) OVER (PARTITION BY area_code ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gs,
-         least(s, hi) AS ge FROM edges, bounds
-), windows AS (
-  SELECT area_code, ge, unnest(generate_series(gs, ge, INTERVAL 28 DAY)) AS window_start FROM gaps WHERE gs < ge
-), cut AS (
-  SELECT area_code, window_start, least(window_start + INTERVAL 28 DAY, ge) AS window_end FROM windows WHERE window_start < ge
-)
-SELECT c.area_code, c.window_start, c.window_end, count(a.archive_id) AS failed_attempts
-FROM cut c LEFT JOIN load_archives a ON a.area_code = c.area_code AND a.window_start < a.window_end
-  AND a.window_start < c.window_end AND a.window_end > c.window_start
-GROUP BY ALL
-"""
-
-
 # Equivalent SQL (DuckDB) over the view ``grid_areas``: 2160 hours before 2026-07-01T00:00Z in 28-day windows.
 BACKFILL_WINDOWS_SQL = """
 SELECT area_code,
