@@ -18,32 +18,43 @@ from gridlens.llm.simhash import near_duplicates
 from gridlens.llm.storage import id_in, settle
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of the documents with the given ids; a null id is an id too."""
-    ids = ids.select(id_in("doc_id").alias("_document"))
-    return docs.withColumn("_document", id_in("doc_id")).join(ids, "_document", "left_semi")
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't use yet, in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _chosen(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of the documents with the given ids, which ``key`` holds too; a null id is an id too."""
+    return docs.withColumn(key, id_in("doc_id")).join(ids.select(id_in("doc_id").alias(key)), key, "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules accept."""
-    return _chosen(docs, judge_documents(docs).where("kept")).drop("_document")
+    key = _free(docs, "_document")
+    return _chosen(docs, judge_documents(docs).where("kept"), key).drop(key)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    return _chosen(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["_document", "text"]).drop("_document")
+    key = _free(docs, "_document")
+    return _chosen(docs, exact_duplicates(docs).where("kept"), key).dropDuplicates([key, "text"]).drop(key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _chosen(docs, near_duplicates(docs).where("doc_id <=> component_id")).drop("_document")
+    key = _free(docs, "_document")
+    return _chosen(docs, near_duplicates(docs).where("doc_id <=> component_id"), key).drop(key)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    mix = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(mix, docs["doc_id"].eqNullSafe(mix["_mixed"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    key, copies, copy = (_free(docs, name) for name in ("_mixed", "_copies", "_copy"))
+    mix = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    return (docs.join(mix, docs["doc_id"].eqNullSafe(mix[key]))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
