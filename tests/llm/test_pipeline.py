@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences."""
 
 import corpus_pipeline as cp
+from pyspark.sql import functions as F
 
 
 def test_stages(spark, documents, rows):
@@ -21,3 +22,13 @@ def test_stages(spark, documents, rows):
 def test_stages_accept_no_documents(spark, nothing):
     for name, stage in cp.STAGES:
         assert stage(spark, nothing, "").count() == 0
+
+
+def test_extra_columns_stay_whatever_their_names(spark, documents):
+    names = ["_document", "_Mixed", "_copies", "_copy", "copies", "kept", "component_id", "size", "run", "digest", "host"]
+    docs = documents.withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for name, stage in cp.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+        assert docs.where(" OR ".join(f"NOT {n} <=> concat('{n}', doc_id)" for n in names)).count() == 0
+    assert docs.columns == [*documents.columns, *names] and docs.count() > 0
+    assert cp.STAGES[-1][1](spark, docs, "").count() > 0
