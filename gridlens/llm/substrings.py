@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +16,32 @@ from gridlens.llm.words import WordTable, mix, text_chunks
 _SHINGLE = 3  # words of a minimiser
 
 
-def _windows(table: WordTable, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each window starts, and two independent 64-bit hashes of it."""
-    at = np.flatnonzero(table.whole(window))
-    return at, table.runs(window)[at], table.runs(window, seed=1)[at]
-
-
-def _repeated(one: np.ndarray, two: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Which windows a smaller owner has too.
+def repeated_windows(table: WordTable, window: int, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window starts, and whether a smaller owner has the same words.
 
-    Sorting brings equal windows together, smallest owner first. Windows are equal if
-    both hashes are.
+    ``owner`` names the document of each text. Sorting by hash brings equal windows
+    together, smallest owner first; their words are then compared.
     """
-    order = np.lexsort((owner, one))
-    new = np.ones(len(order), bool)
-    for x in (one, two):
-        x = x[order]
-        new[1:] &= x[1:] == x[:-1]
-    new[1:] = ~new[1:]
-    owner = owner[order]
-    first = np.flatnonzero(new)
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = owner > np.repeat(owner[first], np.diff(np.r_[first, len(order)]))
-    return repeated
+    at = np.flatnonzero(table.whole(window))
+    owner, hashes = owner[table.text[at]], table.runs(window)[at]
+    repeated = np.zeros(len(at), bool)
+    if not len(at):
+        return at, repeated
+    order = np.lexsort((owner, hashes))
+    hashes = hashes[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    sizes = np.diff(np.r_[first, len(at)])
+    lead = np.repeat(order[first], sizes)
+    later = np.flatnonzero(owner[order] > owner[lead])
+    same = table.same(at[order[later]], at[lead[later]], window)
+    repeated[order[later[same]]] = True
+    # Different words under one hash: go by the words alone.
+    for k in np.unique(np.searchsorted(first, later[~same], "right") - 1):
+        holder: dict[bytes, int] = {}
+        for i in order[first[k]:first[k] + sizes[k]]:
+            words = table.data[table.starts[at[i]]:table.ends[at[i] + window - 1]]
+            repeated[i] = holder.setdefault(words, owner[i]) < owner[i]
+    return at, repeated
 
 
 def _spans(flag: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,24 +53,36 @@ def _spans(flag: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[np.r_[0, cut]], at[np.r_[cut, len(at)] - 1]
 
 
+def _pieces(table: WordTable, window: int, lo: np.ndarray, hi: np.ndarray, bucket: np.ndarray,
+            *columns: np.ndarray) -> list[tuple[int, bool, bytes]]:
+    """One packet per bucket with the words of its runs of windows and a value per run from each column."""
+    order = np.argsort(bucket, kind="stable")
+    lo, hi, bucket, columns = lo[order], hi[order], bucket[order], [c[order] for c in columns]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    starts, ends = table.starts[lo].tolist(), table.ends[hi + window - 1].tolist()
+    return [(int(bucket[a]), False, pack(*(c[a:b] for c in columns), text=b"\n".join(
+                [table.data[s:e] for s, e in zip(starts[a:b], ends[a:b])])))
+            for a, b in zip([0, *cuts], [*cuts, len(lo)]) if b > a]
+
+
 def _send(window: int, buckets: int, common: np.ndarray):
     """Windows of some documents, as packets of neighbours that share a minimiser."""
     def run(batches):
+        task = TaskContext.get().partitionId()
         for ids, texts in text_chunks(batches):
             table = WordTable(texts)
             if len(table) < window:
                 continue
-            owner, place = ids[table.text], np.arange(len(table)) - table.first[table.text]
+            owner, place = ids[table.text].astype("<i8"), (np.arange(len(table)) - table.first[table.text]).astype("<i4")
             # With the id it tells texts apart; equals Spark's xxhash64.
             text_print = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).view("<i8")[table.text]
             whole = table.whole(window)
-            at, one, two = _windows(table, window)
+            at, repeated = repeated_windows(table, window, ids)
             known = np.zeros(len(whole), bool)
-            known[at] = _repeated(one, two, owner[at])
+            known[at] = repeated
 
             lo, hi = _spans(known, table.text)
-            rows = [(int(ids[0]) % buckets, True, pack(
-                owner[lo].astype("<i8"), place[lo].astype("<i4"), (place[hi] + window).astype("<i4"), text_print[lo]))]
+            rows = [(int(ids[0]) % buckets, True, pack(owner[lo], place[lo], place[hi] + np.int32(window), text_print[lo]))]
 
             shingles = table.runs(_SHINGLE) >> np.uint64(1)
             if len(common):
@@ -78,48 +94,76 @@ def _send(window: int, buckets: int, common: np.ndarray):
             # A text's last windows reach into the next text and are not whole.
             lo, hi = _spans(whole & ~known, least)
             bucket = bucket_of(mix(least[lo] << np.uint64(1)), buckets)  # least hashes are small ones
-            order = np.argsort(bucket, kind="stable")
-            lo, hi, bucket = lo[order], hi[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
-            starts, ends = table.starts[lo].tolist(), table.ends[hi + window - 1].tolist()
-            data, owner, place, text_print = table.data, owner[lo].astype("<i8"), place[lo].astype("<i4"), text_print[lo]
-            for a, b in zip([0, *cuts], [*cuts, len(lo)]):
-                if b > a:
-                    lines = b"\n".join([data[s:e] for s, e in zip(starts[a:b], ends[a:b])])
-                    rows.append((int(bucket[a]), False, pack(owner[a:b], place[a:b], text_print[a:b], text=lines)))
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), pa.array(columns[1]), pa.array(columns[2], pa.binary())],
-                ["bucket", "known", "data"])
+            rows += _pieces(table, window, lo, hi, bucket, owner[lo], place[lo], text_print[lo])
+            yield _batch(rows, task)
     return run
 
 
-def _count(window: int):
-    """Spans that an earlier document has, from all packets of a bucket."""
+def _batch(rows: list[tuple[int, bool, bytes]], run: int) -> pa.RecordBatch:
+    bucket, known, data = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket, pa.int32()), pa.array([run] * len(rows), pa.int64()), pa.array(known), pa.array(data, pa.binary())],
+        ["bucket", "run", "known", "data"])
+
+
+def _meet(window: int, fan_in: int, last: bool):
+    """Settle the windows that several packets of a group have.
+
+    In the last round the result is all spans that an earlier document has too. Before,
+    it is packets again: the spans found, and what is left of the pieces.
+    """
     def run(packets: pa.Table) -> pa.Table:
-        found, sent, pieces = [], [], 0
-        for known, data in zip(packets["known"].to_pylist(), packets["data"].to_pylist()):
-            columns, lines = unpack(data)
+        found, sent, lines, buckets = [], [], [], []
+        for bucket, known, data in zip(*(packets[c].to_pylist() for c in ("bucket", "known", "data"))):
+            columns, text = unpack(data)
             if known:
                 found.append(columns)
                 continue
-            owner, place, text_print = columns
-            table = WordTable([lines], joined=True)  # every line is a piece of text
-            at, one, two = _windows(table, window)
-            piece = table.text[at]
-            sent.append((one, two, owner[piece], place[piece] + (at - table.first[piece]).astype(np.int32), piece + pieces, text_print[piece]))
-            pieces += len(owner)
+            sent.append(columns)
+            lines.append(text)
+            buckets.append(np.full(len(columns[0]), bucket))
+        left = []
         if sent:
-            one, two, owner, place, piece, text_print = (np.concatenate(c) for c in zip(*sent))
-            lo, hi = _spans(_repeated(one, two, owner), piece)
-            found.append((owner[lo], place[lo], place[hi] + window, text_print[lo]))
-        columns = [np.concatenate(c) for c in zip(*found)]
-        return pa.table({"id": pa.array(columns[0], pa.int64()), "start": pa.array(columns[1], pa.int32()),
-                         "stop": pa.array(columns[2], pa.int32()), "print": pa.array(columns[3], pa.int64())})
+            owner, place, text_print = (np.concatenate(c) for c in zip(*sent))
+            table = WordTable(lines, joined=True)  # every line is a piece of text
+            at, repeated = repeated_windows(table, window, owner)
+            flag = np.zeros(len(table), bool)
+
+            def runs(windows):
+                flag[:] = False
+                flag[at[windows]] = True
+                lo, hi = _spans(flag, table.text)
+                piece = table.text[lo]
+                start = place[piece] + (lo - table.first[piece]).astype("<i4")
+                return lo, hi, piece, start
+
+            lo, hi, piece, start = runs(repeated)
+            found.append([owner[piece], start, start + (hi - lo + window).astype("<i4"), text_print[piece]])
+            if not last:
+                lo, hi, piece, start = runs(~repeated)
+                left = _pieces(table, window, lo, hi, np.concatenate(buckets)[piece], owner[piece], start, text_print[piece])
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in ("<i8", "<i4", "<i4", "<i8")]
+        if last:
+            return pa.table(dict(zip(("id", "start", "stop", "print"), columns)))
+        spans = (packets["bucket"][0].as_py(), True, pack(*columns))
+        return pa.Table.from_batches([_batch([spans, *left], packets["run"][0].as_py() // fan_in)])
     return run
 
 
-def common_shingles(documents: DataFrame, sample_rows: int = 2000, share: float = 0.01) -> np.ndarray:
+_PACKET = "bucket int, run long, known boolean, data binary"
+
+
+def merge_round(packets: DataFrame, window: int, fan_in: int, runs: int) -> DataFrame:
+    """Let the packets of each ``fan_in`` of ``runs`` runs meet, in as many groups as there are buckets.
+
+    Of windows that many runs share, one run's go on.
+    """
+    merged = -(-runs // fan_in)
+    return settle(packets.groupBy(F.floor(F.col("bucket") / merged), F.floor(F.col("run") / fan_in))
+                  .applyInArrow(_meet(window, fan_in, last=False), _PACKET), "passage-round")
+
+
+def common_shingles(documents: DataFrame, rows: int, sample_rows: int = 2000, share: float = 0.01) -> np.ndarray:
     """Hashes of three-word runs found in over ``share`` of a sample of documents.
 
     They make poor minimisers: windows from many documents would crowd into a few
@@ -134,7 +178,7 @@ def common_shingles(documents: DataFrame, sample_rows: int = 2000, share: float
             found = np.unique(np.column_stack([table.text[at].astype(np.uint64), runs]), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 1].astype(np.int64))], ["shingle"])
 
-    rows = max(1, documents.count())
+    rows = max(1, rows)
     sample = documents.sample(min(1.0, sample_rows / rows), seed=1)
     counts = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count()
     often = counts.where(F.col("count") > max(2, share * min(rows, sample_rows))).select("shingle")
@@ -162,13 +206,15 @@ def _remove(batches):
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", fan_in: int = 1024) -> DataFrame:
     """Remove every word in a run of ``window`` words that a document with a smaller id also has.
 
     Neighbouring windows with the same minimiser (the least hash among their runs of three
     words) travel as one piece of text to the minimiser's bucket, where sorting brings equal
-    windows together. A window that an earlier document of the same task has is settled
-    before that: a passage shared by millions of documents sends one copy per task.
+    windows together; where hashes agree, words are compared. A window that an earlier
+    document of the same 4 MB of text has is settled before that. With more than ``fan_in``
+    input partitions, packets first meet in rounds of ``fan_in`` partitions each, so a passage
+    that all documents share never sends more than those partitions' copies to one group.
 
     Returns one row per input row: ``id_col``, ``kept_text`` (the remaining words joined by
     one space), ``n_words`` and ``n_removed``. Windows are judged on the input. A null text
@@ -177,8 +223,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
     plain = documents.select(id_in(id_col).alias("id"),
                              F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     buckets = 4 * shuffle_width(documents)
-    spans = (plain.mapInArrow(_send(window, buckets, common_shingles(plain)), "bucket int, known boolean, data binary")
-             .groupBy("bucket").applyInArrow(_count(window), "id long, start int, stop int, print long"))
+    size = (plain.select(F.spark_partition_id().alias("run"))
+            .agg(F.count("*").alias("rows"), (F.max("run") + 1).alias("runs")).first())
+    packets, runs = plain.mapInArrow(_send(window, buckets, common_shingles(plain, size["rows"])), _PACKET), size["runs"] or 1
+    while runs > fan_in:
+        packets, runs = merge_round(packets, window, fan_in, runs), -(-runs // fan_in)
+    spans = packets.groupBy("bucket").applyInArrow(_meet(window, fan_in, last=True), "id long, start int, stop int, print long")
     cuts = settle(spans.groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "passages")
     kept = plain.withColumn("print", F.xxhash64("text")).join(cuts, ["id", "print"], "left").select("id", "text", "cuts").mapInArrow(
         _remove, "id long, kept_text binary, n_words long, n_removed long")

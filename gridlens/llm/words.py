@@ -77,6 +77,22 @@ class WordTable:
             out += self.hash[k:k + size]
         return mix(out)
 
+    def same(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+        """Whether the ``n`` words from each position in ``a`` equal those from the position in ``b``."""
+        eight = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+        at, other = self.starts[a], self.starts[b]
+        left = self.ends[a + n - 1] - at
+        out = left == self.ends[b + n - 1] - other
+        live = np.flatnonzero(out)
+        done = 0
+        while len(live):
+            rest = left[live] - done
+            equal = ((eight[at[live] + done] ^ eight[other[live] + done]) & _MASKS[np.minimum(rest, 8)]) == 0
+            out[live[~equal]] = False
+            live = live[equal & (rest > 8)]
+            done += 8
+        return out
+
     def whole(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each position lie in one text."""
         size = max(0, len(self) - n + 1)

@@ -1,7 +1,7 @@
 """Exact, near and passage duplicates against brute force."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,8 +9,10 @@ import xxhash
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.exact_dedup import exact_duplicates
+from gridlens.llm.packets import unpack
 from gridlens.llm.simhash import GrayIndex, gray_rank, near_duplicates
-from gridlens.llm.substrings import remove_repeated_passages
+from gridlens.llm.substrings import _PACKET, _send, merge_round, remove_repeated_passages, repeated_windows
+from gridlens.llm.words import WordTable
 
 
 def lowered(text):
@@ -99,6 +101,8 @@ def test_repeated_passages(documents, rows, window):
         want[d] = (b" ".join(w for i, w in enumerate(words) if i not in drop).decode(), len(words), len(drop))
     got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(documents, window).collect()}
     assert got == want
+    in_rounds = remove_repeated_passages(documents.repartition(9), window, fan_in=2)
+    assert {r[0]: tuple(r[1:]) for r in in_rounds.collect()} == want
     assert sum(r[2] for r in got.values()) > 1000
 
 
@@ -108,6 +112,45 @@ def test_repeated_passages_of_texts_that_share_an_id(spark):
     assert sorted(r.kept_text for r in kept) == ["a b c d", "g h i j", "g h i j e", "k l m n o p q r", "u", "x y z"]
 
 
+def test_windows_are_told_apart_by_words_where_hashes_agree():
+    class Colliding(WordTable):
+        def runs(self, n, seed=0):
+            return super().runs(n, seed) & np.uint64(3)
+
+    rng = np.random.default_rng(5)
+    words = ["a", "b", "longer-than-eight", "longer-than-eighty", "é"]
+    texts = [" ".join(rng.choice(words, 30)).encode() for _ in range(20)] + [b"", None, b"a"]
+    owner = rng.permutation(len(texts)) // 2  # some owners have two texts
+    first, want = {}, []
+    windows = [(owner[t], tuple(x[i:i + 4])) for t, x in enumerate((text or b"").split() for text in texts) for i in range(len(x) - 3)]
+    for o, w in windows:
+        first[w] = min(o, first.get(w, o))
+    want = [first[w] < o for o, w in windows]
+    for table in (Colliding(texts), WordTable(texts)):
+        assert repeated_windows(table, 4, owner)[1].tolist() == want
+    assert any(want) and not all(want)
+
+
+def test_a_passage_in_every_document_meets_in_bounded_groups(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    docs = spark.range(64).selectExpr("id", f"encode(concat('x', id, ' {passage} y', id), 'UTF-8') AS text").repartition(16)
+    packets, runs = docs.mapInArrow(_send(13, 8, np.zeros(0, np.uint64)), _PACKET), 16
+
+    def copies(packets, group):
+        """Most copies of one window of the passage that the packets of ``group`` runs hold."""
+        one = " ".join(f"p{i}" for i in range(3, 16)).encode()
+        held = Counter()
+        for r in packets.where("NOT known").collect():
+            held[r.run // group] += unpack(bytes(r.data))[1].count(one)
+        return max(held.values())
+
+    assert copies(packets, 16) == 16  # one per partition
+    while runs > 2:
+        assert copies(packets, 2) == 2
+        packets, runs = merge_round(packets, 13, 2, runs), runs // 2
+    assert copies(packets, 2) == 2
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages])
 def test_no_rows(nothing, operator):
     assert operator(nothing).count() == 0
