@@ -66,6 +66,12 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsx.resample_hourly(_bronze(spark, data_dir)).drop("n_readings")
 
 
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means with each series in one task, for windows over it."""
+    n_lines = read_raw(spark, data_dir, "load_readings", spread_narrow=False).count()
+    return tsx.gather_series(_hourly(spark, data_dir), n_lines)
+
+
 # --- landed load lines -------------------------------------------------------
 
 def normalize_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,7 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.hourly_spine(_hourly(spark, data_dir))
+    return tsx.hourly_spine(_series(spark, data_dir))
 
 
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,44 +109,44 @@ def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    hourly = _hourly(spark, data_dir)
+    hourly = _series(spark, data_dir)
     return tsx.winsorize(tsx.hourly_spine(hourly), tsx.quantile_bounds(hourly))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.clean_hourly_load(_hourly(spark, data_dir))
+    return tsx.clean_hourly_load(_series(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    spine = tsx.hourly_spine(_hourly(spark, data_dir))
+    spine = tsx.hourly_spine(_series(spark, data_dir))
     return spine.select("meter_id", "timestamp_utc",
                         *[c.alias(n) for n, c in calendar_columns(F.col("timestamp_utc")).items()])
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.lag_features(tsx.clean_hourly_load(_hourly(spark, data_dir)))
+    return tsx.lag_features(tsx.clean_hourly_load(_series(spark, data_dir)))
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (tsx.rolling_stats(tsx.clean_hourly_load(_hourly(spark, data_dir)))
+    return (tsx.rolling_stats(tsx.clean_hourly_load(_series(spark, data_dir)))
             .select("meter_id", "timestamp_utc", "roll_mean_24", "roll_std_24"))
 
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.hourly_features(_hourly(spark, data_dir))
+    return tsx.hourly_features(_series(spark, data_dir))
 
 
 def meter_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.load_profile(tsx.clean_hourly_load(_hourly(spark, data_dir)))
+    return pf.load_profile(tsx.clean_hourly_load(_series(spark, data_dir)))
 
 
 def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    hourly = _hourly(spark, data_dir)
+    hourly = _series(spark, data_dir)
     return pf.load_anomalies(hourly, pf.load_profile(tsx.clean_hourly_load(hourly)))
 
 
 def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.load_outages(_hourly(spark, data_dir))
+    return pf.load_outages(_series(spark, data_dir))
 
 
 # --- published forecasts -----------------------------------------------------
@@ -260,7 +266,7 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = tsx.clean_hourly_load(_hourly(spark, data_dir))
+    grid = tsx.clean_hourly_load(_series(spark, data_dir))
     long = _weather_long(spark, data_dir)
     measures = ct.all_measures(wx.observed_measures(long))
     return wx.attach_weather(grid, _meter_stations(spark, data_dir), br.bronze_weather(long, measures), measures)
@@ -297,7 +303,7 @@ def fleet_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.hourly_features(_hourly(spark, data_dir))
+    return tsx.hourly_features(_series(spark, data_dir))
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,7 +535,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookahead_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hs.lookahead_free_features(_hourly(spark, data_dir))
+    return hs.lookahead_free_features(_series(spark, data_dir))
 
 
 def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

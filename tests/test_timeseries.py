@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridlens import queries as q
 from gridlens.operators import readings as rd
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
@@ -102,3 +103,15 @@ def test_single_series_mode_without_keys(spark):
         "fetched_at timestamp")
     first = rd.dedup_first_arrival(readings, keys=[]).collect()
     assert [(r.region, r.load_mw) for r in first] == [("A", 1.0)]
+
+
+def test_series_spread_over_more_tasks_as_readings_grow(spark, monkeypatch, data_root):
+    monkeypatch.setattr(tsx, "READINGS_PER_TASK", 10)
+    rows = hourly(spark, [500.0] * 10).unionByName(hourly(spark, [700.0] * 5, meter=2))
+    gathered = tsx.gather_series(rows, 155)
+    assert gathered.rdd.getNumPartitions() == 16
+    assert gathered.select("meter_id", F.spark_partition_id()).distinct().count() == 2
+    monkeypatch.setattr(tsx, "READINGS_PER_TASK", 100)
+    n_lines = spark.read.parquet(f"{data_root}/sf0.001/load_readings.parquet").count()
+    features = q.hourly_features(spark, f"{data_root}/sf0.001")
+    assert features.rdd.getNumPartitions() == -(-n_lines // 100)
