@@ -66,7 +66,7 @@ def chronological_split(usable: DataFrame, ratio: float = 0.8,
     c = F.count(F.lit(1)).over(Window.partitionBy(*g))
     rn = F.row_number().over(Window.partitionBy(*g).orderBy(TS))
     n_train = F.floor(F.col("_c") * F.lit(ratio))
-    return (usable.withColumn("_c", c).withColumn("_rn", rn)
+    return (usable.withColumn("_rn", rn).withColumn("_c", c)  # in this order one sort serves both
             .where((n_train >= 1) & (n_train < F.col("_c")))
             .withColumn("split", F.when(F.col("_rn") <= n_train, F.lit("train")).otherwise(F.lit("test")))
             .drop("_c", "_rn"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gridlens import queries as q
+from gridlens.operators import supervised as sv
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|MapInPandas|FlatMapGroupsInPandas")
 
@@ -37,3 +38,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = plan_of(q.decode_demand_payloads(spark, f"{data_root}/sf0.001"))
     schema = [line for line in plan.splitlines() if "FileScan parquet" in line][0].split("ReadSchema:")[1]
     assert "window_start" not in schema and "body" in schema
+
+
+def sorts(df) -> int:
+    return len(re.findall(r"Sort \[", plan_of(df).split("Initial Plan")[0]))
+
+
+def test_training_split_sorts_once(spark):
+    usable = spark.createDataFrame([], "meter_id bigint, horizon_hours int, timestamp_utc timestamp, target_mw double")
+    assert sorts(sv.chronological_split(usable)) == 1
