@@ -11,6 +11,7 @@ from gridlens.operators.quality import ContractViolation
 from gridlens.plans import jobs as jb
 from gridlens.plans.audit import read_audit
 from gridlens.operators import supervised as sv
+from gridlens.operators import timeseries as tsx
 from gridlens.schemas import LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
 from gridlens.streaming import refresh
@@ -102,3 +103,11 @@ def test_undeclared_weather_measures_reach_silver_and_its_features(spark, workdi
     land_weather(spark, f"{workdir}/landing", 3, {"HourlySnowDepth": 7.0})
     weather = refresh.stream_bronze_weather(spark, f"{workdir}/landing", root).orderBy("timestamp_utc").collect()
     assert [(r.hourlyprecipitation, r.hourlysnowdepth) for r in weather] == [(2.0, None), (None, 7.0)]
+
+
+def test_silver_tasks_grow_with_bronze(spark, workdir, monkeypatch):
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [(m, "EAST", t0 + dt.timedelta(hours=i), 500.0 + i, t0.date()) for m in (1, 2) for i in range(20)]
+    ly.overwrite_layer(spark.createDataFrame(rows, ct.BRONZE_LOAD.ddl()), workdir, ct.BRONZE_LOAD)
+    monkeypatch.setattr(tsx, "READINGS_PER_TASK", 5)
+    assert jb.silver_frame(spark, workdir).rdd.getNumPartitions() == 8
