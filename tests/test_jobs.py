@@ -111,3 +111,11 @@ def test_silver_tasks_grow_with_bronze(spark, workdir, monkeypatch):
     ly.overwrite_layer(spark.createDataFrame(rows, ct.BRONZE_LOAD.ddl()), workdir, ct.BRONZE_LOAD)
     monkeypatch.setattr(tsx, "READINGS_PER_TASK", 5)
     assert jb.silver_frame(spark, workdir).rdd.getNumPartitions() == 8
+
+
+def test_refreshed_series_spread_by_their_readings(spark, workdir, monkeypatch):
+    land_lines(spark, workdir, hours=40, meters=(1, 2))
+    sizes, gather = [], tsx.gather_series
+    monkeypatch.setattr(tsx, "gather_series", lambda hourly, n, *keys: sizes.append(n) or gather(hourly, n, *keys))
+    refresh.incremental_refresh(spark, f"{workdir}/load_readings*.parquet", f"{workdir}/out", spark.read.parquet(f"{workdir}/grid_areas.parquet"))
+    assert sizes == [80]
