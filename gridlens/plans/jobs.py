@@ -81,7 +81,8 @@ def ingest_load(spark: SparkSession, data_dir: str, root: str) -> dict:
     use_utc(spark)
     lines = read_raw(spark, data_dir, "load_readings")
     quarantine_bad_readings(lines).write.mode("overwrite").parquet(f"{root}/bronze/load_quarantine")
-    newest = stored(refresh.newest_readings(normalize_load(lines)), "newest-readings")
+    n_lines = read_raw(spark, data_dir, "load_readings", spread_narrow=False).count()
+    newest = stored(refresh.newest_readings(normalize_load(lines), n_lines), "newest-readings")
     info = _gate_and_write(spark, newest, root, ct.BRONZE_LOAD, is_stored=True)
     refresh.replace_load_state(newest, lines, root)
     stations = refresh.meter_stations_from_counts(spark, root, read_raw(spark, data_dir, "grid_areas"))
@@ -238,8 +239,9 @@ def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",)
     load = ly.read_layer(spark, root, ct.BRONZE_LOAD, required=True)
     measures = refresh.stored_measures(spark, root)
     weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER.with_measures(measures), required=False)
-    hourly = tsx.resample_hourly(load, keys).drop("n_readings")
-    features = tsx.hourly_features(tsx.gather_series(hourly, load.count(), keys), keys)
+    n = load.count()
+    hourly = tsx.resample_hourly(tsx.gather_hours(load, n, keys), [*keys, "_hour"]).drop("_hour", "n_readings")
+    features = tsx.hourly_features(tsx.gather_series(hourly, n, keys), keys)
     if weather is None:
         frame = features.withColumns({m: F.lit(None).cast("double") for m in measures})
     else:

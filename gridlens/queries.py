@@ -58,18 +58,23 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "load_readings")
 
 
+def _n_lines(spark: SparkSession, data_dir: str) -> int:
+    return read_raw(spark, data_dir, "load_readings", spread_narrow=False).count()
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.latest_delivery(_normalize(_lines(spark, data_dir)))
+    """The newest delivery of each reading, with the readings of one ``_hour`` in one task."""
+    readings = tsx.gather_hours(_normalize(_lines(spark, data_dir)), _n_lines(spark, data_dir))
+    return rd.latest_delivery(readings, ["meter_id", "_hour"])
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.resample_hourly(_bronze(spark, data_dir)).drop("n_readings")
+    return resample_hourly(spark, data_dir).drop("n_readings")
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means with each series in one task, for windows over it."""
-    n_lines = read_raw(spark, data_dir, "load_readings", spread_narrow=False).count()
-    return tsx.gather_series(_hourly(spark, data_dir), n_lines)
+    return tsx.gather_series(_hourly(spark, data_dir), _n_lines(spark, data_dir))
 
 
 # --- landed load lines -------------------------------------------------------
@@ -87,7 +92,7 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_delivery_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bronze(spark, data_dir)
+    return _bronze(spark, data_dir).drop("_hour")
 
 
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- hourly series -----------------------------------------------------------
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsx.resample_hourly(_bronze(spark, data_dir))
+    return tsx.resample_hourly(_bronze(spark, data_dir), ["meter_id", "_hour"]).drop("_hour")
 
 
 def hourly_spine(spark: SparkSession, data_dir: str) -> DataFrame:

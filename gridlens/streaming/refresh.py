@@ -100,11 +100,15 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 # --- bronze load ----------------------------------------------------------------
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """Per (meter, instant) the newest delivery's first line, keeping its provenance."""
+def newest_readings(readings: DataFrame, n_lines: int) -> DataFrame:
+    """Per (meter, instant) the newest delivery's first line, keeping its provenance.
+
+    The number of tasks follows ``n_lines``, as each of them sorts its rows.
+    """
     order = F.struct("fetched_at", "delivery_id", (-F.col("line_no")).alias("neg_line"))
     payload = F.struct("region", "load_mw", "fetched_at", "delivery_id", "line_no")
-    return (readings.groupBy("meter_id", "timestamp_utc").agg(F.max_by(payload, order).alias("w"))
+    return (tsx.gather(readings, n_lines, ["meter_id", "timestamp_utc"])
+            .groupBy("meter_id", "timestamp_utc").agg(F.max_by(payload, order).alias("w"))
             .select("meter_id", "w.region", "timestamp_utc", "w.load_mw", "w.fetched_at", "w.delivery_id",
                     "w.line_no", F.to_date("timestamp_utc").alias("date")))
 
@@ -134,7 +138,7 @@ def merge_load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, root:
         f"{root}/bronze/load_quarantine_stream/stream={stream}/batch_id={batch_id}")
     area_counts(lines).write.mode("overwrite").parquet(
         f"{AREA_COUNTS_DIR.format(root=root)}/stream={stream}/batch_id={batch_id}")
-    readings = stored(newest_readings(normalize_load(lines)), "newest-readings")
+    readings = stored(newest_readings(normalize_load(lines), lines.count()), "newest-readings")
     merged = ly.upsert_layer(spark, readings, root, LOAD_VERSIONS,
                              key=["meter_id", "timestamp_utc"],
                              newest_first=[F.col("fetched_at").desc(), F.col("delivery_id").desc(), F.col("line_no")],
@@ -179,8 +183,9 @@ def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_a
     stored one are rewritten; all others are left as written.
     """
     bronze = current_bronze_load(spark, root).join(meters, "meter_id", "left_semi")
-    hourly = tsx.resample_hourly(bronze).drop("n_readings")
-    features = tsx.hourly_features(tsx.gather_series(hourly, bronze.count()))
+    n = bronze.count()
+    hourly = tsx.resample_hourly(tsx.gather_hours(bronze, n), ["meter_id", "_hour"]).drop("_hour", "n_readings")
+    features = tsx.hourly_features(tsx.gather_series(hourly, n))
     measures = stored_measures(spark, root)
     weather = ly.read_layer(spark, root, ct.BRONZE_WEATHER.with_measures(measures), required=False)
     if weather is None:

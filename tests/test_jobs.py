@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import contracts as ct
+from gridlens import queries as q
 from gridlens.operators.quality import ContractViolation
 from gridlens.plans import jobs as jb
 from gridlens.plans.audit import read_audit
@@ -14,6 +15,7 @@ from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
 from gridlens.schemas import LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
+from gridlens.sources.load_lines import normalize_load
 from gridlens.streaming import refresh
 
 UTC = dt.timezone.utc
@@ -119,3 +121,13 @@ def test_refreshed_series_spread_by_their_readings(spark, workdir, monkeypatch):
     monkeypatch.setattr(tsx, "gather_series", lambda hourly, n, *keys: sizes.append(n) or gather(hourly, n, *keys))
     refresh.incremental_refresh(spark, f"{workdir}/load_readings*.parquet", f"{workdir}/out", spark.read.parquet(f"{workdir}/grid_areas.parquet"))
     assert sizes == [80]
+
+
+def test_newest_readings_are_chosen_in_tasks_that_follow_the_lines(spark, workdir, monkeypatch):
+    land_lines(spark, workdir, hours=40, meters=(1, 2))
+    monkeypatch.setattr(tsx, "READINGS_PER_TASK", 5)
+    newest = q.latest_delivery_readings(spark, workdir)
+    assert newest.rdd.getNumPartitions() == q.resample_hourly(spark, workdir).rdd.getNumPartitions() == 16
+    assert newest.count() == 80
+    lines = normalize_load(spark.read.parquet(f"{workdir}/load_readings.parquet"))
+    assert refresh.newest_readings(lines, 80).rdd.getNumPartitions() == 16
