@@ -247,7 +247,7 @@ def silver_frame(spark: SparkSession, root: str, keys: list[str] = ("meter_id",)
     else:
         stations = spark.read.parquet(f"{root}/bronze/meter_stations")
         frame = wx.attach_weather(features, stations, weather, measures, keys,
-                                  align_to_hour=align_weather_to_hour)
+                                  align_to_hour=align_weather_to_hour, n_readings=n)
     return frame.withColumn("date", F.to_date("timestamp_utc"))
 
 

@@ -274,7 +274,8 @@ def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = tsx.clean_hourly_load(_series(spark, data_dir))
     long = _weather_long(spark, data_dir)
     measures = ct.all_measures(wx.observed_measures(long))
-    return wx.attach_weather(grid, _meter_stations(spark, data_dir), br.bronze_weather(long, measures), measures)
+    return wx.attach_weather(grid, _meter_stations(spark, data_dir), br.bronze_weather(long, measures), measures,
+                             n_readings=_n_lines(spark, data_dir))
 
 
 def demand_vs_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

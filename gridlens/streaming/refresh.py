@@ -192,7 +192,7 @@ def refresh_silver_for(spark: SparkSession, root: str, meters: DataFrame, grid_a
         frame = features.withColumns({m: F.lit(None).cast("double") for m in measures})
     else:
         stations = meter_stations_from_counts(spark, root, grid_areas).join(meters, "meter_id", "left_semi")
-        frame = wx.attach_weather(features, stations, weather, measures)
+        frame = wx.attach_weather(features, stations, weather, measures, n_readings=n)
     contract = ct.SILVER.with_measures(measures)
     frame = stored(ly.conform(frame.withColumn("date", F.to_date("timestamp_utc")), contract), "rebuilt-silver")
     written = ly.read_layer(spark, root, contract, required=False)

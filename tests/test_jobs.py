@@ -13,6 +13,7 @@ from gridlens.plans import jobs as jb
 from gridlens.plans.audit import read_audit
 from gridlens.operators import supervised as sv
 from gridlens.operators import timeseries as tsx
+from gridlens.operators import weather as wx
 from gridlens.schemas import LOAD_READINGS, WEATHER_PAYLOADS
 from gridlens.sources import layers as ly
 from gridlens.sources.load_lines import normalize_load
@@ -131,3 +132,22 @@ def test_newest_readings_are_chosen_in_tasks_that_follow_the_lines(spark, workdi
     assert newest.count() == 80
     lines = normalize_load(spark.read.parquet(f"{workdir}/load_readings.parquet"))
     assert refresh.newest_readings(lines, 80).rdd.getNumPartitions() == 16
+
+
+def test_grid_beside_large_weather_spreads_by_its_readings(spark, monkeypatch):
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    hours = [t0 + dt.timedelta(hours=i) for i in range(20)]
+    grid = spark.createDataFrame([(m, h) for m in (1, 2, 3) for h in hours], "meter_id bigint, timestamp_utc timestamp")
+    stations = spark.createDataFrame([(1, "A"), (2, "B")], "meter_id bigint, station_id string")
+    weather = spark.createDataFrame([(s, h, float(i)) for s in "AB" for i, h in enumerate(hours) if i % 3 == 1],
+                                    "station_id string, timestamp_utc timestamp, wind double")
+
+    def attached():
+        return wx.attach_weather(grid, stations, weather, ["wind"], n_readings=60)
+
+    small = attached().orderBy("meter_id", "timestamp_utc").collect()
+    monkeypatch.setattr(wx, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(tsx, "READINGS_PER_TASK", 5)
+    assert attached().rdd.getNumPartitions() == 12
+    assert attached().orderBy("meter_id", "timestamp_utc").collect() == small
+    assert [r.wind for r in small[:5]] == [1.0, 1.0, 1.0, 1.0, 4.0]
